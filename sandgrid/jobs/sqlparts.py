@@ -85,15 +85,20 @@ STAGED_CTE = (
 
 DISTINCT_CTE = f"dist AS (SELECT DISTINCT * FROM staged WHERE Rent >= {FLOOR})"
 
-CLEAN_RENTALS_CTE = (
-    "clean AS (SELECT Address, Rent, Beds, Baths, "
-    f"{clean_text_sql('Type')} AS Type, Area_in_sqft, Rent_per_sqft, "
-    f"{clean_text_sql('Rent_category')} AS Rent_category, {clean_text_sql('Frequency')} AS Frequency, "
-    f"{clean_text_sql('Furnishing')} AS Furnishing, {clean_text_sql('Purpose')} AS Purpose, "
-    f"{clean_text_sql('Location')} AS Location, {clean_text_sql('City')} AS City, Latitude, Longitude, "
-    "Rent / CAST(CASE WHEN Beds = 0 THEN 1 ELSE Beds END AS DOUBLE) AS Rent_per_bed, "
-    "Rent / CAST(CASE WHEN Baths = 0 THEN 1 ELSE Baths END AS DOUBLE) AS Rent_per_bath "
-    "FROM dist WHERE Latitude IS NOT NULL AND Longitude IS NOT NULL)"
-)
+def clean_rentals_cte(name: str = "clean", source: str = "dist") -> str:
+    """Coordinates required, text standardised and rent per room added over ``source``."""
+    return (
+        f"{name} AS (SELECT Address, Rent, Beds, Baths, "
+        f"{clean_text_sql('Type')} AS Type, Area_in_sqft, Rent_per_sqft, "
+        f"{clean_text_sql('Rent_category')} AS Rent_category, {clean_text_sql('Frequency')} AS Frequency, "
+        f"{clean_text_sql('Furnishing')} AS Furnishing, {clean_text_sql('Purpose')} AS Purpose, "
+        f"{clean_text_sql('Location')} AS Location, {clean_text_sql('City')} AS City, Latitude, Longitude, "
+        "Rent / CAST(CASE WHEN Beds = 0 THEN 1 ELSE Beds END AS DOUBLE) AS Rent_per_bed, "
+        "Rent / CAST(CASE WHEN Baths = 0 THEN 1 ELSE Baths END AS DOUBLE) AS Rent_per_bath "
+        f"FROM {source} WHERE Latitude IS NOT NULL AND Longitude IS NOT NULL)"
+    )
+
+
+CLEAN_RENTALS_CTE = clean_rentals_cte()
 
 RENTALS_WITH = f"WITH {LISTINGS_CTE}, {STAGED_CTE}, {DISTINCT_CTE}, {CLEAN_RENTALS_CTE}"

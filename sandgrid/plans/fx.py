@@ -74,11 +74,16 @@ def series_status(
 ) -> DataFrame:
     """Per requested series: loaded or not, months with a value, first and last month."""
     spark = obs.sparkSession
-    months = latest_vintage(observations_in_range(obs, start, end, series))
+    ranged = observations_in_range(obs, start, end, series)
+    months = ranged.groupBy("series_id", F.trunc("obs_date", "month").alias("month")).agg(
+        F.max_by("value", "vintage_date").alias("value"),
+        F.min("obs_date").alias("first_obs"),
+        F.max("obs_date").alias("last_obs"),
+    )
     stats = months.groupBy("series_id").agg(
         F.count_if(F.col("value").isNotNull()).alias("months_with_value"),
-        F.min("obs_date").alias("first_month"),
-        F.max("obs_date").alias("last_month"),
+        F.min("first_obs").alias("first_month"),
+        F.max("last_obs").alias("last_month"),
     )
     requested = spark.createDataFrame(list(series), "series_id string, column_name string")
     joined = requested.join(F.broadcast(stats), "series_id", "left")
@@ -113,26 +118,28 @@ def fx_monthly_wide(
     peg: float = FX_TABLE_AED_PER_USD,
     on_missing: str = "error",
 ) -> DataFrame:
-    """The monthly FX table with its ``month`` date, one row per month any series has a row.
+    """The monthly FX table with its ``fx_month`` date, one row per month any series has a row.
+
+    The date is not called ``month`` because column names ignore case and ``Month`` holds the name.
 
     ``on_missing='error'`` fails when a series has no row in range; ``'null'`` leaves its column null.
     """
     end = end or default_end()
     if on_missing == "error":
         check_series_loaded(obs, start, end, series)
-    ranged = observations_in_range(obs, start, end, series).withColumn("month", F.trunc("obs_date", "month"))
+    ranged = observations_in_range(obs, start, end, series).withColumn("fx_month", F.trunc("obs_date", "month"))
     picks = []
     for code, col in series:
         mine = F.col("series_id") == code
         value = F.max_by(F.when(mine, F.col("value")), F.when(mine, F.col("vintage_date")))
         picks.append(value.alias(col))
-    wide = ranged.groupBy("month").agg(*picks)
+    wide = ranged.groupBy("fx_month").agg(*picks)
     rates = {col: (invert_rate(col) if col in INVERTED else F.col(col)) for _, col in series}
     return wide.select(
-        "month",
-        format_short_date("month").alias("Date"),
-        F.year("month").cast("int").alias("Year"),
-        month_name("month").alias("Month"),
+        "fx_month",
+        format_short_date("fx_month").alias("Date"),
+        F.year("fx_month").cast("int").alias("Year"),
+        month_name("fx_month").alias("Month"),
         F.lit(float(peg)).alias("USD_AED"),
         *[rates[c].alias(c) for c in RATE_COLUMNS[1:]],
     )
@@ -140,13 +147,13 @@ def fx_monthly_wide(
 
 def fx_monthly(obs: DataFrame, **kwargs) -> DataFrame:
     """The monthly FX table, months ascending."""
-    return fx_monthly_wide(obs, **kwargs).orderBy("month").select(*FX_COLUMNS)
+    return fx_monthly_wide(obs, **kwargs).orderBy("fx_month").select(*FX_COLUMNS)
 
 
 def rates_long(wide: DataFrame, currencies: Sequence[str] = CURRENCIES) -> DataFrame:
     """One row per (currency, month) of the monthly table: ``currency``, ``month``, ``Year``, ``rate``."""
     cols = [f"USD_{c}" for c in currencies]
-    long = wide.select("month", "Year", *cols).unpivot(["month", "Year"], cols, "__col", "rate")
+    long = wide.select(F.col("fx_month").alias("month"), "Year", *cols).unpivot(["month", "Year"], cols, "__col", "rate")
     return long.select(F.substring("__col", 5, 3).alias("currency"), "month", "Year", "rate")
 
 

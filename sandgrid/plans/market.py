@@ -25,8 +25,8 @@ def _rate(currency: str):
 
 def rent_index_in_currencies(loaded_index: DataFrame, fx_wide: DataFrame) -> DataFrame:
     """Monthly and annual index rents in USD and eight other currencies."""
-    fx = broadcast_if_small(fx_wide)
-    joined = loaded_index.join(fx, "month", "inner")
+    fx = broadcast_if_small(fx_wide.drop("Date", "Year", "Month"))
+    joined = loaded_index.join(fx, loaded_index["month"] == fx["fx_month"], "inner")
     stacked = F.explode(
         F.array(
             *[
@@ -57,8 +57,8 @@ def sale_prices_in_currency(analysis_month: DataFrame, fx_wide: DataFrame) -> Da
     monthly = analysis_month.groupBy("year", "month").agg(
         F.sum("actual_worth").alias("__worth"), F.count(F.lit(1)).alias("__n")
     )
-    fx = broadcast_if_small(fx_wide.select("month", *[f"USD_{c}" for c in CURRENCIES]))
-    joined = monthly.join(fx, "month", "inner")
+    fx = broadcast_if_small(fx_wide.select("fx_month", *[f"USD_{c}" for c in CURRENCIES]))
+    joined = monthly.join(fx, monthly["month"] == fx["fx_month"], "inner")
     stacked = F.explode(
         F.array(
             *[

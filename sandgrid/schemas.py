@@ -9,8 +9,31 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 
-def _schema(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec)
+_TYPES = {
+    "STRING": T.StringType(),
+    "BIGINT": T.LongType(),
+    "INT": T.IntegerType(),
+    "DOUBLE": T.DoubleType(),
+    "DATE": T.DateType(),
+    "TIMESTAMP_NTZ": T.TimestampNTZType(),
+    "BOOLEAN": T.BooleanType(),
+    "ARRAY<DATE>": T.ArrayType(T.DateType()),
+}
+
+
+def schema_of(spec: str) -> T.StructType:
+    """A struct type from ``"name TYPE, name TYPE, ..."`` with nullable fields.
+
+    Built without a Spark session, so modules can declare schemas at import time.
+    """
+    fields = []
+    for part in spec.split(","):
+        name, type_name = part.strip().split(" ", 1)
+        fields.append(T.StructField(name, _TYPES[type_name.strip().upper()], True))
+    return T.StructType(fields)
+
+
+_schema = schema_of
 
 
 VALUATIONS = _schema(
