@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sandgrid.operators.joins import broadcast_if_small
+from sandgrid.session import checkpoint_root
 
 # Sketch size of percentile_approx: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
@@ -54,8 +55,12 @@ def distinct_count(
     under twice ``exact_below`` are then counted exactly in a second pass that reads only their
     rows, so small counts are always exact.
     """
-    sketched = df.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias(count_name), F.approx_count_distinct(value, rsd).alias("__approx")
+    checkpoint_root(df.sparkSession)
+    # One row per group: materialised once so that both passes below reuse it.
+    sketched = (
+        df.groupBy(*groups)
+        .agg(F.count(F.lit(1)).alias(count_name), F.approx_count_distinct(value, rsd).alias("__approx"))
+        .checkpoint(eager=True)
     )
     small = sketched.where(F.col("__approx") < 2 * exact_below).select(*groups)
     small_b = broadcast_if_small(small)
