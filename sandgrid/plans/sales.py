@@ -35,7 +35,9 @@ REQUIRED_COLUMNS = ("instance_date", "actual_worth", "property_type_en", "area_n
 # Text columns standardised by the cleaning.
 TEXT_COLUMNS = ("row_status_code", "property_type_en", "property_sub_type_en", "area_name_en")
 
-_DATE = "__sale_date"
+# Hidden column carrying the parsed sale date between steps, so the text is parsed only once.
+SALE_DATE_COLUMN = "__sale_date"
+_DATE = SALE_DATE_COLUMN
 
 
 def in_scope(excluded_type: str = EXCLUDED_TYPE, sub_types: Sequence[str] = SUB_TYPES) -> Column:

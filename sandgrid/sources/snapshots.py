@@ -22,8 +22,8 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
-def latest_version(spark: SparkSession, root: str) -> int | None:
-    """Highest complete snapshot version under ``root``, or None when there is none."""
+def latest_version(spark: SparkSession, root: str, at_most: int | None = None) -> int | None:
+    """Highest complete snapshot version under ``root`` (not above ``at_most``), or None."""
     fs, hpath, jvm = _fs(spark, root)
     if not fs.exists(hpath):
         return None
@@ -35,6 +35,8 @@ def latest_version(spark: SparkSession, root: str) -> int | None:
         marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
         if fs.exists(marker):
             version = int(name[len(_PREFIX):])
+            if at_most is not None and version > at_most:
+                continue
             best = version if best is None or version > best else best
     return best
 
