@@ -1,8 +1,9 @@
 """Where jobs keep what they write.
 
 Jobs write their tables, quarantines, stores and streaming checkpoints under one shared folder:
-the cluster's ``spark.checkpoint.dir``. Only when a session has none (a laptop or a test) is a
-private folder made and registered as the checkpoint folder.
+the cluster's ``spark.checkpoint.dir``. Only a local session (a laptop or a test) without one gets
+a private folder made and registered; a cluster session without one is an error, since a folder
+on the driver's disk is not visible to the executors.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         sc = spark.sparkContext
         root = sc.getCheckpointDir()
         if not root:
+            if not sc.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
             root = tempfile.mkdtemp(prefix="sandgrid-")
         spark.conf.set(_CHECKPOINT_CONF, root)
     sc = spark.sparkContext

@@ -112,3 +112,11 @@ def test_profiles_count_nan_as_null_and_leave_nulls_out_of_frequencies(spark):
     df = spark.createDataFrame([("a", float("nan")), ("a", 1.0), (None, None), ("b", 2.0)], "k string, x double")
     assert dict(tuple(r) for r in null_counts(df).collect()) == {"k": 1, "x": 2}
     assert [tuple(r) for r in value_counts(df, "k").collect()] == [("a", 2), ("b", 1)]
+
+
+def test_a_hot_group_is_spread_over_several_tasks(spark):
+    from sandgrid.operators.numbering import _sorted_and_tagged
+
+    df = spark.createDataFrame(_skewed(6000), "g string, v double").where("v is not null")
+    tagged = _sorted_and_tagged(df, [F.col("g").asc_nulls_first(), F.col("v").asc()], 8)
+    assert tagged.where("g = 'hot'").select("__pid").distinct().count() >= 2
