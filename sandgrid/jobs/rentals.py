@@ -88,6 +88,14 @@ def run_rental_cleaning(spark: SparkSession, listings_path: str, out_dir: str) -
     return paths
 
 
+def run_rental_pipeline(spark: SparkSession, listings_path: str, out_dir: str) -> dict[str, str]:
+    """The whole rental flow: staging, the staged-table reports, cleaning and the quarantine."""
+    paths = run_rental_cleaning(spark, listings_path, out_dir)
+    paths.update(run_rental_reports(spark, paths["rental_data"], out_dir))
+    paths["rental_rejects"] = run_rental_quarantine(spark, listings_path, out_dir)
+    return paths
+
+
 def stage_rentals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged Dubai listings in USD, as written by the staging run."""
     out = new_run_dir(spark, "stage_rentals")

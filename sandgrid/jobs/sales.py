@@ -41,17 +41,29 @@ def _analysis_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return plan.analysis_with_month(plan.clean_sales_with_date(_valuations(spark, source_dir)))
 
 
-def run_sales_cleaning(spark: SparkSession, valuations_path: str, out_dir: str) -> dict[str, str]:
+def run_sales_cleaning(
+    spark: SparkSession, valuations_path: str, out_dir: str, quarantine: bool = False
+) -> dict[str, str]:
     """The sales-cleaning run: cleaned sales and the incomplete-sales side report.
 
     Both are written under ``out_dir`` (``clean_sales``, ``incomplete_sales``), each replacing its
-    earlier output. Returns the paths written.
+    earlier output; with ``quarantine`` the dropped rows go to ``sales_rejects`` beside them.
+    Returns the paths written.
     """
     valuations = read_valuations(spark, valuations_path)
     dated = plan.with_parsed_dates(plan.scope_sales(valuations))
     paths = {"clean_sales": f"{out_dir}/clean_sales", "incomplete_sales": f"{out_dir}/incomplete_sales"}
     sinks.replace_table(plan.finish_sales(dated).select(*[f.name for f in schemas.CLEAN_SALES.fields]), paths["clean_sales"])
     sinks.replace_table(plan.incomplete_sales(dated), paths["incomplete_sales"])
+    if quarantine:
+        paths["sales_rejects"] = run_sales_quarantine(spark, valuations_path, out_dir)
+    return paths
+
+
+def run_sales_pipeline(spark: SparkSession, valuations_path: str, out_dir: str) -> dict[str, str]:
+    """The whole sales flow: cleaning with side report and quarantine, then the price trends."""
+    paths = run_sales_cleaning(spark, valuations_path, out_dir, quarantine=True)
+    paths.update(run_price_trends(spark, valuations_path, out_dir))
     return paths
 
 
