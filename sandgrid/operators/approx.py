@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sandgrid.operators.joins import broadcast_if_small
+from sandgrid.operators.joins import broadcast_bounded, broadcast_if_small
 from sandgrid.session import checkpoint_root
 
 # Sketch size of percentile_approx: the rank error is at most n / accuracy.
@@ -104,7 +104,7 @@ def heavy_hitters(
     cand_df = spark.createDataFrame([(c,) for c in candidates], df.select(column).schema)
     fill = df.select(column).where(F.col(column).isNotNull()).limit(fill_sample).distinct()
     chosen = cand_df.unionByName(fill).distinct()
-    chosen_b = broadcast_if_small(chosen)
+    chosen_b = broadcast_bounded(chosen, f"at most {int(1 / support)} sketch candidates plus {fill_sample} sampled values")
     counted = (
         df.join(chosen_b, on=column, how="left_semi")
         .groupBy(column)

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sandgrid.operators.joins import broadcast_if_small
+from sandgrid.operators.joins import broadcast_bounded, broadcast_if_small
 from sandgrid.session import checkpoint_root
 
 _PID = "__pid"
@@ -60,8 +60,12 @@ def rank_within_groups(
     small = offsets.select(
         *[F.col(k).alias(v) for k, v in renamed.items()], F.col("__offset"), F.col("__first")
     )
+    if groups:
+        small = broadcast_if_small(small)
+    else:
+        small = broadcast_bounded(small, "one row per partition of the ranged rows")
     joined = tagged.join(
-        broadcast_if_small(small),
+        small,
         on=[F.col(k).eqNullSafe(F.col(v)) for k, v in renamed.items()],
         how="inner",
     ).select(

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from sandgrid.functions.dates import format_short_date, month_name
 from sandgrid.functions.numeric import FX_TABLE_AED_PER_USD, invert_rate
+from sandgrid.operators.joins import broadcast_bounded
 
 # Downloaded series and the FX table column each one fills, in table order.
 SERIES = (
@@ -86,7 +87,7 @@ def series_status(
         F.max("last_obs").alias("last_month"),
     )
     requested = spark.createDataFrame(list(series), "series_id string, column_name string")
-    joined = requested.join(F.broadcast(stats), "series_id", "left")
+    joined = requested.join(broadcast_bounded(stats, "one row per requested series"), "series_id", "left")
     return joined.select(
         "series_id",
         "column_name",

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sandgrid.functions.numeric import safe_divide
-from sandgrid.operators.joins import broadcast_if_small
+from sandgrid.operators.joins import broadcast_bounded
 from sandgrid.plans.fx import CURRENCIES
 
 # Currencies the rent index is stated in (USD first, then the table's others except AED).
@@ -25,7 +25,7 @@ def _rate(currency: str):
 
 def rent_index_in_currencies(loaded_index: DataFrame, fx_wide: DataFrame) -> DataFrame:
     """Monthly and annual index rents in USD and eight other currencies."""
-    fx = broadcast_if_small(fx_wide.drop("Date", "Year", "Month"))
+    fx = broadcast_bounded(fx_wide.drop("Date", "Year", "Month"), "one row per month of the FX range")
     joined = loaded_index.join(fx, loaded_index["month"] == fx["fx_month"], "inner")
     stacked = F.explode(
         F.array(
@@ -57,7 +57,9 @@ def sale_prices_in_currency(analysis_month: DataFrame, fx_wide: DataFrame) -> Da
     monthly = analysis_month.groupBy("year", "month").agg(
         F.sum("actual_worth").alias("__worth"), F.count(F.lit(1)).alias("__n")
     )
-    fx = broadcast_if_small(fx_wide.select("fx_month", *[f"USD_{c}" for c in CURRENCIES]))
+    fx = broadcast_bounded(
+        fx_wide.select("fx_month", *[f"USD_{c}" for c in CURRENCIES]), "one row per month of the FX range"
+    )
     joined = monthly.join(fx, monthly["month"] == fx["fx_month"], "inner")
     stacked = F.explode(
         F.array(

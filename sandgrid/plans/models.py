@@ -21,6 +21,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sandgrid.operators.joins import broadcast_bounded
+
 CATEGORY_FEATURES = ("Type", "Furnishing", "Location")
 RENT_CATEGORIES = ("Low", "Medium", "High")
 
@@ -123,5 +125,4 @@ def location_clusters(clean: DataFrame, k: int = 12, seed: int = 7) -> DataFrame
     assigned = model.transform(located).select(
         "Address", "Location", "Latitude", "Longitude", "Rent", F.col("cluster_id").cast("int").alias("cluster_id")
     )
-    # k rows: one per cluster centre.
-    return assigned.join(F.broadcast(centre_df), "cluster_id", "inner")
+    return assigned.join(broadcast_bounded(centre_df, f"{k} cluster centres"), "cluster_id", "inner")

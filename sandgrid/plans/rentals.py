@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sandgrid.functions.numeric import CLEANING_AED_PER_USD, convert_currency, per_count
 from sandgrid.functions.text import clean_text
 from sandgrid.operators.filters import at_least, delete_not_in, drop_columns, drop_null_rows, in_values_or_null
-from sandgrid.operators.joins import broadcast_if_small
+from sandgrid.operators.joins import broadcast_bounded
 from sandgrid.operators.numbering import number_rows
 from sandgrid.operators.profile import null_counts
 from sandgrid.operators.replicate import replicate_rows
@@ -93,7 +93,7 @@ def lowest_rents(staged: DataFrame, limit: int = LOWEST_RENTS) -> DataFrame:
     lowest = (
         staged.select("Rent").distinct().orderBy(F.col("Rent").asc_nulls_first()).limit(limit)
     )
-    lowest_b = broadcast_if_small(lowest)
+    lowest_b = broadcast_bounded(lowest, f"at most {limit} rents")
     rows = staged.join(lowest_b, on=staged["Rent"].eqNullSafe(lowest_b["Rent"]), how="left_semi")
     row = F.struct(*[F.col(c) for c in STAGED_COLUMNS])
     grouped = rows.groupBy("Rent").agg(F.min(row).alias("__sample"), F.count(F.lit(1)).alias("Count"))
