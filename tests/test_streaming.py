@@ -94,3 +94,51 @@ def test_dedup_stream_keeps_the_earliest_sighting_of_each_listing(spark):
     assert len(rows) == 5
     unit1 = [r for r in rows if r.Address.startswith("Unit 1,")][0]
     assert unit1.first_scraped_at == dt.datetime(2024, 2, 25, 9, 0) and unit1.first_posted == "2024-02-20"
+
+
+VALUATION_ARROW = pa.schema([
+    ("procedure_id", pa.int64()), ("instance_date", pa.string()), ("area_id", pa.int64()),
+    ("area_name_en", pa.string()), ("property_type_en", pa.string()), ("property_sub_type_en", pa.string()),
+    ("row_status_code", pa.string()), ("procedure_area", pa.float64()), ("actual_area", pa.float64()),
+    ("actual_worth", pa.float64()), ("project_name_en", pa.string()),
+])
+
+
+def _valuation(i, **kw):
+    row = dict(procedure_id=i, instance_date="2024-01-15", area_id=1, area_name_en=" harbour point",
+               property_type_en="Unit", property_sub_type_en="Flat", row_status_code="COMPLETED",
+               procedure_area=900.0, actual_area=1000.0, actual_worth=367000.0, project_name_en=None)
+    row.update(kw)
+    return row
+
+
+def test_sales_streams_match_the_batch_jobs_after_a_restart(spark):
+    from sandgrid.plans import sales
+
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    src = os.path.join(work, "landing")
+    os.makedirs(src)
+    first = [_valuation(1), _valuation(2, row_status_code="COMMITTED"), _valuation(3, property_type_en="Land"),
+             _valuation(4, instance_date="TBD")]
+    late = [_valuation(5, instance_date="3/2/2023", area_name_en="HARBOUR POINT"), _valuation(1)]
+    _land_rows(src, "a.parquet", first, VALUATION_ARROW)
+    ck1, ck2 = os.path.join(work, "ck1"), os.path.join(work, "ck2")
+    clean_t, side_t, vol_t = (os.path.join(work, n) for n in ("clean", "side", "volume"))
+    for rows, name in ((None, None), (late, "b.parquet")):
+        if rows:
+            _land_rows(src, name, rows, VALUATION_ARROW)
+        p.clean_sales_stream(p.read_stream(spark, src, schemas.VALUATIONS), clean_t, side_t, ck1)
+        p.sales_monthly_volume_stream(p.read_stream(spark, src, schemas.VALUATIONS), vol_t, ck2)
+    everything = nan_as_null(spark.read.schema(schemas.VALUATIONS).parquet(src))
+    got = sorted(map(tuple, p.read_batches(spark, clean_t, schemas.CLEAN_SALES).collect()), key=repr)
+    assert got == sorted(map(tuple, sales.clean_sales(everything).collect()), key=repr) and len(got) == 4
+    side = p.read_batches(spark, side_t, schemas.VALUATIONS).collect()
+    assert [r.procedure_id for r in side] == [2]
+    volume = {(r.area_name_en, r.month): (r.sales_count, r.total_worth) for r in
+              p.read_result(spark, vol_t, p.MONTHLY_VOLUME).collect()}
+    assert volume == {("Harbour Point", dt.date(2024, 1, 1)): (3, 300000.0),
+                      ("Harbour Point", dt.date(2023, 3, 1)): (1, 100000.0)}
+
+
+def _land_rows(folder, name, rows, schema):
+    pq.write_table(pa.Table.from_pylist(rows, schema=schema), os.path.join(folder, name))
