@@ -86,3 +86,44 @@ def test_top_addresses_within_bounds(spark, data_root, folder):
     twentieth = sorted(exact.values(), reverse=True)[min(20, len(exact)) - 1]
     must = {a for a, c in exact.items() if c > twentieth + 0.002 * n}
     assert must <= {r.Address for r in got}
+
+
+def _check_quantiles(rows, estimates):
+    values = sorted(rows)
+    n = len(values)
+    for q, est in estimates:
+        target = math.ceil(q * n)
+        positions = [i + 1 for i, v in enumerate(values) if v == est]
+        assert positions and min(abs(p - target) for p in positions) <= max(1, 0.01 * n)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_approximate_worth_quantiles_within_bounds(spark, data_root, folder):
+    from sandgrid.plans.sales import clean_sales_with_date, prepare_sales
+    from sandgrid.sources.tables import read_valuations
+
+    src = os.path.join(data_root, folder)
+    analysis = prepare_sales(clean_sales_with_date(read_valuations(spark, f"{src}/valuations.parquet")))
+    groups = {}
+    for r in analysis.where("worth_per_sqft is not null").select("area_name_en", "worth_per_sqft").collect():
+        groups.setdefault(r[0], []).append(r[1])
+    got = sales.approx_worth_quantiles_by_area(spark, src).collect()
+    assert {r.area_name_en for r in got} == set(groups)
+    for r in got:
+        assert r.sales_count == len(groups[r.area_name_en]) and r.p50 <= r.p90
+        _check_quantiles(groups[r.area_name_en], [(0.5, r.p50), (0.9, r.p90)])
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_approximate_rent_quartiles_within_bounds(spark, data_root, folder):
+    from sandgrid.jobs.rentals import _clean
+
+    src = os.path.join(data_root, folder)
+    groups = {}
+    for r in _clean(spark, src).select("Type", "Beds", "Rent").collect():
+        groups.setdefault((r.Type, r.Beds), []).append(r.Rent)
+    got = rentals.approx_rent_quantiles_by_type_beds(spark, src).collect()
+    assert {(r.Type, r.Beds) for r in got} == set(groups)
+    for r in got:
+        assert r.listings == len(groups[(r.Type, r.Beds)]) and r.p25 <= r.p50 <= r.p75
+        _check_quantiles(groups[(r.Type, r.Beds)], [(0.25, r.p25), (0.5, r.p50), (0.75, r.p75)])
