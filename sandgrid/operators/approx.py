@@ -101,9 +101,12 @@ def heavy_hitters(
     candidates_row = df.select(column).stat.freqItems([column], support).first()
     candidates = list(candidates_row[0]) if candidates_row else []
     spark = df.sparkSession
-    cand_df = spark.createDataFrame([(c,) for c in candidates], df.select(column).schema)
-    fill = df.select(column).where(F.col(column).isNotNull()).limit(fill_sample).distinct()
-    chosen = cand_df.unionByName(fill).distinct()
+    chosen = spark.createDataFrame([(c,) for c in candidates], df.select(column).schema)
+    if len(candidates) < k:
+        # Too few frequent values to fill the list: any other value has a count below the
+        # support, so a bounded sample of values, counted exactly, completes it.
+        fill = df.select(column).where(F.col(column).isNotNull()).limit(fill_sample).distinct()
+        chosen = chosen.unionByName(fill).distinct()
     chosen_b = broadcast_bounded(chosen, f"at most {int(1 / support)} sketch candidates plus {fill_sample} sampled values")
     counted = (
         df.join(chosen_b, on=column, how="left_semi")
