@@ -89,6 +89,7 @@ FX_MONTHLY_SQL = f"WITH {FX_WIDE_CTE} SELECT {', '.join(plan.FX_COLUMNS)} FROM f
 
 
 def fx_series_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per requested series: whether it loaded for the range and how many months have a value."""
     return plan.series_status(_obs(spark, source_dir), plan.DEFAULT_START, plan.default_end())
 
 
@@ -110,6 +111,7 @@ def _long_sql(currencies) -> str:
 
 
 def fx_monthly_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month-over-month percentage change of each USD rate against the previous calendar month."""
     return plan.monthly_change(_rates(spark, source_dir))
 
 
@@ -121,6 +123,7 @@ FX_MONTHLY_CHANGE_SQL = (
 
 
 def fx_rolling_volatility(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Twelve-month rolling standard deviation of monthly log returns per currency."""
     return plan.rolling_volatility(_rates(spark, source_dir))
 
 
@@ -135,6 +138,7 @@ FX_ROLLING_VOLATILITY_SQL = (
 
 
 def fx_yearly_average(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean of the monthly rates per currency and year."""
     return plan.yearly_average(_rates(spark, source_dir, plan.CURRENCIES))
 
 
@@ -145,6 +149,7 @@ FX_YEARLY_AVERAGE_SQL = (
 
 
 def rent_index_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The rent index with a real month date and the annual-to-monthly consistency flag."""
     return _index(spark, source_dir)
 
 
@@ -158,6 +163,7 @@ RENT_INDEX_LOAD_SQL = f"WITH {RENT_INDEX_CTE} SELECT * FROM ri"
 
 
 def rent_index_rolling_12m(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trailing twelve-month mean of the monthly index rent per segment."""
     return rent_index.rolling_average(_index(spark, source_dir))
 
 
@@ -170,6 +176,7 @@ RENT_INDEX_ROLLING_12M_SQL = (
 
 
 def rent_index_yoy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Year-over-year change of the monthly index rent per segment."""
     return rent_index.year_over_year(_index(spark, source_dir))
 
 

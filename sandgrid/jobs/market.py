@@ -23,6 +23,7 @@ from sandgrid.sources.tables import read_rent_listings, read_valuations
 
 
 def rent_index_in_currencies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The rent index in USD and eight other currencies, month by month."""
     return plan.rent_index_in_currencies(fx_jobs.rent_index_load(spark, source_dir), fx_jobs.fx_wide(spark, source_dir))
 
 
@@ -38,6 +39,7 @@ RENT_INDEX_IN_CURRENCIES_SQL = (
 
 
 def sale_prices_in_currency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean yearly sale worth in ten currencies, each sale at its own month's rate."""
     valuations = read_valuations(spark, table_path(source_dir, "valuations"))
     analysis = sales.analysis_with_month(sales.clean_sales_with_date(valuations))
     return plan.sale_prices_in_currency(analysis, fx_jobs.fx_wide(spark, source_dir))
@@ -56,6 +58,7 @@ SALE_PRICES_IN_CURRENCY_SQL = (
 
 
 def gross_yield_by_district(spark: SparkSession, source_dir: str, sale_year: int = 2024) -> DataFrame:
+    """Gross rental yield per district: mean rent per sq ft over mean sale worth per sq ft."""
     valuations = read_valuations(spark, table_path(source_dir, "valuations"))
     analysis = sales.prepare_sales(sales.clean_sales_with_date(valuations))
     listings = read_rent_listings(spark, table_path(source_dir, "rent_listings"))

@@ -33,16 +33,19 @@ STAGED_WITH = f"WITH {LISTINGS_CTE}, {STAGED_CTE}"
 CLEAN_RENTAL_COLUMNS = ", ".join(f.name for f in schemas.CLEAN_RENTALS.fields)
 
 
-def _listings(spark: SparkSession, source_dir: str) -> DataFrame:
+def scraped_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All scraped listings of ``source_dir`` with NaN read as null."""
     return read_rent_listings(spark, table_path(source_dir, "rent_listings"))
 
 
-def _staged(spark: SparkSession, source_dir: str) -> DataFrame:
-    return plan.stage_rentals(_listings(spark, source_dir))
+def staged_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The staged listings of ``source_dir`` as a lazy plan (nothing written)."""
+    return plan.stage_rentals(scraped_listings(spark, source_dir))
 
 
-def _clean(spark: SparkSession, source_dir: str) -> DataFrame:
-    return plan.clean_rentals(_staged(spark, source_dir))
+def cleaned_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cleaned listings of ``source_dir`` as a lazy plan (nothing written)."""
+    return plan.clean_rentals(staged_listings(spark, source_dir))
 
 
 def run_rental_staging(spark: SparkSession, listings_path: str, out_dir: str) -> str:
@@ -117,7 +120,8 @@ CLEAN_RENTALS_SQL = f"{RENTALS_WITH} SELECT {CLEAN_RENTAL_COLUMNS} FROM clean"
 
 
 def city_rent_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return plan.city_rent_summary(_staged(spark, source_dir))
+    """Listings and rent statistics per city over the staged listings, as the staging report gives them."""
+    return plan.city_rent_summary(staged_listings(spark, source_dir))
 
 
 CITY_RENT_SUMMARY_SQL = (
@@ -128,7 +132,8 @@ CITY_RENT_SUMMARY_SQL = (
 
 
 def lowest_rents(spark: SparkSession, source_dir: str) -> DataFrame:
-    return plan.lowest_rents(_staged(spark, source_dir))
+    """The thirty lowest distinct staged rents with a sample listing and a count, to spot suspicious rents."""
+    return plan.lowest_rents(staged_listings(spark, source_dir))
 
 
 _ROW_ORDER = ", ".join(
@@ -144,25 +149,29 @@ LOWEST_RENTS_SQL = (
 
 
 def rent_value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return plan.rent_value_counts(_staged(spark, source_dir))
+    """Staged listings per distinct rent, the full frequency table behind the lowest-rent check."""
+    return plan.rent_value_counts(staged_listings(spark, source_dir))
 
 
 RENT_VALUE_COUNTS_SQL = f"{STAGED_WITH} SELECT Rent, count(*) AS Count FROM staged GROUP BY Rent"
 
 
 def rents_from_floor(spark: SparkSession, source_dir: str) -> DataFrame:
-    return plan.rents_from_floor(_staged(spark, source_dir))
+    """Staged listings from the 25,000 USD floor up, numbered in ascending rent."""
+    return plan.rents_from_floor(staged_listings(spark, source_dir))
 
 
 def average_rent(spark: SparkSession, source_dir: str) -> DataFrame:
-    return plan.average_rent(_staged(spark, source_dir))
+    """Mean yearly USD rent over all staged listings, before the rent floor."""
+    return plan.average_rent(staged_listings(spark, source_dir))
 
 
 AVERAGE_RENT_SQL = f"{STAGED_WITH} SELECT avg(Rent) AS average_rent_per_year FROM staged"
 
 
 def rental_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    return plan.rental_null_profile(_staged(spark, source_dir))
+    """Null count per staged column after the rent floor and de-duplication."""
+    return plan.rental_null_profile(staged_listings(spark, source_dir))
 
 
 RENTAL_NULL_PROFILE_SQL = f"WITH {LISTINGS_CTE}, {STAGED_CTE}, {DISTINCT_CTE} " + " UNION ALL ".join(
@@ -172,7 +181,8 @@ RENTAL_NULL_PROFILE_SQL = f"WITH {LISTINGS_CTE}, {STAGED_CTE}, {DISTINCT_CTE} "
 
 
 def rentals_row_labels(spark: SparkSession, source_dir: str) -> DataFrame:
-    return plan.numbered_clean_rentals(_clean(spark, source_dir))
+    """Cleaned listings numbered 1 to n by rent, then by every other column."""
+    return plan.numbered_clean_rentals(cleaned_listings(spark, source_dir))
 
 
 _CLEAN_ORDER = ", ".join(
@@ -190,7 +200,8 @@ RENTALS_ROW_LABELS_SQL = (
 
 
 def suspicious_rents(spark: SparkSession, source_dir: str) -> DataFrame:
-    return plan.suspicious_rents(_staged(spark, source_dir))
+    """Staged listings with a missing, zero or below-floor rent, with the reason."""
+    return plan.suspicious_rents(staged_listings(spark, source_dir))
 
 
 SUSPICIOUS_RENTS_SQL = (
@@ -207,6 +218,7 @@ def run_rental_quarantine(spark: SparkSession, listings_path: str, out_dir: str)
 
 
 def rental_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every listing the rental cleaning drops, raw, with the first rule it fails, as written by the quarantine run."""
     out = new_run_dir(spark, "rental_rejects")
     path = run_rental_quarantine(spark, table_path(source_dir, "rent_listings"), out)
     schema = T.StructType([T.StructField("reason", T.StringType())] + schemas.STAGED_RENTALS.fields)
@@ -226,7 +238,8 @@ RENTAL_REJECTS_SQL = (
 
 
 def rent_by_city_type(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.rent_by_city_type(_listings(spark, source_dir))
+    """AED rent statistics per cleaned city and type across all emirates over distinct positive-rent listings."""
+    return reports.rent_by_city_type(scraped_listings(spark, source_dir))
 
 
 RENT_BY_CITY_TYPE_SQL = (
@@ -237,7 +250,8 @@ RENT_BY_CITY_TYPE_SQL = (
 
 
 def daily_new_listings(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.daily_new_listings(_listings(spark, source_dir))
+    """Scraped advertisements and mean AED rent per capture day and cleaned city."""
+    return reports.daily_new_listings(scraped_listings(spark, source_dir))
 
 
 DAILY_NEW_LISTINGS_SQL = (
@@ -247,7 +261,8 @@ DAILY_NEW_LISTINGS_SQL = (
 
 
 def listing_text_variants(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.listing_text_variants(_listings(spark, source_dir))
+    """Each raw spelling of the listing category columns with its cleaned value and count."""
+    return reports.listing_text_variants(scraped_listings(spark, source_dir))
 
 
 _CATS = ", ".join(reports.CATEGORY_COLUMNS)
@@ -260,7 +275,8 @@ LISTING_TEXT_VARIANTS_SQL = (
 
 
 def rent_category_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.rent_category_profile(_clean(spark, source_dir))
+    """Listings and rent range per cleaned rent category."""
+    return reports.rent_category_profile(cleaned_listings(spark, source_dir))
 
 
 RENT_CATEGORY_PROFILE_SQL = (
@@ -270,7 +286,8 @@ RENT_CATEGORY_PROFILE_SQL = (
 
 
 def rent_per_bed_by_location_beds(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.rent_per_bed_by_location_beds(_clean(spark, source_dir))
+    """Mean rent and rent per bed per cleaned district and bedroom count."""
+    return reports.rent_per_bed_by_location_beds(cleaned_listings(spark, source_dir))
 
 
 RENT_PER_BED_BY_LOCATION_BEDS_SQL = (
@@ -280,7 +297,8 @@ RENT_PER_BED_BY_LOCATION_BEDS_SQL = (
 
 
 def furnishing_rent_gap(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.furnishing_rent_gap(_clean(spark, source_dir))
+    """Mean rent of furnished against unfurnished listings per type, and the premium."""
+    return reports.furnishing_rent_gap(cleaned_listings(spark, source_dir))
 
 
 FURNISHING_RENT_GAP_SQL = (
@@ -293,7 +311,8 @@ FURNISHING_RENT_GAP_SQL = (
 
 
 def rent_cube(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.rent_cube(_clean(spark, source_dir))
+    """Listings and mean rent for every grouping of type, furnishing and bedrooms."""
+    return reports.rent_cube(cleaned_listings(spark, source_dir))
 
 
 RENT_CUBE_SQL = (
@@ -303,7 +322,8 @@ RENT_CUBE_SQL = (
 
 
 def listings_per_grid_cell(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.listings_per_grid_cell(_clean(spark, source_dir))
+    """Listings, mean rent and mean rent per square foot per 0.01-degree map cell."""
+    return reports.listings_per_grid_cell(cleaned_listings(spark, source_dir))
 
 
 LISTINGS_PER_GRID_CELL_SQL = (
@@ -314,7 +334,8 @@ LISTINGS_PER_GRID_CELL_SQL = (
 
 
 def top_locations_by_listings(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.top_locations_by_listings(_clean(spark, source_dir))
+    """The twenty districts with the most cleaned listings, with their mean rent."""
+    return reports.top_locations_by_listings(cleaned_listings(spark, source_dir))
 
 
 TOP_LOCATIONS_BY_LISTINGS_SQL = (
@@ -325,7 +346,8 @@ TOP_LOCATIONS_BY_LISTINGS_SQL = (
 
 
 def rent_per_sqft_rank_by_location(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.rent_per_sqft_rank_by_location(_clean(spark, source_dir))
+    """Districts dense-ranked by mean rent per square foot."""
+    return reports.rent_per_sqft_rank_by_location(cleaned_listings(spark, source_dir))
 
 
 RENT_PER_SQFT_RANK_BY_LOCATION_SQL = (
@@ -336,20 +358,24 @@ RENT_PER_SQFT_RANK_BY_LOCATION_SQL = (
 
 
 def approx_rent_quantiles_by_type_beds(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.approx_rent_quantiles_by_type_beds(_clean(spark, source_dir))
+    """Approximate rent quartiles per cleaned type and bedroom count."""
+    return reports.approx_rent_quantiles_by_type_beds(cleaned_listings(spark, source_dir))
 
 
 def approx_distinct_addresses_by_location(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.approx_distinct_addresses_by_location(_listings(spark, source_dir))
+    """Rows and (approximately) distinct advertised addresses per cleaned district."""
+    return reports.approx_distinct_addresses_by_location(scraped_listings(spark, source_dir))
 
 
 def approx_top_addresses(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.approx_top_addresses(_listings(spark, source_dir))
+    """The twenty most advertised addresses, found with a frequent-items sketch and counted exactly."""
+    return reports.approx_top_addresses(scraped_listings(spark, source_dir))
 
 
 def cleaning_stage_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts at every stage of the sales and rental cleaning, as a run audit."""
     valuations = read_valuations(spark, table_path(source_dir, "valuations"))
-    return audits.cleaning_stage_counts(valuations, _listings(spark, source_dir))
+    return audits.cleaning_stage_counts(valuations, scraped_listings(spark, source_dir))
 
 
 CLEANING_STAGE_COUNTS_SQL = (

@@ -120,6 +120,7 @@ PREPARE_SALES_SQL = (
 
 
 def avg_price_by_year_subtype(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean USD sale worth per calendar year and property sub-type, the price-trend view by product."""
     return reports.avg_price_by_year_subtype(_analysis(spark, source_dir))
 
 
@@ -130,6 +131,7 @@ AVG_PRICE_BY_YEAR_SUBTYPE_SQL = (
 
 
 def avg_price_by_year_area(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean USD sale worth per calendar year and cleaned district, the price-trend view by place."""
     return reports.avg_price_by_year_area(_analysis(spark, source_dir))
 
 
@@ -140,6 +142,7 @@ AVG_PRICE_BY_YEAR_AREA_SQL = (
 
 
 def sales_category_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Frequencies of raw types, sub-types and statuses at the two scoping stages, to check what scoping removes."""
     return plan.category_profile(_valuations(spark, source_dir))
 
 
@@ -194,6 +197,7 @@ SALES_NULL_PROFILE_SQL = " UNION ALL ".join(
 
 
 def instance_date_format_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valuation dates counted by the text form they arrive in, showing what date parsing recovers or loses."""
     return plan.date_format_audit(_valuations(spark, source_dir))
 
 
@@ -205,6 +209,7 @@ INSTANCE_DATE_FORMAT_AUDIT_SQL = (
 
 
 def area_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each raw district spelling with its cleaned name, row count and district ids, to review text standardisation."""
     return plan.area_name_variants(_valuations(spark, source_dir))
 
 
@@ -241,6 +246,7 @@ SALES_REJECTS_SQL = (
 
 
 def redelivered_valuations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Procedure ids delivered more than once, with the number of copies and whether they are identical."""
     return plan.redelivered(read_valuations_raw(spark, table_path(source_dir, "valuations")))
 
 
@@ -252,6 +258,7 @@ REDELIVERED_VALUATIONS_SQL = (
 
 
 def avg_worth_per_sqft_by_area_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean USD worth per square foot per district and year over cleaned sales."""
     return reports.avg_worth_per_sqft_by_area_year(_analysis(spark, source_dir))
 
 
@@ -262,6 +269,7 @@ AVG_WORTH_PER_SQFT_BY_AREA_YEAR_SQL = (
 
 
 def median_worth_per_sqft_by_subtype(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact median USD worth per square foot per sub-type and year, by distributed ranking."""
     return reports.median_worth_per_sqft_by_subtype(_analysis(spark, source_dir))
 
 
@@ -273,6 +281,7 @@ MEDIAN_WORTH_PER_SQFT_BY_SUBTYPE_SQL = (
 
 
 def yoy_price_change_by_subtype(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Year-over-year change of the mean USD worth per sub-type (the previous year must exist)."""
     averages = reports.avg_price_by_year_subtype(_analysis(spark, source_dir))
     return reports.yoy_price_change_by_subtype(averages)
 
@@ -287,6 +296,7 @@ YOY_PRICE_CHANGE_BY_SUBTYPE_SQL = (
 
 
 def top_areas_by_sales_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten districts with the most cleaned sales in each year, with their USD totals."""
     return reports.top_areas_by_sales_per_year(_analysis(spark, source_dir))
 
 
@@ -299,6 +309,7 @@ TOP_AREAS_BY_SALES_PER_YEAR_SQL = (
 
 
 def area_monthly_sales_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sale count and USD total per cleaned district and calendar month."""
     return reports.area_monthly_sales_volume(_analysis_month(spark, source_dir))
 
 
@@ -309,6 +320,7 @@ AREA_MONTHLY_SALES_VOLUME_SQL = (
 
 
 def subtype_mix_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each sub-type among the cleaned sales of each year."""
     return reports.subtype_mix_by_year(_analysis(spark, source_dir))
 
 
@@ -320,6 +332,7 @@ SUBTYPE_MIX_BY_YEAR_SQL = (
 
 
 def sales_price_bands(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned sales per year in fixed USD price bands."""
     return reports.sales_price_bands(_analysis(spark, source_dir))
 
 
@@ -332,6 +345,7 @@ SALES_PRICE_BANDS_SQL = (
 
 
 def sales_area_year_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sale counts and mean USD worth per district and year, per district, and overall."""
     return reports.sales_area_year_rollup(_analysis(spark, source_dir))
 
 
@@ -343,6 +357,7 @@ SALES_AREA_YEAR_ROLLUP_SQL = (
 
 
 def approx_worth_quantiles_by_area(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of worth per square foot per district."""
     return reports.approx_worth_quantiles_by_area(_analysis(spark, source_dir))
 
 

@@ -25,10 +25,12 @@ def merge_fx_delivery(spark: SparkSession, obs: DataFrame, store: str) -> int:
 
 
 def read_fx_store(spark: SparkSession, store: str) -> DataFrame:
+    """The FX store's latest snapshot as published."""
     return merges.fx_store_view(snapshots.read_latest(spark, store, merges.FX_STORE))
 
 
 def fx_latest_vintage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest published value per series and month, as kept by the merged FX store."""
     store = f"{new_run_dir(spark, 'fx_latest_vintage')}/fx_store"
     merge_fx_delivery(spark, read_fx_obs(spark, table_path(source_dir, "fx_obs")), store)
     return read_fx_store(spark, store)
@@ -49,6 +51,7 @@ def upsert_clean_sales(spark: SparkSession, valuations: DataFrame, store: str) -
 
 
 def upsert_sales_clean(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned sales with one row per procedure id, as kept by the merged sales store."""
     store = f"{new_run_dir(spark, 'upsert_sales_clean')}/sales_store"
     upsert_clean_sales(spark, read_valuations(spark, table_path(source_dir, "valuations")), store)
     return snapshots.read_latest(spark, store, schemas.CLEAN_SALES)
@@ -69,6 +72,7 @@ def merge_listing_delivery(spark: SparkSession, listings_raw: DataFrame, store:
 
 
 def merge_listing_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per advertisement with its sighting history, as kept by the merged listing store."""
     store = f"{new_run_dir(spark, 'merge_listing_snapshots')}/listing_store"
     merge_listing_delivery(spark, read_rent_listings_raw(spark, table_path(source_dir, "rent_listings")), store)
     return snapshots.read_latest(spark, store, merges.LISTING_HISTORY)

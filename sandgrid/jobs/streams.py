@@ -19,17 +19,20 @@ from sandgrid.session import new_run_dir
 from sandgrid.streaming import pipelines as p
 
 
-def _listings(spark: SparkSession, source_dir: str) -> DataFrame:
+def listing_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The landed listings of ``source_dir`` as a file stream."""
     return p.read_stream(spark, source_dir, schemas.RENT_LISTINGS, "rent_listings.parquet")
 
 
-def _valuations(spark: SparkSession, source_dir: str) -> DataFrame:
+def valuation_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The landed valuations of ``source_dir`` as a file stream."""
     return p.read_stream(spark, source_dir, schemas.VALUATIONS, "valuations.parquet")
 
 
 def stream_stage_rentals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged listings written by the streaming staging run over the landed listings."""
     run = new_run_dir(spark, "stream_stage_rentals")
-    p.stage_rentals_stream(_listings(spark, source_dir), f"{run}/staged", f"{run}/checkpoint")
+    p.stage_rentals_stream(listing_stream(spark, source_dir), f"{run}/staged", f"{run}/checkpoint")
     return spark.read.schema(schemas.STAGED_RENTALS).parquet(f"{run}/staged")
 
 
@@ -37,8 +40,9 @@ STREAM_STAGE_RENTALS_SQL = STAGE_RENTALS_SQL
 
 
 def stream_clean_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned sales written by the streaming cleaning run over the landed valuations."""
     run = new_run_dir(spark, "stream_clean_sales")
-    p.clean_sales_stream(_valuations(spark, source_dir), f"{run}/clean", f"{run}/incomplete", f"{run}/checkpoint")
+    p.clean_sales_stream(valuation_stream(spark, source_dir), f"{run}/clean", f"{run}/incomplete", f"{run}/checkpoint")
     return p.read_batches(spark, f"{run}/clean", schemas.CLEAN_SALES)
 
 
@@ -46,8 +50,9 @@ STREAM_CLEAN_SALES_SQL = CLEAN_SALES_SQL
 
 
 def stream_listing_counts_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-day, per-city advertisement counts kept by the streaming count, late rows included."""
     run = new_run_dir(spark, "stream_listing_counts_by_day")
-    p.listing_counts_by_day_stream(_listings(spark, source_dir), f"{run}/counts", f"{run}/checkpoint")
+    p.listing_counts_by_day_stream(listing_stream(spark, source_dir), f"{run}/counts", f"{run}/checkpoint")
     return p.read_result(spark, f"{run}/counts", p.DAY_COUNTS)
 
 
@@ -59,8 +64,9 @@ STREAM_LISTING_COUNTS_BY_DAY_SQL = (
 
 
 def stream_dedup_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct advertisements with their first sighting, kept by the streaming de-duplication."""
     run = new_run_dir(spark, "stream_dedup_listings")
-    p.dedup_listings_stream(_listings(spark, source_dir), f"{run}/listings", f"{run}/checkpoint")
+    p.dedup_listings_stream(listing_stream(spark, source_dir), f"{run}/listings", f"{run}/checkpoint")
     return p.read_result(spark, f"{run}/listings", p.FIRST_SEEN)
 
 
@@ -71,8 +77,9 @@ STREAM_DEDUP_LISTINGS_SQL = (
 
 
 def stream_city_rent_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The city rent summary kept current by the streaming staging."""
     run = new_run_dir(spark, "stream_city_rent_summary")
-    p.city_rent_summary_stream(_listings(spark, source_dir), f"{run}/summary", f"{run}/checkpoint")
+    p.city_rent_summary_stream(listing_stream(spark, source_dir), f"{run}/summary", f"{run}/checkpoint")
     return p.read_result(spark, f"{run}/summary", p.CITY_SUMMARY)
 
 
@@ -80,8 +87,9 @@ STREAM_CITY_RENT_SUMMARY_SQL = CITY_RENT_SUMMARY_SQL
 
 
 def stream_sales_monthly_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sale counts and USD totals per district and month kept current by the streaming cleaning."""
     run = new_run_dir(spark, "stream_sales_monthly_volume")
-    p.sales_monthly_volume_stream(_valuations(spark, source_dir), f"{run}/volume", f"{run}/checkpoint")
+    p.sales_monthly_volume_stream(valuation_stream(spark, source_dir), f"{run}/volume", f"{run}/checkpoint")
     return p.read_result(spark, f"{run}/volume", p.MONTHLY_VOLUME)
 
 

@@ -116,11 +116,11 @@ def test_approximate_worth_quantiles_within_bounds(spark, data_root, folder):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_approximate_rent_quartiles_within_bounds(spark, data_root, folder):
-    from sandgrid.jobs.rentals import _clean
+    from sandgrid.jobs.rentals import cleaned_listings
 
     src = os.path.join(data_root, folder)
     groups = {}
-    for r in _clean(spark, src).select("Type", "Beds", "Rent").collect():
+    for r in cleaned_listings(spark, src).select("Type", "Beds", "Rent").collect():
         groups.setdefault((r.Type, r.Beds), []).append(r.Rent)
     got = rentals.approx_rent_quantiles_by_type_beds(spark, src).collect()
     assert {(r.Type, r.Beds) for r in got} == set(groups)

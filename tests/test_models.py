@@ -7,12 +7,12 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from sandgrid import schemas
-from sandgrid.jobs.rentals import _clean
+from sandgrid.jobs.rentals import cleaned_listings
 from sandgrid.plans import models, near_duplicates
 
 
 def test_rent_model_beats_the_mean_on_held_out_listings(spark, data_root):
-    clean = _clean(spark, f"{data_root}/sf0.01").where(F.col("Rent") > 0)
+    clean = cleaned_listings(spark, f"{data_root}/sf0.01").where(F.col("Rent") > 0)
     train, test = clean.randomSplit([0.8, 0.2], seed=11)
     model = models.train_rent_model(train)
     scored = models.score_rents(model, test).select(F.log1p("Rent").alias("y"), F.log1p("predicted_rent").alias("p"))
@@ -22,7 +22,7 @@ def test_rent_model_beats_the_mean_on_held_out_listings(spark, data_root):
 
 
 def test_category_classifier_beats_the_majority_label_on_held_out_listings(spark, data_root):
-    clean = _clean(spark, f"{data_root}/sf0.01")
+    clean = cleaned_listings(spark, f"{data_root}/sf0.01")
     train, test = clean.randomSplit([0.8, 0.2], seed=13)
     model = models.train_rent_category(train)
     labelled = models.label_rent_category(model, test).where(F.col("Rent_category").isin(*models.RENT_CATEGORIES))
@@ -32,7 +32,7 @@ def test_category_classifier_beats_the_majority_label_on_held_out_listings(spark
 
 
 def test_location_clusters_assign_every_listing_to_its_nearest_centre(spark, data_root):
-    clean = _clean(spark, f"{data_root}/sf0.001")
+    clean = cleaned_listings(spark, f"{data_root}/sf0.001")
     out = models.location_clusters(clean, k=5)
     assert out.count() == clean.count()
     centres = {r.cluster_id: (r.centre_latitude, r.centre_longitude) for r in out.select("cluster_id", "centre_latitude", "centre_longitude").distinct().collect()}
