@@ -11,6 +11,7 @@ from sandgrid.sources.tables import nan_as_null
 
 
 def _valuations(spark, rows):
+    # Made-up valuation rows for the test; each dict overrides a plain in-scope sale.
     full = [dict(procedure_id=i, instance_date="2020-03-04", area_id=1, area_name_en="north gate",
                  property_type_en="Unit", property_sub_type_en="Flat", row_status_code="COMPLETED",
                  procedure_area=900.0, actual_area=1000.0, actual_worth=367000.0, project_name_en=None) | r
