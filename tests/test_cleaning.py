@@ -19,7 +19,8 @@ def _valuations(spark, rows):
     return spark.createDataFrame([tuple(r[f.name] for f in schemas.VALUATIONS.fields) for r in full], schemas.VALUATIONS)
 
 
-def scraped_listings(spark, rows):
+def _listing_rows(spark, rows):
+    # Made-up listing rows for the test; each dict overrides a plain Dubai listing.
     base = dict(Address="Unit 1, Tower 2, Harbour Point, Dubai", Rent=110100.0, Beds=2, Baths=2, Type="Apartment",
                 Area_in_sqft=1000.0, Rent_per_sqft=110.1, Rent_category="Medium", Frequency="Yearly",
                 Furnishing="Unfurnished", Purpose="For Rent", Posted_date="2024-01-01", Age_of_listing_in_days=3,
@@ -91,7 +92,7 @@ def test_prepare_sales_puts_year_second_and_reads_exported_text(spark):
 
 
 def test_staging_converts_and_keeps_null_city(spark):
-    df = scraped_listings(spark, [{}, {"City": None}, {"City": "dubai"}, {"Rent": float("nan")}])
+    df = _listing_rows(spark, [{}, {"City": None}, {"City": "dubai"}, {"Rent": float("nan")}])
     staged = rentals.stage_rentals(nan_as_null(df)).collect()
     assert len(staged) == 3
     assert sorted((r.Rent or 0) for r in staged) == [0, 30000.0, 30000.0]
@@ -99,7 +100,7 @@ def test_staging_converts_and_keeps_null_city(spark):
 
 
 def test_reposts_collapse_but_case_variants_stay_separate_rows(spark):
-    df = scraped_listings(spark, [{}, {"Posted_date": "2024-02-02"}, {"Type": "APARTMENT"}, {"Latitude": None},
+    df = _listing_rows(spark, [{}, {"Posted_date": "2024-02-02"}, {"Type": "APARTMENT"}, {"Latitude": None},
                            {"Rent": 36700.0}])
     clean = rentals.clean_rentals(rentals.stage_rentals(df)).collect()
     assert len(clean) == 2
@@ -107,13 +108,13 @@ def test_reposts_collapse_but_case_variants_stay_separate_rows(spark):
 
 
 def test_rent_per_room_counts_zero_as_one(spark):
-    df = scraped_listings(spark, [{"Beds": 0, "Baths": None}])
+    df = _listing_rows(spark, [{"Beds": 0, "Baths": None}])
     row = rentals.clean_rentals(rentals.stage_rentals(df)).first()
     assert row.Rent_per_bed == 30000.0 and row.Rent_per_bath is None
 
 
 def test_average_rent_ignores_the_floor_and_summary_rounds_half_away(spark):
-    df = scraped_listings(spark, [{"Rent": 36700.0}, {"Rent": 110100.0}])
+    df = _listing_rows(spark, [{"Rent": 36700.0}, {"Rent": 110100.0}])
     staged = rentals.stage_rentals(df)
     assert rentals.average_rent(staged).first()[0] == 20000.0
     assert rentals.at_least(staged, "Rent", rentals.RENT_FLOOR).count() == 1
@@ -123,7 +124,7 @@ def test_average_rent_ignores_the_floor_and_summary_rounds_half_away(spark):
 
 def test_lowest_rents_put_the_null_group_first_and_keep_thirty(spark):
     rows = [{"Rent": float(1000 * (i + 1)), "Address": f"a{i}"} for i in range(40)] + [{"Rent": None}, {"Rent": None}]
-    staged = rentals.stage_rentals(nan_as_null(scraped_listings(spark, rows)))
+    staged = rentals.stage_rentals(nan_as_null(_listing_rows(spark, rows)))
     out = rentals.lowest_rents(staged).collect()
     assert len(out) == 30
     assert out[0].Rent is None and out[0].Count == 2
@@ -131,7 +132,7 @@ def test_lowest_rents_put_the_null_group_first_and_keep_thirty(spark):
 
 
 def test_rental_rejects_law(spark):
-    df = scraped_listings(spark, [{}, {}, {}, {"City": "Sharjah"}, {"Rent": 1000.0}, {"Latitude": None}, {"Longitude": None}])
+    df = _listing_rows(spark, [{}, {}, {}, {"City": "Sharjah"}, {"Rent": 1000.0}, {"Latitude": None}, {"Longitude": None}])
     rejects = rentals.rental_rejects(df).groupBy("reason").count().collect()
     assert dict(tuple(r) for r in rejects) == {"city": 1, "rent": 1, "duplicate": 2, "coordinates": 2}
     assert rentals.clean_rentals(rentals.stage_rentals(df)).count() == 1

@@ -42,6 +42,7 @@ def test_location_clusters_assign_every_listing_to_its_nearest_centre(spark, dat
 
 
 def _listing(addr, rent, **kw):
+    # Made-up advertisement for the test.
     row = dict(Address=addr, Rent=rent, Beds=2, Baths=2, Type="Apartment", Area_in_sqft=1000.0, Rent_per_sqft=110.0,
                Rent_category="Medium", Frequency="Yearly", Furnishing="Unfurnished", Purpose="For Rent",
                Posted_date="2024-03-01", Age_of_listing_in_days=1, Location="Harbour Point", City="Dubai",

@@ -25,6 +25,7 @@ LISTING_ARROW = pa.schema([
 
 
 def _listing(i, **kw):
+    # Made-up scraped advertisement for the test.
     row = dict(Address=f"Unit {i}, Tower 1, Harbour Point, Dubai", Rent=110100.0 + i, Beds=2, Baths=2,
                Type="Apartment", Area_in_sqft=1000.0, Rent_per_sqft=110.0, Rent_category="Medium",
                Frequency="Yearly", Furnishing="Unfurnished", Purpose="For Rent", Posted_date="2024-03-01",
@@ -105,6 +106,7 @@ VALUATION_ARROW = pa.schema([
 
 
 def _valuation(i, **kw):
+    # Made-up registry valuation for the test.
     row = dict(procedure_id=i, instance_date="2024-01-15", area_id=1, area_name_en=" harbour point",
                property_type_en="Unit", property_sub_type_en="Flat", row_status_code="COMPLETED",
                procedure_area=900.0, actual_area=1000.0, actual_worth=367000.0, project_name_en=None)
