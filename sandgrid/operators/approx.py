@@ -121,3 +121,54 @@ def ranked(df: DataFrame, order: Sequence[Column], label: str = "rank") -> DataF
     from pyspark.sql import Window
 
     return df.withColumn(label, F.row_number().over(Window.orderBy(*order)))
+
+
+def distinct_count_by_cleaned_key(
+    df: DataFrame,
+    key: str,
+    clean_fn,
+    value: str,
+    result: str,
+    count_name: str,
+    exact_below: int = 100,
+    lg_config_k: int = 14,
+) -> DataFrame:
+    """Row count and distinct count of ``value`` per cleaned ``key``, cleaning once per spelling.
+
+    Rows are aggregated per raw spelling of ``key`` into a row count and a HyperLogLog sketch
+    (``2 ** lg_config_k`` buckets, about 0.8 % error at 14); the spellings are cleaned and their
+    sketches merged per cleaned key. Cleaned keys estimated under twice ``exact_below`` are then
+    counted exactly from the rows of their spellings only.
+    """
+    checkpoint_root(df.sparkSession)
+    # One row per raw spelling, materialised once for the merge and for the exact recount.
+    by_raw = (
+        df.groupBy(F.col(key).alias("__raw"))
+        .agg(F.count(F.lit(1)).alias("__n"), F.hll_sketch_agg(F.col(value), lg_config_k).alias("__sketch"))
+        .withColumn("__clean", clean_fn(F.col("__raw")))
+        .checkpoint(eager=True)
+    )
+    merged = by_raw.groupBy("__clean").agg(
+        F.sum("__n").alias(count_name), F.hll_union_agg("__sketch").alias("__sketch")
+    )
+    estimated = merged.select("__clean", count_name, F.hll_sketch_estimate("__sketch").alias("__approx"))
+    small = estimated.where(F.col("__approx") < 2 * exact_below).select(F.col("__clean").alias("__small"))
+    spellings = by_raw.join(small, by_raw["__clean"].eqNullSafe(small["__small"]), "left_semi").select("__raw")
+    spellings_b = broadcast_if_small(spellings)
+    exact = (
+        df.join(spellings_b, df[key].eqNullSafe(spellings_b["__raw"]), "left_semi")
+        .where(F.col(value).isNotNull())
+        .select(clean_fn(F.col(key)).alias("__clean"), F.col(value))
+        .distinct()
+        .groupBy(F.col("__clean").alias("__exact_key"))
+        .agg(F.count(F.lit(1)).alias("__exact"))
+    )
+    joined = estimated.join(exact, estimated["__clean"].eqNullSafe(exact["__exact_key"]), "left")
+    return joined.select(
+        F.col("__clean").alias(key),
+        count_name,
+        F.when(F.col("__approx") < 2 * exact_below, F.coalesce(F.col("__exact"), F.lit(0)))
+        .otherwise(F.col("__approx"))
+        .cast("long")
+        .alias(result),
+    )

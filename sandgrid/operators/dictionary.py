@@ -1,0 +1,67 @@
+"""Applying a costly text function once per distinct value instead of once per row.
+
+Category columns (types, districts, cities) have few distinct spellings and many rows. For a
+large input, the distinct spellings of all the columns are collected into one dictionary
+(raw -> cleaned), computed once, materialised, and looked up with broadcast hash joins; the
+regular-expression work then runs on hundreds of values instead of billions of rows. Small
+inputs, streams, and dictionaries too large to broadcast take the per-row path, which gives the
+same values.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from sandgrid.operators.joins import BROADCAST_ROW_LIMIT
+from sandgrid.session import checkpoint_root
+
+# Estimated input size from which the dictionary path pays for its extra pass.
+DICTIONARY_MIN_BYTES = 1 << 30
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (no job runs)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def translate_columns(
+    df: DataFrame,
+    columns: Sequence[str],
+    fn: Callable[[Column], Column],
+    null_as: str | None = None,
+    values_from: DataFrame | None = None,
+    min_bytes: int | None = None,
+    max_values: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """Replace each of ``columns`` by ``fn`` of its text, keeping column order.
+
+    ``null_as`` is the text a null stands for (``fn`` is then applied to it); without it a null
+    stays null. ``values_from`` is a cheaper frame holding the same or more spellings (for
+    example the input before a de-duplication) to build the dictionary from. The dictionary is
+    used from ``min_bytes`` of estimated input (default :data:`DICTIONARY_MIN_BYTES`).
+    """
+    def raw(c: str) -> Column:
+        text = F.col(c).cast("string")
+        return F.coalesce(text, F.lit(null_as)) if null_as is not None else text
+
+    per_row = df.withColumns({c: fn(raw(c)) for c in columns})
+    source = values_from if values_from is not None else df
+    threshold = DICTIONARY_MIN_BYTES if min_bytes is None else min_bytes
+    if df.isStreaming or source.isStreaming or estimated_bytes(source) < threshold:
+        return per_row
+    checkpoint_root(df.sparkSession)
+    spellings = source.select(F.explode(F.array(*[raw(c) for c in columns])).alias("raw")).where(
+        F.col("raw").isNotNull()
+    )
+    dictionary = spellings.distinct().select("raw", fn(F.col("raw")).alias("clean")).checkpoint(eager=True)
+    if dictionary.count() > max_values:
+        return per_row
+    out = df
+    for i, c in enumerate(columns):
+        key, value = f"__raw{i}", f"__clean{i}"
+        side = F.broadcast(dictionary.select(F.col("raw").alias(key), F.col("clean").alias(value)))
+        out = out.withColumn(key, raw(c)).join(side, key, "left")
+    return out.select(*[F.col(f"__clean{columns.index(c)}").alias(c) if c in columns else F.col(c) for c in df.columns])

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sandgrid.functions.text import clean_text
-from sandgrid.operators.approx import approx_quantiles, distinct_count, heavy_hitters
+from sandgrid.operators.approx import approx_quantiles, distinct_count_by_cleaned_key, heavy_hitters
 from sandgrid.schemas import LISTING_COLUMNS
 
 # Listing columns whose spellings the text review covers.
@@ -100,21 +100,38 @@ def approx_rent_quantiles_by_type_beds(clean: DataFrame) -> DataFrame:
 
 
 def rent_by_city_type(listings: DataFrame) -> DataFrame:
-    """Rent statistics in AED per cleaned (city, type) over distinct positive-rent listings."""
+    """Rent statistics in AED per cleaned (city, type) over distinct positive-rent listings.
+
+    Rows are first aggregated per raw (city, type) spelling; only those few spellings are
+    cleaned, and their partial statistics are combined per cleaned pair.
+    """
     distinct = listings.where(F.col("Rent") > 0).select(*LISTING_COLUMNS).dropDuplicates()
-    return distinct.groupBy(clean_text("City").alias("City"), clean_text("Type").alias("Type")).agg(
-        F.count(F.lit(1)).alias("listings"),
-        F.avg("Rent").alias("avg_rent_aed"),
-        F.min("Rent").alias("min_rent_aed"),
-        F.max("Rent").alias("max_rent_aed"),
+    by_raw = distinct.groupBy(F.col("City").alias("__city"), F.col("Type").alias("__type")).agg(
+        F.count(F.lit(1)).alias("__n"),
+        F.sum("Rent").alias("__sum"),
+        F.min("Rent").alias("__min"),
+        F.max("Rent").alias("__max"),
+    )
+    combined = by_raw.groupBy(clean_text("__city").alias("City"), clean_text("__type").alias("Type")).agg(
+        F.sum("__n").alias("listings"),
+        F.sum("__sum").alias("__sum"),
+        F.min("__min").alias("min_rent_aed"),
+        F.max("__max").alias("max_rent_aed"),
+    )
+    return combined.select(
+        "City", "Type", "listings", (F.col("__sum") / F.col("listings")).alias("avg_rent_aed"), "min_rent_aed", "max_rent_aed"
     )
 
 
 def daily_new_listings(listings: DataFrame) -> DataFrame:
-    """Scraped rows and mean AED rent per capture day and cleaned city."""
-    return listings.groupBy(F.to_date("scraped_at").alias("day"), clean_text("City").alias("City")).agg(
-        F.count(F.lit(1)).alias("listings"), F.avg("Rent").alias("avg_rent_aed")
+    """Scraped rows and mean AED rent per capture day and cleaned city (cleaned per spelling)."""
+    by_raw = listings.groupBy(F.to_date("scraped_at").alias("day"), F.col("City").alias("__city")).agg(
+        F.count(F.lit(1)).alias("__n"), F.sum("Rent").alias("__sum"), F.count("Rent").alias("__rents")
+    )
+    combined = by_raw.groupBy("day", clean_text("__city").alias("City")).agg(
+        F.sum("__n").alias("listings"), F.sum("__sum").alias("__sum"), F.sum("__rents").alias("__rents")
     )
+    return combined.select("day", "City", "listings", F.try_divide(F.col("__sum"), F.col("__rents")).alias("avg_rent_aed"))
 
 
 def listing_text_variants(listings: DataFrame) -> DataFrame:
@@ -132,9 +149,12 @@ def listing_text_variants(listings: DataFrame) -> DataFrame:
 
 
 def approx_distinct_addresses_by_location(listings: DataFrame) -> DataFrame:
-    """Rows and (approximately) distinct addresses per cleaned district; exact below 100."""
-    located = listings.select(clean_text("Location").alias("Location"), "Address")
-    return distinct_count(located, ["Location"], "Address", "distinct_addresses", "rows_count")
+    """Rows and (approximately) distinct addresses per cleaned district; exact below 100.
+
+    A sketch per raw district spelling is merged per cleaned district, so the text cleaning runs
+    once per spelling.
+    """
+    return distinct_count_by_cleaned_key(listings, "Location", clean_text, "Address", "distinct_addresses", "rows_count")
 
 
 def approx_top_addresses(listings: DataFrame, top: int = 20) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sandgrid.functions.numeric import CLEANING_AED_PER_USD, convert_currency, per_count
 from sandgrid.functions.text import clean_text
+from sandgrid.operators.dictionary import translate_columns
 from sandgrid.operators.filters import at_least, delete_not_in, drop_columns, drop_null_rows, in_values_or_null
 from sandgrid.operators.joins import broadcast_bounded
 from sandgrid.operators.numbering import number_rows
@@ -48,10 +49,14 @@ def floor_and_dedupe(staged: DataFrame, min_rent: float = RENT_FLOOR) -> DataFra
     return at_least(staged, "Rent", min_rent).dropDuplicates()
 
 
-def finish_rentals(distinct: DataFrame) -> DataFrame:
-    """Coordinates required, text standardised, rent per bed and per bath added."""
+def finish_rentals(distinct: DataFrame, values_from: DataFrame | None = None) -> DataFrame:
+    """Coordinates required, text standardised, rent per bed and per bath added.
+
+    Text is cleaned once per distinct spelling on large inputs; ``values_from`` is a cheaper
+    frame with the same spellings (the listings before de-duplication) to collect them from.
+    """
     located = drop_null_rows(distinct, ["Latitude", "Longitude"])
-    texted = located.withColumns({c: clean_text(c) for c in TEXT_COLUMNS})
+    texted = translate_columns(located, TEXT_COLUMNS, clean_text, values_from=values_from)
     out = texted.withColumns(
         {"Rent_per_bed": per_count("Rent", "Beds"), "Rent_per_bath": per_count("Rent", "Baths")}
     )
@@ -60,7 +65,7 @@ def finish_rentals(distinct: DataFrame) -> DataFrame:
 
 def clean_rentals(staged: DataFrame, min_rent: float = RENT_FLOOR) -> DataFrame:
     """Staged listings to distinct mid-range listings with standardised text."""
-    return finish_rentals(floor_and_dedupe(staged, min_rent))
+    return finish_rentals(floor_and_dedupe(staged, min_rent), values_from=staged.select(*TEXT_COLUMNS))
 
 
 def rental_null_profile(staged: DataFrame, min_rent: float = RENT_FLOOR) -> DataFrame:

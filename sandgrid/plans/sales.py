@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from sandgrid.functions.dates import date_form, format_date, parse_date
 from sandgrid.functions.numeric import CLEANING_AED_PER_USD, convert_currency, safe_divide
-from sandgrid.functions.text import standardize_text
+from sandgrid.functions.text import clean_text
+from sandgrid.operators.dictionary import translate_columns
 from sandgrid.operators.filters import drop_null_rows, not_equal_keep_null
 from sandgrid.operators.numbering import rank_within_groups
 from sandgrid.schemas import CLEAN_SALES, SALES_ANALYSIS, VALUATIONS
@@ -72,11 +73,17 @@ def incomplete_sales(dated_scoped: DataFrame, statuses: Sequence[str] = INCOMPLE
     return out.select(*[f.name for f in VALUATIONS.fields])
 
 
-def finish_sales(dated_scoped: DataFrame, rate: float = CLEANING_AED_PER_USD) -> DataFrame:
-    """Steps 4 to 6: convert worth, drop incomplete rows, standardise text, add worth per sq ft."""
+def finish_sales(
+    dated_scoped: DataFrame, rate: float = CLEANING_AED_PER_USD, values_from: DataFrame | None = None
+) -> DataFrame:
+    """Steps 4 to 6: convert worth, drop incomplete rows, standardise text, add worth per sq ft.
+
+    Text is standardised once per distinct spelling on large inputs; ``values_from`` is a cheaper
+    frame with the same spellings to collect them from.
+    """
     converted = dated_scoped.withColumn("actual_worth", convert_currency("actual_worth", rate))
     complete = drop_null_rows(converted, REQUIRED_COLUMNS)
-    texted = complete.withColumns({c: standardize_text(c) for c in TEXT_COLUMNS})
+    texted = translate_columns(complete, TEXT_COLUMNS, clean_text, null_as="nan", values_from=values_from)
     return texted.withColumn("worth_per_sqft", safe_divide("actual_worth", "actual_area"))
 
 
@@ -87,8 +94,8 @@ def clean_sales_with_date(
     forms: tuple[str, ...] | None = None,
 ) -> DataFrame:
     """Cleaned sales plus the hidden parsed-date column that :func:`prepare_sales` reuses."""
-    dated = with_parsed_dates(scope_sales(valuations, sub_types=sub_types), forms)
-    finished = finish_sales(dated, rate)
+    scoped = scope_sales(valuations, sub_types=sub_types)
+    finished = finish_sales(with_parsed_dates(scoped, forms), rate, values_from=scoped.select(*TEXT_COLUMNS))
     return finished.select(*[f.name for f in CLEAN_SALES.fields], _DATE)
 
 

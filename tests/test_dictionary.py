@@ -1,0 +1,39 @@
+"""Cleaning once per distinct spelling gives the same rows as cleaning every row."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from sandgrid.functions.text import clean_text
+from sandgrid.jobs import rentals, sales
+from sandgrid.operators import dictionary
+from sandgrid.operators.dictionary import translate_columns
+from sandgrid.sources.tables import read_valuations
+
+from helpers import as_bag, assert_same
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("null_as", [None, "nan"])
+def test_lookup_and_per_row_cleaning_agree(spark, data_root, null_as):
+    df = read_valuations(spark, os.path.join(data_root, "odd", "valuations.parquet"))
+    cols = ["area_name_en", "property_type_en", "row_status_code"]
+    looked_up = translate_columns(df, cols, clean_text, null_as=null_as, min_bytes=0)
+    per_row = translate_columns(df, cols, clean_text, null_as=null_as, min_bytes=1 << 62)
+    assert "BroadcastHashJoin" in _plan(looked_up) and "BroadcastHashJoin" not in _plan(per_row)
+    assert looked_up.columns == df.columns
+    assert as_bag(looked_up.collect()) == as_bag(per_row.collect())
+
+
+@pytest.mark.parametrize("job", [sales.clean_sales, rentals.clean_rentals, rentals.rentals_row_labels],
+                         ids=lambda j: j.__name__)
+def test_cleaning_jobs_match_their_sql_on_the_lookup_path(spark, data_root, monkeypatch, job):
+    monkeypatch.setattr(dictionary, "DICTIONARY_MIN_BYTES", 0)
+    src = os.path.join(data_root, "odd")
+    sql = getattr(sales if job.__module__.endswith("sales") else rentals, job.__name__.upper() + "_SQL")
+    assert_same(job(spark, src), src, sql)
