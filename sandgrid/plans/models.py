@@ -77,7 +77,7 @@ def score_rents(model: PipelineModel, clean: DataFrame) -> DataFrame:
     )
 
 
-def rent_category_pipeline(reg_param: float = 0.001) -> Pipeline:
+def rent_category_pipeline(reg_param: float = 0.001, max_iter: int = 50) -> Pipeline:
     """Pipeline predicting the cleaned rent category as ``predicted_category``."""
     stages, onehot = _encoders("c")
     label = StringIndexer(inputCol="Rent_category", outputCol="label", handleInvalid="skip")
@@ -86,6 +86,7 @@ def rent_category_pipeline(reg_param: float = 0.001) -> Pipeline:
     model = LogisticRegression(
         featuresCol="c_features", labelCol="label", predictionCol="c_prediction",
         probabilityCol="c_probability", rawPredictionCol="c_raw", family="multinomial", regParam=reg_param,
+        maxIter=max_iter,
     )
     return Pipeline(stages=[label, *stages, assembler, model])
 

@@ -28,7 +28,7 @@ RENT_TOLERANCE = 0.05
 def address_key(address: Column | str) -> Column:
     """Order- and spelling-insensitive key of an address."""
     text = F.lower(F.col(address) if isinstance(address, str) else address)
-    words = F.filter(F.split(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "), " "), lambda w: w != "")
+    words = F.split(F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " ")), " ")
     coded = F.transform(words, lambda w: F.when(w.rlike(r"^\p{N}+$"), w).otherwise(F.soundex(w)))
     return F.array_join(F.array_sort(F.array_distinct(coded)), " ")
 
