@@ -53,7 +53,7 @@ def stream_listing_counts_by_day(spark: SparkSession, source_dir: str) -> DataFr
     """Per-day, per-city advertisement counts kept by the streaming count, late rows included."""
     run = new_run_dir(spark, "stream_listing_counts_by_day")
     p.listing_counts_by_day_stream(listing_stream(spark, source_dir), f"{run}/counts", f"{run}/checkpoint")
-    return p.read_result(spark, f"{run}/counts", p.DAY_COUNTS)
+    return p.read_result(spark, f"{run}/counts", p.DAY_COUNTS, p.DAY_COUNT_KEYS)
 
 
 STREAM_LISTING_COUNTS_BY_DAY_SQL = (
@@ -67,7 +67,7 @@ def stream_dedup_listings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct advertisements with their first sighting, kept by the streaming de-duplication."""
     run = new_run_dir(spark, "stream_dedup_listings")
     p.dedup_listings_stream(listing_stream(spark, source_dir), f"{run}/listings", f"{run}/checkpoint")
-    return p.read_result(spark, f"{run}/listings", p.FIRST_SEEN)
+    return p.read_result(spark, f"{run}/listings", p.FIRST_SEEN, p.FIRST_SEEN_KEYS)
 
 
 STREAM_DEDUP_LISTINGS_SQL = (
@@ -80,7 +80,7 @@ def stream_city_rent_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """The city rent summary kept current by the streaming staging."""
     run = new_run_dir(spark, "stream_city_rent_summary")
     p.city_rent_summary_stream(listing_stream(spark, source_dir), f"{run}/summary", f"{run}/checkpoint")
-    return p.read_result(spark, f"{run}/summary", p.CITY_SUMMARY)
+    return p.read_result(spark, f"{run}/summary", p.CITY_SUMMARY, p.CITY_SUMMARY_KEYS)
 
 
 STREAM_CITY_RENT_SUMMARY_SQL = CITY_RENT_SUMMARY_SQL
@@ -90,7 +90,7 @@ def stream_sales_monthly_volume(spark: SparkSession, source_dir: str) -> DataFra
     """Sale counts and USD totals per district and month kept current by the streaming cleaning."""
     run = new_run_dir(spark, "stream_sales_monthly_volume")
     p.sales_monthly_volume_stream(valuation_stream(spark, source_dir), f"{run}/volume", f"{run}/checkpoint")
-    return p.read_result(spark, f"{run}/volume", p.MONTHLY_VOLUME)
+    return p.read_result(spark, f"{run}/volume", p.MONTHLY_VOLUME, p.MONTHLY_VOLUME_KEYS)
 
 
 STREAM_SALES_MONTHLY_VOLUME_SQL = AREA_MONTHLY_SALES_VOLUME_SQL

@@ -8,9 +8,10 @@ and restart resumes where it left off. Sinks are exactly-once:
   completed micro-batches;
 * the two-output cleaning writes each micro-batch into a folder named after its batch id,
   overwriting it on a replay;
-* aggregations emit updated groups, and each micro-batch writes the next snapshot of the result
-  from the previous one (``snapshot = batch id + 1``), so a replayed batch rewrites the same
-  snapshot.
+* aggregations emit only the groups a micro-batch changed, with their running totals, into the
+  folder of that batch id; a replayed batch overwrites its own folder. Each micro-batch writes
+  rows in proportion to what it changed, never the whole result. Readers take, per key, the row
+  of the latest batch (:func:`read_result`).
 
 No watermark drops late rows: rows may arrive days after later-stamped rows, and files in any
 order, so the aggregation state keeps every group (days times cities, districts times months,
@@ -30,7 +31,6 @@ from sandgrid import schemas
 from sandgrid.functions.text import clean_text
 from sandgrid.plans import rentals, sales
 from sandgrid.schemas import LISTING_COLUMNS
-from sandgrid.sources import snapshots
 from sandgrid.sources.tables import nan_as_null
 
 
@@ -103,24 +103,13 @@ def read_batches(spark: SparkSession, target: str, schema: T.StructType) -> Data
     return spark.read.schema(with_batch).parquet(target).drop("batch_id")
 
 
-def _merge_sink(
-    target: str, keys: Sequence[str], schema: T.StructType, complete: bool = False
-) -> Callable[[DataFrame, int], None]:
-    """A micro-batch writer that folds updated groups into the snapshot store at ``target``."""
+def _updates_sink(target: str, schema: T.StructType) -> Callable[[DataFrame, int], None]:
+    """A micro-batch writer that stores the batch's updated groups under its batch id."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        updates = batch.select(*[f.name for f in schema.fields])
-        # Snapshot batch_id + 1 is always built from the newest one before it, so a replayed
-        # micro-batch rebuilds the same snapshot.
-        base = snapshots.latest_version(spark, target, at_most=batch_id)
-        if complete or base is None:
-            merged = updates
-        else:
-            previous = spark.read.schema(schema).parquet(snapshots.snapshot_path(target, base))
-            kept = previous.join(updates.select(*keys), [previous[k].eqNullSafe(updates[k]) for k in keys], "left_anti")
-            merged = kept.unionByName(updates)
-        snapshots.write_next(merged, target, batch_id)
+        batch.select(*[f.name for f in schema.fields]).write.mode("overwrite").parquet(
+            f"{target}/batch_id={batch_id}"
+        )
 
     return write_batch
 
@@ -129,14 +118,13 @@ def _aggregate_into(
     grouped: DataFrame,
     target: str,
     checkpoint: str,
-    keys: Sequence[str],
     schema: T.StructType,
     available_now: bool,
     complete: bool = False,
 ) -> StreamingQuery:
     writer = (
         grouped.writeStream.outputMode("complete" if complete else "update")
-        .foreachBatch(_merge_sink(target, keys, schema, complete))
+        .foreachBatch(_updates_sink(target, schema))
         .option("checkpointLocation", checkpoint)
     )
     return _run(writer, available_now)
@@ -155,7 +143,7 @@ def listing_counts_by_day_stream(
     out = counted.select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "City", "listings"
     )
-    return _aggregate_into(out, target, checkpoint, ["window_start", "City"], DAY_COUNTS, available_now)
+    return _aggregate_into(out, target, checkpoint, DAY_COUNTS, available_now)
 
 
 FIRST_SEEN = T.StructType(
@@ -171,7 +159,7 @@ def dedup_listings_stream(
     grouped = listings.groupBy(*LISTING_COLUMNS).agg(
         F.min("scraped_at").alias("first_scraped_at"), F.min("Posted_date").alias("first_posted")
     )
-    return _aggregate_into(grouped, target, checkpoint, list(LISTING_COLUMNS), FIRST_SEEN, available_now)
+    return _aggregate_into(grouped, target, checkpoint, FIRST_SEEN, available_now)
 
 
 CITY_SUMMARY = schemas.schema_of(
@@ -184,7 +172,7 @@ def city_rent_summary_stream(
 ) -> StreamingQuery:
     """Keep the per-city summary of staged listings current (complete output, one row per city)."""
     summary = rentals.city_rent_summary(rentals.stage_rentals(nan_as_null(listings)))
-    return _aggregate_into(summary, target, checkpoint, ["City"], CITY_SUMMARY, available_now, complete=True)
+    return _aggregate_into(summary, target, checkpoint, CITY_SUMMARY, available_now, complete=True)
 
 
 MONTHLY_VOLUME = schemas.schema_of("area_name_en STRING, month DATE, sales_count BIGINT, total_worth DOUBLE")
@@ -198,10 +186,34 @@ def sales_monthly_volume_stream(
     grouped = clean.groupBy("area_name_en", F.trunc(sales.SALE_DATE_COLUMN, "month").alias("month")).agg(
         F.count(F.lit(1)).alias("sales_count"), F.sum("actual_worth").alias("total_worth")
     )
-    return _aggregate_into(grouped, target, checkpoint, ["area_name_en", "month"], MONTHLY_VOLUME, available_now)
+    return _aggregate_into(grouped, target, checkpoint, MONTHLY_VOLUME, available_now)
 
 
-def read_result(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
-    """The latest snapshot of an aggregation sink (empty when nothing has been written yet)."""
-    latest = snapshots.read_latest(spark, target, schema)
-    return latest if latest is not None else spark.createDataFrame([], schema)
+def read_result(spark: SparkSession, target: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
+    """The current result of an aggregation sink: per key, the row of the latest batch.
+
+    Update-mode batches carry running totals of the groups they changed, so the latest row of a
+    key is its current value. Keys compare with nulls equal. Empty when nothing was written yet.
+    """
+    with_batch = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+    if not _exists(spark, target):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(with_batch).option("basePath", target).parquet(target)
+    values = [f.name for f in schema.fields if f.name not in keys]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("__v"))
+    return latest.select(*[F.col(k) for k in keys], *[F.col(f"__v.{v}").alias(v) for v in values]).select(
+        *[f.name for f in schema.fields]
+    )
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+# Keys of each aggregation sink.
+DAY_COUNT_KEYS = ("window_start", "City")
+FIRST_SEEN_KEYS = LISTING_COLUMNS
+CITY_SUMMARY_KEYS = ("City",)
+MONTHLY_VOLUME_KEYS = ("area_name_en", "month")

@@ -76,7 +76,7 @@ def test_day_counts_include_late_rows_and_do_not_double_count_on_restart(spark):
     _land(src, "b.parquet", late)
     p.listing_counts_by_day_stream(p.read_stream(spark, src, schemas.RENT_LISTINGS), target, ckpt)
     p.listing_counts_by_day_stream(p.read_stream(spark, src, schemas.RENT_LISTINGS), target, ckpt)
-    got = {(r.window_start.date(), r.City): r.listings for r in p.read_result(spark, target, p.DAY_COUNTS).collect()}
+    got = {(r.window_start.date(), r.City): r.listings for r in p.read_result(spark, target, p.DAY_COUNTS, p.DAY_COUNT_KEYS).collect()}
     assert got == {(dt.date(2024, 3, 10), "Dubai"): 4, (dt.date(2024, 3, 10), None): 1,
                    (dt.date(2024, 3, 1), "Dubai"): 1, (dt.date(2024, 2, 25), "Dubai"): 1}
 
@@ -91,7 +91,7 @@ def test_dedup_stream_keeps_the_earliest_sighting_of_each_listing(spark):
     p.dedup_listings_stream(p.read_stream(spark, src, schemas.RENT_LISTINGS), target, ckpt)
     _land(src, "b.parquet", late)
     p.dedup_listings_stream(p.read_stream(spark, src, schemas.RENT_LISTINGS), target, ckpt)
-    rows = p.read_result(spark, target, p.FIRST_SEEN).collect()
+    rows = p.read_result(spark, target, p.FIRST_SEEN, p.FIRST_SEEN_KEYS).collect()
     assert len(rows) == 5
     unit1 = [r for r in rows if r.Address.startswith("Unit 1,")][0]
     assert unit1.first_scraped_at == dt.datetime(2024, 2, 25, 9, 0) and unit1.first_posted == "2024-02-20"
@@ -137,7 +137,7 @@ def test_sales_streams_match_the_batch_jobs_after_a_restart(spark):
     side = p.read_batches(spark, side_t, schemas.VALUATIONS).collect()
     assert [r.procedure_id for r in side] == [2]
     volume = {(r.area_name_en, r.month): (r.sales_count, r.total_worth) for r in
-              p.read_result(spark, vol_t, p.MONTHLY_VOLUME).collect()}
+              p.read_result(spark, vol_t, p.MONTHLY_VOLUME, p.MONTHLY_VOLUME_KEYS).collect()}
     assert volume == {("Harbour Point", dt.date(2024, 1, 1)): (3, 300000.0),
                       ("Harbour Point", dt.date(2023, 3, 1)): (1, 100000.0)}
 
