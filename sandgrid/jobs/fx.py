@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from sandgrid.plans import fx as plan
 from sandgrid.schemas import schema_of

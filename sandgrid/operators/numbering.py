@@ -46,8 +46,7 @@ def rank_within_groups(
 ) -> DataFrame:
     """Add ``label``: 1 to n inside each group of ``groups`` in ``order``, ties in any order.
 
-    With no groups this numbers the whole frame 1 to n. Returns the rows and the counts table
-    (``groups``, ``__n``) of the group sizes.
+    With no groups this numbers the whole frame 1 to n.
     """
     group_cols = [F.col(g) for g in groups]
     tagged = _sorted_and_tagged(df, [c.asc_nulls_first() for c in group_cols] + list(order), partitions)

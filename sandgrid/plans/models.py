@@ -52,7 +52,7 @@ def _encoders(prefix: str) -> list:
 
 
 def rent_model_pipeline(reg_param: float = 0.01) -> Pipeline:
-    """Pipeline predicting ``log1p(Rent)`` as ``prediction``."""
+    """Pipeline predicting ``log1p(Rent)`` as ``r_log_prediction``."""
     stages, onehot = _encoders("r")
     numeric = ["f_beds", "f_beds_missing", "f_baths", "f_log_area", "f_area_missing"]
     assembler = VectorAssembler(inputCols=numeric + onehot, outputCol="r_features")
@@ -78,7 +78,7 @@ def score_rents(model: PipelineModel, clean: DataFrame) -> DataFrame:
 
 
 def rent_category_pipeline(reg_param: float = 0.001, max_iter: int = 50) -> Pipeline:
-    """Pipeline predicting the cleaned rent category as ``predicted_category``."""
+    """Pipeline predicting the index of the cleaned rent category as ``c_prediction``."""
     stages, onehot = _encoders("c")
     label = StringIndexer(inputCol="Rent_category", outputCol="label", handleInvalid="skip")
     numeric = ["f_beds", "f_beds_missing", "f_baths", "f_log_area", "f_area_missing", "f_log_rent"]

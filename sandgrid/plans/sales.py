@@ -190,8 +190,6 @@ def category_profile(valuations: DataFrame, sub_types: Sequence[str] = SUB_TYPES
 
 def area_name_variants(valuations: DataFrame) -> DataFrame:
     """Each raw district spelling with its cleaned form, row count and number of district ids."""
-    from sandgrid.functions.text import clean_text
-
     counted = (
         valuations.where(F.col("area_name_en").isNotNull())
         .groupBy(F.col("area_name_en").alias("raw_name"))
