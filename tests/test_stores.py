@@ -74,3 +74,13 @@ def test_publishing_replaces_only_the_years_in_the_input(spark, small_dir):
     assert again.where(F.col("year") == years[0]).count() == 1
     assert again.where(F.col("year") != years[0]).count() == whole.where(F.col("year") != years[0]).count()
     assert "year=" + str(years[0]) in os.listdir(path)
+
+
+def test_a_half_written_snapshot_is_ignored(spark):
+    root = f"{tempfile.mkdtemp()}/store"
+    df = spark.createDataFrame([(1, "a")], "k int, v string")
+    assert snapshots.write_next(df, root, None) == 1
+    # A crashed writer leaves a folder without the commit marker.
+    os.makedirs(snapshots.snapshot_path(root, 2))
+    assert snapshots.latest_version(spark, root) == 1
+    assert snapshots.read_latest(spark, root, df.schema).collect() == df.collect()
