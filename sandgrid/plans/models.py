@@ -77,7 +77,7 @@ def score_rents(model: PipelineModel, clean: DataFrame) -> DataFrame:
     )
 
 
-def rent_category_pipeline(reg_param: float = 0.001, max_iter: int = 50) -> Pipeline:
+def rent_category_pipeline(reg_param: float = 0.001, max_iter: int = 30) -> Pipeline:
     """Pipeline predicting the index of the cleaned rent category as ``c_prediction``."""
     stages, onehot = _encoders("c")
     label = StringIndexer(inputCol="Rent_category", outputCol="label", handleInvalid="skip")
