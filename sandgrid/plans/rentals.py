@@ -150,14 +150,20 @@ def rental_rejects(
     ).where(F.col("reason").isNotNull())
     survivors = raw.where(city_ok & rent_ok)
     groups = survivors.groupBy(*LISTING_COLUMNS).agg(F.count(F.lit(1)).alias("__copies"))
-    duplicates = replicate_rows(
-        groups.select(F.lit("duplicate").alias("reason"), *LISTING_COLUMNS, (F.col("__copies") - 1).alias("__extra")),
-        "__extra",
+    # Each group of equal rows keeps one row; the others are duplicates. The kept row is rejected
+    # too when it lacks coordinates. One pass over the groups emits all of them.
+    missing = F.col("Latitude").isNull() | F.col("Longitude").isNull()
+    emitted = groups.select(
+        *LISTING_COLUMNS,
+        missing.alias("__missing"),
+        (F.col("__copies") - 1 + F.when(missing, 1).otherwise(0)).alias("__emit"),
     )
-    no_coords = groups.where(F.col("Latitude").isNull() | F.col("Longitude").isNull()).select(
-        F.lit("coordinates").alias("reason"), *LISTING_COLUMNS
+    copies = replicate_rows(emitted, "__emit", index="__copy")
+    later = copies.select(
+        F.when(F.col("__missing") & (F.col("__copy") == 1), F.lit("coordinates")).otherwise(F.lit("duplicate")).alias("reason"),
+        *LISTING_COLUMNS,
     )
-    return early.unionByName(duplicates).unionByName(no_coords)
+    return early.unionByName(later)
 
 
 def numbered_clean_rentals(clean: DataFrame, partitions: int | None = None) -> DataFrame:

@@ -120,3 +120,12 @@ def test_a_hot_group_is_spread_over_several_tasks(spark):
     df = spark.createDataFrame(_skewed(6000), "g string, v double").where("v is not null")
     tagged = _sorted_and_tagged(df, [F.col("g").asc_nulls_first(), F.col("v").asc()], 8)
     assert tagged.where("g = 'hot'").select("__pid").distinct().count() >= 2
+
+
+def test_replicated_copies_are_numbered_one_to_n(spark):
+    df = spark.createDataFrame([("a", 3), ("c", 25)], "k string, n long")
+    out = replicate_rows(df, "n", chunk=4, index="i").collect()
+    numbers = {}
+    for r in out:
+        numbers.setdefault(r.k, []).append(r.i)
+    assert sorted(numbers["a"]) == [1, 2, 3] and sorted(numbers["c"]) == list(range(1, 26))
