@@ -9,9 +9,10 @@ listing gets a canonical key and listings are grouped by it:
   kept), duplicates removed and the words sorted, so order and most misspellings vanish;
 * bedrooms, bathrooms and the cleaned type and district.
 
-Inside a key, distinct rents are sorted and chained: a rent within ``tolerance`` of the previous
-one joins its cluster, a bigger gap starts a new one. The chaining runs on distinct (key, rent)
-values after identical rows are counted, so repeated deliveries cost nothing extra.
+Inside a key, the distinct advertisements are sorted by rent and chained: a rent within
+``tolerance`` of the previous one joins its cluster, a bigger gap starts a new one. Identical rows
+are counted before the chaining, so repeated deliveries cost nothing extra, and no listing is
+ever compared with another pairwise.
 """
 
 from __future__ import annotations
@@ -55,20 +56,17 @@ def near_duplicate_groups(listings: DataFrame, tolerance: float = RENT_TOLERANCE
     ``variants`` of 1 are plain reposts of one advertisement.
     """
     keyed = keyed_listings(listings).where(F.col("Rent").isNotNull() & (F.col("Rent") > 0))
+    # One row per distinct advertisement (reposts collapse map-side), then rents are chained
+    # inside each key in ascending order; equal rents never start a new cluster.
     triples = keyed.groupBy(*LISTING_COLUMNS, "address_key", "type_key", "location_key").agg(
         F.count(F.lit(1)).alias("__n")
     )
-    rents = triples.groupBy(*_KEY, "Rent").agg(F.count(F.lit(1)).alias("__variants"))
     w = Window.partitionBy(*_KEY).orderBy("Rent")
     prev = F.lag("Rent").over(w)
     starts = F.when(prev.isNull() | (F.col("Rent") > prev * (1 + tolerance)), 1).otherwise(0)
-    clustered = rents.withColumn("__start", starts).withColumn(
+    tagged = triples.withColumn("__start", starts).withColumn(
         "__cluster", F.sum("__start").over(w.rowsBetween(Window.unboundedPreceding, 0))
     )
-    keys = {c: f"__k{i}" for i, c in enumerate(_KEY + ["Rent"])}
-    renamed = clustered.select(*[F.col(c).alias(k) for c, k in keys.items()], "__cluster")
-    on = [F.col(c).eqNullSafe(F.col(k)) for c, k in keys.items()]
-    tagged = triples.join(renamed, on).select(*triples.columns, "__cluster")
     groups = tagged.groupBy(*_KEY, "__cluster").agg(
         F.sum("__n").alias("listings"),
         F.count(F.lit(1)).alias("variants"),
