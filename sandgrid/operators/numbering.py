@@ -37,6 +37,12 @@ def _sorted_and_tagged(
     return tagged.checkpoint(eager=True)
 
 
+def _sortable(df: DataFrame, column: str) -> bool:
+    from pyspark.sql import types as T
+
+    return not isinstance(df.schema[column].dataType, (T.MapType, T.BinaryType))
+
+
 def rank_within_groups(
     df: DataFrame,
     groups: Sequence[str],
@@ -49,7 +55,9 @@ def rank_within_groups(
     With no groups this numbers the whole frame 1 to n.
     """
     group_cols = [F.col(g) for g in groups]
-    tagged = _sorted_and_tagged(df, [c.asc_nulls_first() for c in group_cols] + list(order), partitions)
+    # The remaining columns break ties, so rows equal in the order spread over several ranges.
+    ties = [F.col(f"`{c}`").asc_nulls_first() for c in df.columns if c not in groups and _sortable(df, c)]
+    tagged = _sorted_and_tagged(df, [c.asc_nulls_first() for c in group_cols] + list(order) + ties, partitions)
     counts = tagged.groupBy(_PID, *groups).agg(
         F.count(F.lit(1)).alias("__n"), F.min(_POS).alias("__first")
     )
@@ -93,29 +101,52 @@ def exact_quantile(
     """Exact ``q`` quantile of ``value`` per group, interpolating linearly between neighbours.
 
     The median (``q = 0.5``) is the middle value, or the mean of the two middle values for an
-    even count. Null values are ignored. Only the one or two rows at the target ranks of each
-    group leave the ranking stage.
+    even count. Null values are ignored. Equal (group, value) pairs are counted first (map-side),
+    so a value repeated by a third of the rows is one row from then on; the distinct pairs are
+    range-partitioned, and each pair learns the span of ranks it covers from per-partition
+    running totals. Only the pairs covering the one or two target ranks of a group are kept.
     """
-    base = df.select(*groups, value).where(F.col(value).isNotNull())
-    ranked = rank_within_groups(base, groups, [F.col(value).asc()], "__rank", partitions)
-    sizes = ranked.groupBy(*groups).agg(F.max("__rank").alias(count_name))
-    pos = F.lit(q) * (F.col(count_name) - 1) + 1
-    targets = sizes.select(
-        *groups, count_name, pos.alias("__pos_q"), F.floor(pos).alias("__lo"), F.ceil(pos).alias("__hi")
+    checkpoint_root(df.sparkSession)
+    pairs = (
+        df.where(F.col(value).isNotNull())
+        .groupBy(*groups, value)
+        .agg(F.count(F.lit(1)).alias("__n"))
     )
-    tkeys = {g: f"__t{i}" for i, g in enumerate(groups)}
-    targets = targets.select(*[F.col(g).alias(t) for g, t in tkeys.items()], count_name, "__pos_q", "__lo", "__hi")
-    picked = ranked.join(
-        broadcast_if_small(targets),
-        on=[F.col(g).eqNullSafe(F.col(t)) for g, t in tkeys.items()] if groups else F.lit(True),
-        how="inner",
-    ).where((F.col("__rank") == F.col("__lo")) | (F.col("__rank") == F.col("__hi")))
-    agg = picked.groupBy(*groups).agg(
+    keys = [F.col(g).asc_nulls_first() for g in groups] + [F.col(value).asc()]
+    tagged = _sorted_and_tagged(pairs, keys, partitions)
+    in_part = Window.partitionBy(_PID, *groups).orderBy(_POS).rowsBetween(Window.unboundedPreceding, 0)
+    spans = tagged.withColumn("__end_in_part", F.sum("__n").over(in_part))
+    per_part = tagged.groupBy(_PID, *groups).agg(F.sum("__n").alias("__part_n"))
+    before = Window.partitionBy(*groups).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    sized = Window.partitionBy(*groups)
+    offsets = per_part.select(
+        *[F.col(g) for g in [_PID, *groups]],
+        F.coalesce(F.sum("__part_n").over(before), F.lit(0)).alias("__offset"),
+        F.sum("__part_n").over(sized).alias(count_name),
+    )
+    renamed = {k: f"__key{i}" for i, k in enumerate([_PID, *groups])}
+    small = broadcast_if_small(
+        offsets.select(*[F.col(k).alias(v) for k, v in renamed.items()], "__offset", count_name)
+    )
+    ranked = spans.join(small, on=[F.col(k).eqNullSafe(F.col(v)) for k, v in renamed.items()], how="inner")
+    last = F.col("__offset") + F.col("__end_in_part")
+    first = last - F.col("__n") + 1
+    pos = F.lit(q) * (F.col(count_name) - 1) + 1
+    lo, hi = F.floor(pos), F.ceil(pos)
+    covering = ranked.select(
+        *groups,
+        count_name,
+        pos.alias("__pos_q"),
+        lo.alias("__lo"),
+        F.when((first <= lo) & (lo <= last), F.col(value)).alias("__v_lo"),
+        F.when((first <= hi) & (hi <= last), F.col(value)).alias("__v_hi"),
+    ).where(F.col("__v_lo").isNotNull() | F.col("__v_hi").isNotNull())
+    agg = covering.groupBy(*groups).agg(
         F.first(count_name).alias(count_name),
         F.first("__pos_q").alias("__pos_q"),
         F.first("__lo").alias("__lo"),
-        F.max(F.when(F.col("__rank") == F.col("__lo"), F.col(value))).alias("__v_lo"),
-        F.max(F.when(F.col("__rank") == F.col("__hi"), F.col(value))).alias("__v_hi"),
+        F.max("__v_lo").alias("__v_lo"),
+        F.max("__v_hi").alias("__v_hi"),
     )
     interpolated = F.col("__v_lo") + (F.col("__pos_q") - F.col("__lo")) * (F.col("__v_hi") - F.col("__v_lo"))
     return agg.select(*groups, count_name, interpolated.alias(result))

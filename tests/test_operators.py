@@ -129,3 +129,16 @@ def test_replicated_copies_are_numbered_one_to_n(spark):
     for r in out:
         numbers.setdefault(r.k, []).append(r.i)
     assert sorted(numbers["a"]) == [1, 2, 3] and sorted(numbers["c"]) == list(range(1, 26))
+
+
+def test_rows_tied_on_the_order_are_spread_and_still_numbered_one_to_n(spark):
+    rows = [(100.0, f"a{i}") for i in range(3000)] + [(float(i), f"b{i}") for i in range(50)]
+    df = spark.createDataFrame(rows, "rent double, address string")
+    out = number_rows(df, [F.col("rent").asc()], "n", partitions=6)
+    got = sorted((r.n, r.rent) for r in out.collect())
+    assert [n for n, _ in got] == list(range(1, 3051))
+    assert all(a[1] <= b[1] for a, b in zip(got, got[1:]))
+    from sandgrid.operators.numbering import _sorted_and_tagged
+
+    tagged = _sorted_and_tagged(df, [F.col("rent").asc(), F.col("address").asc()], 6)
+    assert tagged.where("rent = 100.0").select("__pid").distinct().count() >= 3
