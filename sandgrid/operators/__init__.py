@@ -1,0 +1 @@
+"""Reusable DataFrame operators: filters, profiles, numbering, sketches, replication, joins, projections."""

@@ -1,0 +1 @@
+"""Structured Streaming pipelines for staging, cleaning and running summaries."""
