@@ -157,7 +157,7 @@ def monthly_change(long: DataFrame) -> DataFrame:
     """Month-over-month percentage change per currency against the previous calendar month."""
     w = Window.partitionBy("currency").orderBy(_month_index()).rangeBetween(-1, -1)
     prev = F.max("rate").over(w)
-    pct = F.lit(100.0) * (F.col("rate") / prev - 1)
+    pct = F.lit(100.0) * (F.try_divide(F.col("rate"), prev) - 1)
     return long.select("currency", "month", "rate", pct.alias("pct_change"))
 
 

@@ -49,5 +49,5 @@ def year_over_year(loaded: DataFrame) -> DataFrame:
     """Percentage change against the same segment twelve calendar months earlier."""
     w = Window.partitionBy("segment").orderBy(_month_index()).rangeBetween(-12, -12)
     prev = F.max("Average_Monthly_Rent_AED").over(w)
-    pct = F.lit(100.0) * (F.col("Average_Monthly_Rent_AED") / prev - 1)
+    pct = F.lit(100.0) * (F.try_divide(F.col("Average_Monthly_Rent_AED").cast("double"), prev.cast("double")) - 1)
     return loaded.select("segment", "month", pct.alias("yoy_pct"))

@@ -49,7 +49,7 @@ def furnishing_rent_gap(clean: DataFrame) -> DataFrame:
         F.avg(F.when(furnished, F.col("Rent"))).alias("furnished_avg"),
         F.avg(F.when(unfurnished, F.col("Rent"))).alias("unfurnished_avg"),
     )
-    premium = F.lit(100.0) * (F.col("furnished_avg") / F.col("unfurnished_avg") - 1)
+    premium = F.lit(100.0) * (F.try_divide(F.col("furnished_avg"), F.col("unfurnished_avg")) - 1)
     return agg.withColumn("premium_pct", premium)
 
 

@@ -63,7 +63,7 @@ def yoy_price_change_by_subtype(averages: DataFrame) -> DataFrame:
         "property_sub_type_en",
         "average_sales_price",
         "previous_average",
-        (F.lit(100.0) * (F.col("average_sales_price") / F.col("previous_average") - 1)).alias("yoy_pct"),
+        (F.lit(100.0) * (F.try_divide(F.col("average_sales_price"), F.col("previous_average")) - 1)).alias("yoy_pct"),
     )
 
 

@@ -83,3 +83,10 @@ def test_rent_index_rolling_and_yoy_need_full_windows(spark):
     assert roll[dt.date(2019, 12, 1)] == (12, 105.5)
     yoy = {r.month: r.yoy_pct for r in rent_index.year_over_year(loaded).collect()}
     assert yoy[dt.date(2019, 5, 1)] is None and math.isclose(yoy[dt.date(2020, 1, 1)], 12.0)
+
+
+def test_a_zero_previous_rate_gives_a_null_change(spark):
+    rows = _all_series(dt.date(2022, 1, 1), 0.0) + _all_series(dt.date(2022, 2, 1), 3.0)
+    wide = fx.fx_monthly_wide(_obs(spark, rows), start=dt.date(2022, 1, 1), end=dt.date(2022, 2, 1))
+    change = {r.month: r.pct_change for r in fx.monthly_change(fx.rates_long(wide, ("JPY",))).collect()}
+    assert change == {dt.date(2022, 1, 1): None, dt.date(2022, 2, 1): None}
