@@ -84,3 +84,16 @@ def test_a_half_written_snapshot_is_ignored(spark):
     os.makedirs(snapshots.snapshot_path(root, 2))
     assert snapshots.latest_version(spark, root) == 1
     assert snapshots.read_latest(spark, root, df.schema).collect() == df.collect()
+
+
+def test_listing_history_is_the_same_for_any_batching(spark, small_dir):
+    raw = read_rent_listings_raw(spark, os.path.join(small_dir, "rent_listings.parquet"))
+    whole = f"{tempfile.mkdtemp()}/hist"
+    stores.merge_listing_delivery(spark, raw, whole)
+    split = f"{tempfile.mkdtemp()}/hist"
+    late, early = raw.where("scraped_at >= '2024-07-01'"), raw.where("scraped_at < '2024-07-01'")
+    for batch in (late, early):
+        stores.merge_listing_delivery(spark, batch, split)
+    a = snapshots.read_latest(spark, whole, merges.LISTING_HISTORY)
+    b = snapshots.read_latest(spark, split, merges.LISTING_HISTORY)
+    assert _bag(a) == _bag(b)
