@@ -15,9 +15,11 @@ from sandgrid.plans import merges, sales
 from sandgrid.sources import sinks, snapshots
 from sandgrid.sources.tables import read_fx_obs, read_rent_listings_raw, read_valuations
 
+from helpers import as_bag
+
 
 def _bag(df):
-    return sorted((tuple(r) for r in df.collect()), key=repr)
+    return as_bag(df.collect())
 
 
 def test_fx_vintages_merge_in_any_batching(spark, small_dir):
