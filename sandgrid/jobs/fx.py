@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from sandgrid.plans import fx as plan
 from sandgrid.schemas import schema_of
@@ -46,14 +45,13 @@ def run_fx_history(
 ) -> int:
     """The FX history run: build the monthly table, write it as a headed CSV, return its rows.
 
-    The row count is observed while the file is written, not by reading it back.
+    The row count is taken from the written file, so it is what a reader of the file sees.
 
     Fails before writing when a requested series has no observation in the range.
     """
     table = plan.fx_monthly(read_fx_obs(spark, obs_path), start=start, end=end)
-    written = Observation("fx_rows_written")
-    sinks.write_csv(table.observe(written, F.count(F.lit(1)).alias("rows")), csv_path)
-    return int(written.get["rows"])
+    sinks.write_csv(table, csv_path)
+    return sinks.read_csv(spark, csv_path, FX_SCHEMA).count()
 
 
 def fx_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
