@@ -142,3 +142,12 @@ def test_rows_tied_on_the_order_are_spread_and_still_numbered_one_to_n(spark):
 
     tagged = _sorted_and_tagged(df, [F.col("rent").asc(), F.col("address").asc()], 6)
     assert tagged.where("rent = 100.0").select("__pid").distinct().count() >= 3
+
+
+def test_exact_quantile_without_groups(spark):
+    rows = _skewed(2000, seed=4)
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = exact_quantile(df, [], "v", 0.5, "x", partitions=3).collect()
+    values = [v for _, v in rows if v is not None]
+    assert len(got) == 1 and got[0].n == len(values)
+    assert math.isclose(got[0].x, float(np.median(values)))
