@@ -20,7 +20,10 @@ from pyspark.sql import functions as F
 # paragraph separator, narrow no-break space, medium mathematical space, ideographic space.
 WHITE_SPACE = "".join(
     chr(c)
-    for c in (0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+    for c in (
+        0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0x85, 0xA0, 0x1680,
+        *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
+    )
 )
 
 # The same set as a regular expression class: tab, line feed, vertical tab, form feed, carriage return, next line (U+0085)

@@ -80,7 +80,8 @@ def _rate_sql(code: str, col: str) -> str:
 
 
 FX_WIDE_CTE = (
-    f"{FX_RANGE_CTE}, fxw AS (SELECT month AS fx_month, strftime(month, '%-m/%-d/%y') AS Date, CAST(year(month) AS INTEGER) AS Year, "
+    f"{FX_RANGE_CTE}, fxw AS (SELECT month AS fx_month, strftime(month, '%-m/%-d/%y') AS Date, "
+    "CAST(year(month) AS INTEGER) AS Year, "
     "strftime(month, '%B') AS Month, CAST(3.673 AS DOUBLE) AS USD_AED, "
     + ", ".join(_rate_sql(code, col) for code, col in plan.SERIES)
     + " FROM lv GROUP BY month)"

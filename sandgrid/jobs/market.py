@@ -28,7 +28,8 @@ def rent_index_in_currencies(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 RENT_INDEX_IN_CURRENCIES_SQL = (
-    f"WITH {FX_WIDE_CTE}, {RENT_INDEX_CTE}, j AS (SELECT ri.segment, ri.month, ri.Average_Monthly_Rent_AED, fxw.* EXCLUDE (Date, Year, Month) FROM ri JOIN fxw ON fxw.fx_month = ri.month) "
+    f"WITH {FX_WIDE_CTE}, {RENT_INDEX_CTE}, j AS (SELECT ri.segment, ri.month, ri.Average_Monthly_Rent_AED, "
+    "fxw.* EXCLUDE (Date, Year, Month) FROM ri JOIN fxw ON fxw.fx_month = ri.month) "
     + " UNION ALL ".join(
         f"SELECT segment, month, '{c}' AS currency, Average_Monthly_Rent_AED / USD_AED * "
         f"{'1.0' if c == 'USD' else 'USD_' + c} AS monthly_rent, "
@@ -47,7 +48,8 @@ def sale_prices_in_currency(spark: SparkSession, source_dir: str) -> DataFrame:
 
 SALE_PRICES_IN_CURRENCY_SQL = (
     f"WITH {VALUATIONS_CTE}, {SCOPED_CTE}, {CLEAN_SALES_CTE}, {ANALYSIS_CTE}, {FX_WIDE_CTE}, "
-    "j AS (SELECT analysis.year, analysis.actual_worth, fxw.* FROM analysis JOIN fxw ON fxw.fx_month = analysis.month), long AS ("
+    "j AS (SELECT analysis.year, analysis.actual_worth, fxw.* FROM analysis "
+    "JOIN fxw ON fxw.fx_month = analysis.month), long AS ("
     + " UNION ALL ".join(
         f"SELECT year, '{c}' AS currency, actual_worth * {'1.0' if c == 'USD' else 'USD_' + c} AS w FROM j"
         for c in plan.SALE_CURRENCIES

@@ -54,7 +54,8 @@ def run_sales_cleaning(
     valuations = read_valuations(spark, valuations_path)
     dated = plan.with_parsed_dates(plan.scope_sales(valuations))
     paths = {"clean_sales": f"{out_dir}/clean_sales", "incomplete_sales": f"{out_dir}/incomplete_sales"}
-    sinks.replace_table(plan.finish_sales(dated).select(*[f.name for f in schemas.CLEAN_SALES.fields]), paths["clean_sales"])
+    clean = plan.finish_sales(dated).select(*[f.name for f in schemas.CLEAN_SALES.fields])
+    sinks.replace_table(clean, paths["clean_sales"])
     sinks.replace_table(plan.incomplete_sales(dated), paths["incomplete_sales"])
     if quarantine:
         paths["sales_rejects"] = run_sales_quarantine(spark, valuations_path, out_dir)

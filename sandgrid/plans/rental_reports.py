@@ -119,7 +119,12 @@ def rent_by_city_type(listings: DataFrame) -> DataFrame:
         F.max("__max").alias("max_rent_aed"),
     )
     return combined.select(
-        "City", "Type", "listings", (F.col("__sum") / F.col("listings")).alias("avg_rent_aed"), "min_rent_aed", "max_rent_aed"
+        "City",
+        "Type",
+        "listings",
+        (F.col("__sum") / F.col("listings")).alias("avg_rent_aed"),
+        "min_rent_aed",
+        "max_rent_aed",
     )
 
 

@@ -40,7 +40,9 @@ def stage_rentals(
 ) -> DataFrame:
     """Raw listings (NaN read as null) to staged USD listings of the kept cities."""
     kept = drop_columns(listings, POSTING_COLUMNS)
-    kept = kept.withColumns({"Rent": convert_currency("Rent", rate), "Rent_per_sqft": convert_currency("Rent_per_sqft", rate)})
+    kept = kept.withColumns(
+        {"Rent": convert_currency("Rent", rate), "Rent_per_sqft": convert_currency("Rent_per_sqft", rate)}
+    )
     return delete_not_in(kept, "City", cities).select(*STAGED_COLUMNS)
 
 
@@ -160,7 +162,9 @@ def rental_rejects(
     )
     copies = replicate_rows(emitted, "__emit", index="__copy")
     later = copies.select(
-        F.when(F.col("__missing") & (F.col("__copy") == 1), F.lit("coordinates")).otherwise(F.lit("duplicate")).alias("reason"),
+        F.when(F.col("__missing") & (F.col("__copy") == 1), F.lit("coordinates"))
+        .otherwise(F.lit("duplicate"))
+        .alias("reason"),
         *LISTING_COLUMNS,
     )
     return early.unionByName(later)
