@@ -11,23 +11,19 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a fresh private folder when unset."""
-    root = spark.conf.get(_CHECKPOINT_CONF, None)
-    if not root:
-        sc = spark.sparkContext
-        root = sc.getCheckpointDir()
-        if not root:
-            if not sc.master.startswith("local"):
-                raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-            root = tempfile.mkdtemp(prefix="sandgrid-")
-        spark.conf.set(_CHECKPOINT_CONF, root)
+    """The session's checkpoint folder; a local session without one gets a fresh private folder."""
     sc = spark.sparkContext
+    root = spark.conf.get(_CHECKPOINT_CONF, None) or sc.getCheckpointDir()
+    if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        root = tempfile.mkdtemp(prefix="sandgrid-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
@@ -41,3 +37,11 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 def table_path(source_dir: str, name: str) -> str:
     """Path of the Parquet table ``name`` inside a folder of landed tables."""
     return f"{source_dir.rstrip('/')}/{name}.parquet"
+
+
+def materialise(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written as a table of this run and read back: later steps neither recompute it nor
+    depend on the executors that made it, and its size is known to the planner."""
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
