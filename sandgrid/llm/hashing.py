@@ -46,20 +46,26 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"], _powers["down"]
 
 
-def _prefix_sums(data: np.ndarray) -> np.ndarray:
-    up, _ = _power_tables(len(data))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * up[: len(data)], out=sums[1:])
-    return sums
+class RangeHashes:
+    """Hashes of any stretch of a sequence of 64-bit values, from one pass over it."""
 
+    def __init__(self, values: np.ndarray):
+        up, self._down = _power_tables(len(values))
+        self._sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * up[: len(values)], out=self._sums[1:])
 
-def window_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """Hash of every ``length``-byte string in ``data``, by start; empty when data is shorter."""
-    if len(data) < length:
-        return np.zeros(0, np.uint64)
-    sums, (_, down) = _prefix_sums(data), _power_tables(len(data))
-    count = len(data) - length + 1
-    return mix((sums[length:] - sums[:count]) * down[:count])
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self._sums[ends] - self._sums[starts]) * self._down[starts])
+
+    def windows(self, length: int) -> np.ndarray:
+        """Hash of every stretch of ``length`` values, by start; empty when there are fewer."""
+        count = max(0, len(self._sums) - length)
+        return mix((self._sums[length:] - self._sums[:count]) * self._down[:count]) if count else np.zeros(0, np.uint64)
+
+
+def byte_values(text: bytes) -> np.ndarray:
+    """A fixed random 64-bit value for each byte."""
+    return _BYTE_VALUES[np.frombuffer(text, np.uint8)]
 
 
 def _word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -78,8 +84,7 @@ def word_hashes(text: bytes, lower: bool = False) -> np.ndarray:
             end += 1
         piece = _LOWER[data[at:end]] if lower else data[at:end]
         starts, ends = _word_bounds(piece)
-        sums, (_, down) = _prefix_sums(piece), _power_tables(len(piece))
-        found.append(mix((sums[ends] - sums[starts]) * down[starts]))
+        found.append(RangeHashes(_BYTE_VALUES[piece]).of(starts, ends))
         at = end
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
