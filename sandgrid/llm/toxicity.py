@@ -230,6 +230,18 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")
 
 
+def reject_toxic(documents: DataFrame, model: ToxicityModel, limit: float = REJECT_SCORE) -> DataFrame:
+    """The rows of ``documents``, all columns, whose ``text`` scores below ``limit``."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon = Lexicon(model.terms, model.exact)
+        for batch in batches:
+            scores = model.score(_amounts(batch.column(batch.schema.get_field_index("text")), lexicon))
+            yield batch.filter(pa.array(scores < limit))
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
 def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Toxicity of every document, with a model fitted on two thirds of the labels."""
     documents, labels = (spark.read.parquet(table_path(source_dir, name)) for name in ("documents", "labels"))
