@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_CONF = "spark.checkpoint.dir"
+_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -40,8 +41,20 @@ def table_path(source_dir: str, name: str) -> str:
 
 
 def materialise(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written as a table of this run and read back: later steps neither recompute it nor
-    depend on the executors that made it, and its size is known to the planner."""
-    path = new_run_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """``df`` written as a table of this run and read back.
+
+    Later steps neither recompute it nor depend on the executors that made it, and its size is known
+    to the planner. The shuffle files behind it go as soon as it is written, so a job of many steps
+    needs no more disk than its largest one.
+    """
+    spark, path = df.sparkSession, new_run_dir(df.sparkSession, job)
+    before = spark.conf.get(_CLEANUP_CONF, None)
+    spark.conf.set(_CLEANUP_CONF, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(_CLEANUP_CONF)
+        else:
+            spark.conf.set(_CLEANUP_CONF, before)
+    return spark.read.schema(df.schema).parquet(path)
