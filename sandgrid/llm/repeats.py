@@ -123,7 +123,7 @@ def cut_repeats(
 
     ``documents`` has ``doc_id``, which tells documents apart, and ``text``; null counts as empty.
     """
-    decided = _decide_runs(documents, search)
+    decided = materialise(_decide_runs(documents, search), "repeated-runs")
     fields = ", ".join(f"{name} {'string' if kind == pa.string() else 'long'}" for name, kind in zip(names, types, strict=True))
 
     def table(ids: list, rows: list[tuple | None]) -> list[pa.Array]:
