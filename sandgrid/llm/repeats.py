@@ -8,7 +8,8 @@ same sequence starts elsewhere. The search goes from short windows to long ones:
    anchor is unique in the corpus can't repeat and are done.
 2. The windows that share an anchor form a run. Runs that are equal as a whole repeat as a whole.
 3. Only where equal anchors stand in different runs, at the ends of repeated passages, are single
-   windows of full length compared.
+   windows of full length compared: within one task for the runs of one anchor if they are few and
+   their text is shorter than the hashes of its windows, else by joins.
 
 Rows that share an anchor are reduced to one per run and batch of documents before they are
 shuffled, so a passage that a third of all documents hold stays small.
@@ -29,6 +30,11 @@ from sandgrid.session import materialise
 
 #: A run is written as start * RUN + number of windows.
 RUN = 1024
+#: Runs that are compared as text in one task, on average.
+TASK_RUNS = 20_000
+
+_WINDOWS = pa.list_(pa.struct([("hash", pa.int64()), ("start", pa.int64())]))
+_RUNS = pa.list_(pa.struct([("key", pa.int64()), ("place", pa.int64()), ("text", pa.binary())]))
 
 
 @dataclass(frozen=True)
@@ -36,13 +42,15 @@ class RepeatSearch:
     """``units`` turns a text into 64-bit values, ``window`` of which must repeat.
 
     ``anchor`` is the length of the short windows. With ``earlier_only`` a window counts as repeated
-    when it also starts in a document with a smaller id, else when it starts anywhere else.
+    when it also starts in a document with a smaller id, else when it starts anywhere else. Up to
+    ``together`` different runs with one anchor are compared as text in one task; more go window by window.
     """
 
     units: Callable[[bytes], np.ndarray]
     window: int
     anchor: int
     earlier_only: bool
+    together: int = 0
 
     def runs(self, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Anchor hash, hash of the whole run and its place, for every run of windows."""
@@ -103,9 +111,30 @@ def _decide_runs(documents: DataFrame, search: RepeatSearch) -> DataFrame:
     else:
         repeated, stands = F.count("*").over(same_run) > 1, F.struct("doc_id", "place") == F.col("first")
     repeated = F.col("repeated") | repeated
-    marked = runs.select("doc_id", "place", repeated.alias("repeated"), (~F.col("done") & F.col("several") & stands).alias("open"))
+    unsure, few = ~F.col("done") & F.col("several") & stands, F.count("*").over(same_anchor) <= search.together
+    marked = runs.select("doc_id", "key", "place", repeated.alias("repeated"), (unsure & few).alias("close"), (unsure & ~few).alias("open"))
     lists = [F.collect_list(F.when(F.col(name), F.col("place"))).alias(name) for name in ("repeated", "open")]
-    return marked.filter("repeated or open").groupBy("doc_id").agg(*lists)
+    close = F.collect_list(F.when(F.col("close"), F.struct("key", "place"))).alias("close")
+    return marked.filter("repeated or open or close").groupBy("doc_id").agg(*lists, close)
+
+
+def _compare_runs(table: pa.Table, search: RepeatSearch) -> pa.Table:
+    """The windows that repeat among runs given by anchor ``key``, ``doc_id``, ``place`` and ``text``."""
+    found = [RangeHashes(search.units(text)).windows(search.window) for text in table["text"].to_pylist()]
+    counts = np.array([len(f) for f in found])
+    row = np.repeat(np.arange(len(found)), counts)
+    docs = table["doc_id"].to_numpy()[row]
+    hashes = mix(np.concatenate(found) ^ table["key"].to_numpy().view(np.uint64)[row])
+    start = table["place"].to_numpy()[row] // RUN + np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+    order = np.lexsort((docs, hashes))
+    new = np.append(True, hashes[order][1:] != hashes[order][:-1])
+    group = np.cumsum(new) - 1
+    repeated = docs[order] > docs[order][new][group] if search.earlier_only else np.bincount(group)[group] > 1
+    at = np.sort(order[repeated])
+    # Neighbouring windows of a run are told as one place.
+    first = np.append(True, (np.diff(at) != 1) | (np.diff(row[at]) != 0))[: len(at)]
+    lengths = np.diff(np.append(np.flatnonzero(first), len(at)))
+    return pa.table({"doc_id": docs[at[first]], "place": start[at[first]] * RUN + lengths})
 
 
 def _repeated_windows(windows: DataFrame, search: RepeatSearch) -> DataFrame:
@@ -130,44 +159,47 @@ def cut_repeats(
         columns = [pa.array([row and row[k] for row in rows], kind) for k, kind in enumerate(types)]
         return [pa.array(ids, pa.int64()), *columns]
 
-    def ranges(places: list[int], starts: list[int] | None = None) -> tuple[np.ndarray, np.ndarray]:
-        places = np.array(places or [], np.int64)
-        single = np.array(starts or [], np.int64)
-        return search.covered(np.append(places // RUN, single), np.append(places % RUN, np.ones(len(single), np.int64)))
+    def ranges(*places: list[int] | None) -> tuple[np.ndarray, np.ndarray]:
+        places = np.array([place for some in places for place in some or ()], np.int64)
+        return search.covered(places // RUN, places % RUN)
 
     def first_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, rows, texts, hashes, starts = [], [], [], [], []
-            for doc, text, repeated, unsure in zip(*map(pa.Array.to_pylist, batch.columns), strict=True):
+            ids, rows, texts, windows, runs = [], [], [], [], []
+            for doc, text, repeated, unsure, close in zip(*map(pa.Array.to_pylist, batch.columns), strict=True):
+                data = (text or "").encode()
                 ids.append(doc)
-                rows.append(None if unsure else finish((text or "").encode(), *ranges(repeated)))
-                texts.append(text if unsure else None)
-                if unsure:
-                    places = np.array(unsure, np.int64)
-                    counts = places % RUN
-                    at = np.repeat(places // RUN - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-                    hashes.append(RangeHashes(search.units(text.encode())).of(at, at + search.window).view(np.int64))
-                    starts.append(at)
-                else:
-                    hashes.append(None)
-                    starts.append(None)
-            lists = [pa.array(column, pa.list_(pa.int64())) for column in (hashes, starts)]
+                rows.append(None if unsure or close else finish(data, *ranges(repeated)))
+                texts.append(text if unsure or close else None)
+                places = np.array(unsure or [], np.int64)
+                counts = places % RUN
+                at = np.repeat(places // RUN - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+                hashes = RangeHashes(search.units(data)).of(at, at + search.window).view(np.int64) if len(at) else at
+                windows.append([{"hash": h, "start": w} for h, w in zip(hashes.tolist(), at.tolist(), strict=True)])
+                runs.append([run | {"text": data[(p := run["place"]) // RUN : p // RUN + p % RUN + search.window - 1]} for run in close or ()])
             yield pa.RecordBatch.from_arrays(
-                [*table(ids, rows), pa.array(texts, pa.string()), batch.column(2), *lists], ["doc_id", *names, "text", "repeated", "hashes", "starts"]
+                [*table(ids, rows), pa.array(texts, pa.string()), batch.column(2), pa.array(windows, _WINDOWS), pa.array(runs, _RUNS)],
+                ["doc_id", *names, "text", "repeated", "windows", "runs"],
             )
 
     def second_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, *rest = map(pa.Array.to_pylist, batch.columns)
-            rows = [finish(text.encode(), *ranges(repeated, starts)) for text, repeated, starts in zip(*rest, strict=True)]
+            rows = [finish(text.encode(), *ranges(repeated, more)) for text, repeated, more in zip(*rest, strict=True)]
             yield pa.RecordBatch.from_arrays(table(ids, rows), ["doc_id", *names])
 
-    joined = documents.select("doc_id", "text").join(decided, "doc_id", "left").select("doc_id", "text", "repeated", "open")
-    schema = f"doc_id long, {fields}, text string, repeated array<long>, hashes array<long>, starts array<long>"
-    passed = materialise(joined.mapInArrow(first_pass, schema), "repeats")
+    joined = documents.select("doc_id", "text").join(decided, "doc_id", "left").select("doc_id", "text", "repeated", "open", "close")
+    lists = "windows array<struct<hash: long, start: long>>, runs array<struct<key: long, place: long, text: binary>>"
+    passed = materialise(joined.mapInArrow(first_pass, f"doc_id long, {fields}, text string, repeated array<long>, {lists}"), "repeats")
     unsure = passed.filter("text is not null")
-    windows = unsure.select("doc_id", F.explode(F.arrays_zip("hashes", "starts")).alias("w")).select("doc_id", F.col("w.hashes").alias("hash"), F.col("w.starts").alias("start"))
-    more = _repeated_windows(windows, search).groupBy("doc_id").agg(F.collect_list("start").alias("more"))
+    windows = _repeated_windows(unsure.select("doc_id", F.inline("windows")), search)
+    more = windows.select("doc_id", (F.col("start") * RUN + 1).alias("place"))
+    if search.together:
+        tasks = decided.agg(F.ceil(F.sum(F.size("close")) / TASK_RUNS)).first()[0] or 1
+        runs = unsure.select("doc_id", F.inline("runs")).withColumn("task", F.pmod("key", F.lit(tasks)))
+        compared = runs.groupBy("task").applyInArrow(lambda rows: _compare_runs(rows, search), "doc_id long, place long")
+        more = more.union(compared)
+    more = materialise(more.groupBy("doc_id").agg(F.collect_list("place").alias("more")), "repeated-windows")
     second = unsure.select("doc_id", "text", "repeated").join(more, "doc_id", "left").select("doc_id", "text", "repeated", "more")
     finished = second.mapInArrow(second_pass, f"doc_id long, {fields}")
     return passed.filter("text is null").select("doc_id", *names).union(finished)

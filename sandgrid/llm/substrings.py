@@ -13,6 +13,8 @@ from sandgrid.llm.repeats import RepeatSearch, cut_repeats
 from sandgrid.session import table_path
 
 STRING_BYTES = 200
+#: Different surroundings of one short string that a single task compares.
+TOGETHER = 20_000
 
 
 def _finish(text: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[int, int, int, str]:
@@ -31,7 +33,7 @@ def remove_repeated_strings(documents: DataFrame, length: int = STRING_BYTES) ->
     document. Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs) and
     ``kept_sha256`` of the remaining bytes. Null counts as empty; shorter texts stay whole.
     """
-    search = RepeatSearch(byte_values, length, max(1, length // 4), earlier_only=False)
+    search = RepeatSearch(byte_values, length, max(1, length // 4), earlier_only=False, together=TOGETHER)
     names, long = ["n_bytes", "n_removed", "n_spans", "kept_sha256"], pa.int64()
     return cut_repeats(documents, search, _finish, names, [long, long, long, pa.string()])
 
