@@ -202,9 +202,10 @@ def similar_documents(documents: DataFrame, words: int = SHINGLE_WORDS, percent:
     sets = described.filter("set_id is not null").groupBy("set_id")
     sets = sets.agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
     groups = connected_components(_candidate_links(sets, percent))
+    # The members grow with the corpus: their join is planned alike at every size, without a broadcast.
     members = (
         documents.select("doc_id", "text")
-        .join(groups.select(F.col("node").alias("doc_id"), F.col("component").alias("group")), "doc_id")
+        .join(groups.select(F.col("node").alias("doc_id"), F.col("component").alias("group")).hint("merge"), "doc_id")
         .join(described.select("doc_id", "n_shingles").distinct(), "doc_id")
         .filter("text is not null")
     )
