@@ -26,8 +26,9 @@ from sandgrid.operators.profile import null_counts
 from sandgrid.plans import audits
 from sandgrid.plans import rental_reports as reports
 from sandgrid.plans import rentals as plan
-from sandgrid.session import new_run_dir, table_path
+from sandgrid.session import checkpointed, new_run_dir, table_path
 from sandgrid.sources import sinks
+from sandgrid.sources.catalog import replace_view, run_sql
 from sandgrid.sources.tables import read_rent_listings, read_valuations
 
 STAGED_WITH = f"WITH {LISTINGS_CTE}, {STAGED_CTE}"
@@ -79,7 +80,7 @@ def run_rental_cleaning(spark: SparkSession, listings_path: str, out_dir: str) -
     """
     staged_path = run_rental_staging(spark, listings_path, out_dir)
     staged = sinks.read_table(spark, staged_path, schemas.STAGED_RENTALS)
-    distinct = plan.floor_and_dedupe(staged).checkpoint(eager=True)
+    distinct = plan.floor_and_dedupe(staged).transform(checkpointed)
     paths = {
         "rental_data": staged_path,
         "rental_null_profile": f"{out_dir}/rental_null_profile",
@@ -168,6 +169,21 @@ def average_rent(spark: SparkSession, source_dir: str) -> DataFrame:
 AVERAGE_RENT_SQL = f"{STAGED_WITH} SELECT avg(Rent) AS average_rent_per_year FROM staged"
 
 
+HOMES_IN_BUDGET_TEXT = """
+SELECT Beds, Furnishing, count(*) AS homes, min(Rent) AS cheapest, max(Area_in_sqft) AS largest_sqft
+FROM homes WHERE Rent > 0 AND Rent <= {budget} GROUP BY Beds, Furnishing
+"""
+
+
+def homes_in_budget(spark: SparkSession, source_dir: str, budget: float = 30_000.0) -> DataFrame:
+    """Staged homes that cost at most ``budget`` USD a year, per bedrooms and furnishing, by SQL on a named table."""
+    replace_view(staged_listings(spark, source_dir), "homes")
+    return run_sql(spark, HOMES_IN_BUDGET_TEXT.format(budget=":budget"), {"budget": budget})
+
+
+HOMES_IN_BUDGET_SQL = f"{STAGED_WITH}, homes AS (SELECT * FROM staged WHERE NOT isnan(Rent)) " + HOMES_IN_BUDGET_TEXT.format(budget=30000)
+
+
 def rental_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Null count per staged column after the rent floor and de-duplication."""
     return plan.rental_null_profile(staged_listings(spark, source_dir))

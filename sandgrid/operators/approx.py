@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sandgrid.operators.joins import broadcast_bounded, broadcast_if_small
-from sandgrid.session import checkpoint_root
+from sandgrid.session import checkpoint_root, checkpointed
 
 # Sketch size of percentile_approx: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
@@ -60,7 +60,7 @@ def distinct_count(
     sketched = (
         df.groupBy(*groups)
         .agg(F.count(F.lit(1)).alias(count_name), F.approx_count_distinct(value, rsd).alias("__approx"))
-        .checkpoint(eager=True)
+        .transform(checkpointed)
     )
     small = sketched.where(F.col("__approx") < 2 * exact_below).select(*groups)
     small_b = broadcast_if_small(small)
@@ -83,36 +83,19 @@ def distinct_count(
     )
 
 
-def heavy_hitters(
-    df: DataFrame,
-    column: str,
-    k: int,
-    count_name: str,
-    support: float = 0.001,
-    fill_sample: int = 10_000,
-) -> DataFrame:
+def heavy_hitters(df: DataFrame, column: str, k: int, count_name: str, support: float = 0.001) -> DataFrame:
     """The ``k`` most frequent values of ``column`` with their row counts.
 
-    A frequent-items sketch (Misra-Gries) finds every value occurring in more than ``support`` of
-    the rows; those candidates, plus a bounded sample of other values to fill up to ``k``, are
-    then counted exactly in one pass. Every value whose count exceeds the k-th largest by more
-    than ``support`` of the rows is found; counts are exact for all reported values.
+    A frequent-items sketch finds every value in more than ``support`` of the rows, and those are
+    counted exactly. Where fewer than ``k`` values are so frequent, all values are counted.
     """
-    candidates_row = df.select(column).stat.freqItems([column], support).first()
-    candidates = list(candidates_row[0]) if candidates_row else []
-    spark = df.sparkSession
-    chosen = spark.createDataFrame([(c,) for c in candidates], df.select(column).schema)
-    if len(candidates) < k:
-        # Too few frequent values to fill the list: any other value has a count below the
-        # support, so a bounded sample of values, counted exactly, completes it.
-        fill = df.select(column).where(F.col(column).isNotNull()).limit(fill_sample).distinct()
-        chosen = chosen.unionByName(fill).distinct()
-    chosen_b = broadcast_bounded(chosen, f"at most {int(1 / support)} sketch candidates plus {fill_sample} sampled values")
-    counted = (
-        df.join(chosen_b, on=column, how="left_semi")
-        .groupBy(column)
-        .agg(F.count(F.lit(1)).alias(count_name))
-    )
+    found = df.select(column).stat.freqItems([column], support).first()
+    candidates = [value for value in found[0] or [] if value is not None]
+    rows = df.filter(F.col(column).isNotNull())
+    if len(candidates) >= k:
+        chosen = df.sparkSession.createDataFrame([(value,) for value in candidates], df.select(column).schema)
+        rows = rows.join(broadcast_bounded(chosen, f"at most {int(1 / support)} sketch candidates"), column, "left_semi")
+    counted = rows.groupBy(column).agg(F.count(F.lit(1)).alias(count_name))
     return counted.orderBy(F.col(count_name).desc(), F.col(column).asc()).limit(k)
 
 
@@ -139,7 +122,7 @@ def distinct_count_by_cleaned_key(
         df.groupBy(F.col(key).alias("__raw"))
         .agg(F.count(F.lit(1)).alias("__n"), F.hll_sketch_agg(F.col(value), lg_config_k).alias("__sketch"))
         .withColumn("__clean", clean_fn(F.col("__raw")))
-        .checkpoint(eager=True)
+        .transform(checkpointed)
     )
     merged = by_raw.groupBy("__clean").agg(
         F.sum("__n").alias(count_name), F.hll_union_agg("__sketch").alias("__sketch")

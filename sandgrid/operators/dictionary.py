@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sandgrid.operators.joins import BROADCAST_ROW_LIMIT
-from sandgrid.session import checkpoint_root
+from sandgrid.session import checkpoint_root, checkpointed
 
 # Estimated input size from which the dictionary path pays for its extra pass.
 DICTIONARY_MIN_BYTES = 1 << 30
@@ -56,7 +56,7 @@ def translate_columns(
     spellings = source.select(F.explode(F.array(*[raw(c) for c in columns])).alias("raw")).where(
         F.col("raw").isNotNull()
     )
-    dictionary = spellings.distinct().select("raw", fn(F.col("raw")).alias("clean")).checkpoint(eager=True)
+    dictionary = spellings.distinct().select("raw", fn(F.col("raw")).alias("clean")).transform(checkpointed)
     if dictionary.count() > max_values:
         return per_row
     out = df

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sandgrid.session import checkpoint_root
+from sandgrid.session import checkpoint_root, checkpointed
 
 # Largest row count a data-dependent side may have to be broadcast to every executor.
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -31,6 +31,6 @@ def broadcast_bounded(df: DataFrame, bound: str) -> DataFrame:
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``df`` materialised once and marked for broadcast when it has at most ``max_rows`` rows."""
     checkpoint_root(df.sparkSession)
-    materialised = df.checkpoint(eager=True)
+    materialised = df.transform(checkpointed)
     rows = materialised.count()
     return F.broadcast(materialised) if rows <= max_rows else materialised

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sandgrid.operators.joins import broadcast_bounded, broadcast_if_small
-from sandgrid.session import checkpoint_root
+from sandgrid.session import checkpoint_root, checkpointed
 
 _PID = "__pid"
 _POS = "__pos"
@@ -34,7 +34,7 @@ def _sorted_and_tagged(
     checkpoint_root(df.sparkSession)
     ranged = df.repartitionByRange(_partitions(df, partitions), *sort_keys).sortWithinPartitions(*sort_keys)
     tagged = ranged.withColumn(_PID, F.spark_partition_id()).withColumn(_POS, F.monotonically_increasing_id())
-    return tagged.checkpoint(eager=True)
+    return tagged.transform(checkpointed)
 
 
 def _sortable(df: DataFrame, column: str) -> bool:

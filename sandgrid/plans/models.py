@@ -100,12 +100,15 @@ def train_rent_category(clean: DataFrame, reg_param: float = 0.001) -> PipelineM
 def label_rent_category(model: PipelineModel, clean: DataFrame) -> DataFrame:
     """Listings with ``predicted_category`` and its probability."""
     labels = model.stages[0].labels
-    scored = model.transform(with_features(clean).withColumn("Rent_category", F.coalesce("Rent_category", F.lit(""))))
+    # The first stage only numbers the labels for training; it would drop listings without one.
+    scored = with_features(clean)
+    for stage in model.stages[1:]:
+        scored = stage.transform(scored)
     to_label = IndexToString(inputCol="c_prediction", outputCol="predicted_category", labels=labels)
     named = to_label.transform(scored)
     return named.select(
         "Address", "Type", "Furnishing", "Location", "Beds", "Baths", "Area_in_sqft", "Rent",
-        F.when(F.col("Rent_category") != "", F.col("Rent_category")).alias("Rent_category"),
+        "Rent_category",
         "predicted_category",
         F.array_max(vector_to_array("c_probability")).alias("probability"),
     )

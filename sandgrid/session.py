@@ -40,6 +40,12 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the checkpoint folder, which is registered if need be."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def materialise(df: DataFrame, job: str) -> DataFrame:
     """``df`` written as a table of this run and read back.
 

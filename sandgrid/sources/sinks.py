@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from sandgrid.sources.snapshots import latest_version, snapshot_path, write_next
+
 # CSV options shared by writer and reader: RFC 4180 quoting (inner quotes doubled) and text kept
 # exactly, outer white space included.
 CSV_OPTIONS = {
@@ -21,14 +23,21 @@ CSV_OPTIONS = {
 
 
 def replace_table(df: DataFrame, path: str) -> None:
-    """Write ``df`` as Parquet at ``path``, replacing any earlier output as a whole."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` as the new version of the table at ``path``.
+
+    Each version has a folder of its own and counts once it is complete, so a failed write leaves the
+    earlier table as it was and ``df`` may read that table. Read it with :func:`read_table`.
+    """
+    write_next(df, path, latest_version(df.sparkSession, path))
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a table a job wrote, with its declared schema when given."""
+    """The latest complete version of a table, with its declared schema when given."""
+    version = latest_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no complete table at {path}")
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(path)
+    return reader.parquet(snapshot_path(path, version))
 
 
 def publish_partitioned(df: DataFrame, path: str, column: str) -> None:

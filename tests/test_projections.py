@@ -15,7 +15,7 @@ from sandgrid.operators.projections import (
     select_columns,
     sort_by,
 )
-from sandgrid.sources.catalog import CITY_SUMMARY_SQL, RENTS_FROM_FLOOR_SQL, replace_view, run_sql
+from sandgrid.sources.catalog import replace_view, run_sql
 from sandgrid.sources.rent_index_files import read_rent_index_files
 
 
@@ -38,10 +38,8 @@ def test_named_table_sql_with_parameters(spark):
     df = spark.createDataFrame([("Dubai", 30000.0, 10.0), ("Dubai", 10000.0, 20.0), (None, 50000.0, None)],
                                "City string, Rent double, Rent_per_sqft double")
     replace_view(df, "rental_data")
-    summary = {r.City: (r.num_listings, r.avg_rent) for r in run_sql(spark, CITY_SUMMARY_SQL).collect()}
-    assert summary == {"Dubai": (2, 20000.0), None: (1, 50000.0)}
-    floor = run_sql(spark, RENTS_FROM_FLOOR_SQL, {"floor": 25000}).collect()
-    assert [r.Rent for r in floor] == [30000.0, 50000.0]
+    found = run_sql(spark, "SELECT Rent FROM rental_data WHERE Rent > :low ORDER BY Rent", {"low": 25000}).collect()
+    assert [r.Rent for r in found] == [30000.0, 50000.0]
 
 
 def test_index_files_stack_with_their_segment(spark):
