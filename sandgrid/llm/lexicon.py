@@ -4,6 +4,8 @@ from __future__ import annotations
 
 #: Shortest term that is also found with one letter missing, added or wrong.
 FUZZY_LETTERS = 5
+#: Words whose match is remembered, at most.
+KNOWN_WORDS = 300_000
 
 
 class Lexicon:
@@ -36,12 +38,18 @@ class Lexicon:
 
         self.first = {term[:2] for term in terms}
         self.last = {part[-2:] for parts in self.ends.values() for part in parts}
+        self.known: dict[str, tuple[str, int] | None] = {}
 
     def matches(self, words: set[str]) -> dict[str, tuple[str, int]]:
         """The words that stand for a term, each as :meth:`match` gives it."""
         # Either the first or the last two letters of a match are those of its term.
         near = [word for word in words if word[:2] in self.first or word[-2:] in self.last]
-        return {word: hit for word in near if (hit := self.match(word))}
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        for word in near:
+            if word not in self.known:
+                self.known[word] = self.match(word)
+        return {word: hit for word in near if (hit := self.known[word])}
 
     def match(self, word: str) -> tuple[str, int] | None:
         """The term that ``word`` stands for and the number of edits between them."""
