@@ -38,15 +38,22 @@ CLASSES = (
     (frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"), 3.5),
     (frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"), 3.7),
 )
-#: Strings that look random but are none: words with their numbers, joined words and paths, record
-#: numbers with dashes, placeholders.
-ALLOWED = re.compile(
-    r"[+/_=-]*(?:(?:[A-Z]?[a-z]+|[A-Z]+)[0-9]{0,4}[+/_=-]*)+|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|.*(?:EXAMPLE|example|xxxx|XXXX).*",
-)
+#: Strings that look random but are none: record numbers with dashes, and placeholders.
+ALLOWED = re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|.*(?:EXAMPLE|example|xxxx|XXXX).*")
+_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+#: Joined words and paths have parts of at least so many letters on average; random strings don't.
+WORD_LETTERS = 3.5
 
 _C_LOG_C = [0.0] + [c * math.log2(c) for c in range(1, WINDOW + 1)]
 
 
+def is_allowed(text: str) -> bool:
+    """Whether a candidate is on the allow-list or made of words with few digits."""
+    words = _WORD.findall(text)
+    letters = sum(map(len, words))
+    return bool(ALLOWED.fullmatch(text)) or (4 * letters >= 3 * len(text) and letters >= WORD_LETTERS * len(words))
+
+
 def random_span(text: str) -> tuple[int, int] | None:
     """The stretch of ``text`` from its first to its last window with high entropy."""
     counts: dict[str, int] = {}
@@ -79,7 +86,7 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
         start, end = found.span()
         if any(a < end and start < b for a, _, b in known) or not any(c.isdigit() for c in found[0]):
             continue
-        if not ALLOWED.fullmatch(found[0]) and (span := random_span(found[0])):
+        if not is_allowed(found[0]) and (span := random_span(found[0])):
             spans.append((start + span[0], 3, start + span[1]))
     return sorted(spans)
 
