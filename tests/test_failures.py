@@ -11,6 +11,7 @@ import pytest
 from sandgrid.jobs import rentals, sales
 from sandgrid.plans import fx, rent_index
 from sandgrid.sources.tables import MissingColumnsError, read_valuations
+from sandgrid.sources.sinks import read_table
 
 
 def test_a_missing_required_column_is_named(spark, small_dir):
@@ -42,6 +43,7 @@ def test_pipeline_runs_write_every_table(spark, small_dir):
     s = sales.run_sales_pipeline(spark, os.path.join(small_dir, "valuations.parquet"), out)
     r = rentals.run_rental_pipeline(spark, os.path.join(small_dir, "rent_listings.parquet"), out)
     for path in list(s.values()) + list(r.values()):
-        assert os.path.exists(os.path.join(path, "_SUCCESS")), path
+        # Reading fails where no complete version of the table exists.
+        assert read_table(spark, path).columns, path
     assert set(s) >= {"clean_sales", "incomplete_sales", "sales_rejects", "sales_data"}
     assert set(r) >= {"rental_data", "clean_rentals", "rental_null_profile", "city_rent_summary", "rental_rejects"}
