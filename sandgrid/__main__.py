@@ -4,6 +4,7 @@
     python -m sandgrid pipeline rentals --source /data/landed --out /data/clean
     python -m sandgrid pipeline fx      --source /data/landed --out /data/exports
     python -m sandgrid report city_rent_summary --source /data/landed --out /data/reports
+    python -m sandgrid pipeline sales   --source /data/exports/valuations.csv --out /data/clean
     python -m sandgrid list
 
 Under ``spark-submit`` the session comes from the submit settings; run directly, a local session
@@ -37,11 +38,15 @@ def reports() -> dict:
     return found
 
 
+def _delivery(source: str, name: str) -> str:
+    return source if source.endswith(".csv") else table_path(source, name)
+
+
 def _pipeline(spark: SparkSession, name: str, source: str, out: str) -> dict:
     if name == "sales":
-        return sales.run_sales_pipeline(spark, table_path(source, "valuations"), out)
+        return sales.run_sales_pipeline(spark, _delivery(source, "valuations"), out)
     if name == "rentals":
-        return rentals.run_rental_pipeline(spark, table_path(source, "rent_listings"), out)
+        return rentals.run_rental_pipeline(spark, _delivery(source, "rent_listings"), out)
     if name == "fx":
         rows = fx.run_fx_history(spark, table_path(source, "fx_obs"), f"{out}/usd_monthly_fx")
         return {"usd_monthly_fx": f"{out}/usd_monthly_fx", "rows": str(rows)}
@@ -56,7 +61,7 @@ def main(argv: list[str] | None = None) -> int:
     report = sub.add_parser("report", help="write one job's result as Parquet")
     report.add_argument("name")
     for p in (run, report):
-        p.add_argument("--source", required=True, help="folder with the landed Parquet tables")
+        p.add_argument("--source", required=True, help="folder with the landed Parquet tables, or a headed .csv export")
         p.add_argument("--out", required=True, help="folder to write into")
     sub.add_parser("list", help="list the report names")
     args = parser.parse_args(argv)

@@ -1,7 +1,7 @@
 """Money and ratio helpers.
 
-All arithmetic stays in double precision. Division by zero gives null instead of an error or an
-infinity, so that one zero area cannot spoil an average.
+All arithmetic stays in double precision. Division by zero gives null instead of an error, so that one
+zero area cannot spoil an average; a caller that wants the infinity can ask for it.
 """
 
 from __future__ import annotations
@@ -30,9 +30,18 @@ def convert_currency(c: Column | str, rate: float = CLEANING_AED_PER_USD) -> Col
     return _col(c).cast("double") / F.lit(float(rate))
 
 
-def safe_divide(a: Column | str, b: Column | str) -> Column:
-    """``a / b`` in double precision; null when ``b`` is 0 or null."""
-    return F.try_divide(_col(a).cast("double"), _col(b).cast("double"))
+def safe_divide(a: Column | str, b: Column | str, on_zero: str = "null") -> Column:
+    """``a / b`` in double precision; null when either is null.
+
+    With a ``b`` of 0 the result is null, or with ``on_zero="inf"`` an infinity of the sign of ``a``
+    (NaN for 0 / 0).
+    """
+    x, y = _col(a).cast("double"), _col(b).cast("double")
+    if on_zero == "null":
+        return F.try_divide(x, y)
+    if on_zero != "inf":
+        raise ValueError(f"on_zero is 'null' or 'inf', not {on_zero!r}")
+    return F.when(y == 0, x * F.lit(float("inf"))).otherwise(F.try_divide(x, y))
 
 
 def per_count(a: Column | str, count: Column | str) -> Column:

@@ -7,7 +7,8 @@ Spark's ``trim`` only removes spaces and ``initcap`` only starts words after spa
 built here from JVM functions instead; no Python runs per row. Stripping is a ``btrim`` over the
 Unicode white-space characters. Title case marks a word break after every non-letter (a marker
 character followed by a space), lets ``initcap`` capitalise after each space and removes the
-marks again; text that already holds the marker takes the slower split-and-join path.
+marks again. Text that already holds the marker, or a dotted capital I (whose lower case is a letter
+plus a combining dot, which would start a new word), is split into runs and joined instead.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ _RUNS = r"(\p{L}+|\P{L}+)"
 _MAX_LEN = 1 << 30
 # A Unicode noncharacter (reserved for internal use) that marks inserted word breaks.
 _MARK = "\uffff"
+_DOTTED_I = "\u0130"
 
 
 def _col(c: Column | str) -> Column:
@@ -66,7 +68,7 @@ def title_case(c: Column | str) -> Column:
     text = _col(c)
     marked = F.regexp_replace(F.lower(text), F.lit(r"(\P{L})"), F.lit("$1" + _MARK + " "))
     fast = F.replace(F.initcap(marked), F.lit(_MARK + " "), F.lit(""))
-    return F.when(text.contains(_MARK), _title_case_runs(text)).otherwise(fast)
+    return F.when(text.contains(_MARK) | text.contains(_DOTTED_I), _title_case_runs(text)).otherwise(fast)
 
 
 def clean_text(c: Column | str) -> Column:

@@ -29,6 +29,7 @@ from sandgrid.plans import rentals as plan
 from sandgrid.session import checkpointed, new_run_dir, table_path
 from sandgrid.sources import sinks
 from sandgrid.sources.catalog import replace_view, run_sql
+from sandgrid.sources.csv_ingest import landed_table
 from sandgrid.sources.tables import read_rent_listings, read_valuations
 
 STAGED_WITH = f"WITH {LISTINGS_CTE}, {STAGED_CTE}"
@@ -51,7 +52,8 @@ def cleaned_listings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_rental_staging(spark: SparkSession, listings_path: str, out_dir: str) -> str:
-    """Stage the listings and replace the staged table ``out_dir/rental_data`` as a whole."""
+    """Stage the listings (Parquet or a headed ``.csv`` export) and replace ``out_dir/rental_data`` as a whole."""
+    listings_path = landed_table(spark, listings_path, schemas.RENT_LISTINGS, out_dir)
     path = f"{out_dir}/rental_data"
     sinks.replace_table(plan.stage_rentals(read_rent_listings(spark, listings_path)), path)
     return path
@@ -93,6 +95,7 @@ def run_rental_cleaning(spark: SparkSession, listings_path: str, out_dir: str) -
 
 def run_rental_pipeline(spark: SparkSession, listings_path: str, out_dir: str) -> dict[str, str]:
     """The whole rental flow: staging, the staged-table reports, cleaning and the quarantine."""
+    listings_path = landed_table(spark, listings_path, schemas.RENT_LISTINGS, out_dir)
     paths = run_rental_cleaning(spark, listings_path, out_dir)
     paths.update(run_rental_reports(spark, paths["rental_data"], out_dir))
     paths["rental_rejects"] = run_rental_quarantine(spark, listings_path, out_dir)

@@ -27,6 +27,7 @@ from sandgrid.plans import sales as plan
 from sandgrid.plans import sales_reports as reports
 from sandgrid.session import new_run_dir, table_path
 from sandgrid.sources import sinks
+from sandgrid.sources.csv_ingest import landed_table
 from sandgrid.sources.tables import read_valuations, read_valuations_raw
 
 
@@ -49,8 +50,9 @@ def run_sales_cleaning(
 
     Both are written under ``out_dir`` (``clean_sales``, ``incomplete_sales``), each replacing its
     earlier output; with ``quarantine`` the dropped rows go to ``sales_rejects`` beside them.
-    Returns the paths written.
+    ``valuations_path`` is a Parquet table or a headed ``.csv`` export. Returns the paths written.
     """
+    valuations_path = landed_table(spark, valuations_path, schemas.VALUATIONS, out_dir)
     valuations = read_valuations(spark, valuations_path)
     dated = plan.with_parsed_dates(plan.scope_sales(valuations))
     paths = {"clean_sales": f"{out_dir}/clean_sales", "incomplete_sales": f"{out_dir}/incomplete_sales"}
@@ -65,7 +67,7 @@ def run_sales_cleaning(
 def run_sales_pipeline(spark: SparkSession, valuations_path: str, out_dir: str) -> dict[str, str]:
     """The whole sales flow: cleaning with side report and quarantine, then the price trends."""
     paths = run_sales_cleaning(spark, valuations_path, out_dir, quarantine=True)
-    paths.update(run_price_trends(spark, valuations_path, out_dir))
+    paths.update(run_price_trends(spark, paths["clean_sales"], out_dir))
     return paths
 
 
@@ -92,9 +94,9 @@ INCOMPLETE_SALES_SQL = (
 )
 
 
-def run_price_trends(spark: SparkSession, valuations_path: str, out_dir: str) -> dict[str, str]:
-    """The price-trend run: the analysis table and the two yearly average reports read from it."""
-    analysis = plan.prepare_sales(plan.clean_sales_with_date(read_valuations(spark, valuations_path)))
+def run_price_trends(spark: SparkSession, clean_path: str, out_dir: str) -> dict[str, str]:
+    """The price-trend run over saved cleaned sales: the analysis table and two yearly average reports."""
+    analysis = plan.prepare_sales(sinks.read_table(spark, clean_path, schemas.CLEAN_SALES))
     paths = {
         "sales_data": f"{out_dir}/sales_data",
         "avg_price_by_year_subtype": f"{out_dir}/avg_price_by_year_subtype",
@@ -110,7 +112,8 @@ def run_price_trends(spark: SparkSession, valuations_path: str, out_dir: str) ->
 def prepare_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """The analysis table (cleaned sales with ``year``), as written by the price-trend run."""
     out = new_run_dir(spark, "prepare_sales")
-    paths = run_price_trends(spark, table_path(source_dir, "valuations"), out)
+    cleaned = run_sales_cleaning(spark, table_path(source_dir, "valuations"), out)
+    paths = run_price_trends(spark, cleaned["clean_sales"], out)
     return sinks.read_table(spark, paths["sales_data"], schemas.SALES_ANALYSIS)
 
 
@@ -376,11 +379,6 @@ def publish_analysis(spark: SparkSession, valuations_path: str, path: str) -> st
 
 
 def read_published(spark: SparkSession, path: str, year: int | None = None) -> DataFrame:
-    """Read the published analysis table, or one year of it (only that partition is listed)."""
-    reader_schema = T.StructType(
-        [f for f in schemas.SALES_ANALYSIS.fields if f.name != "year"] + [T.StructField("year", T.IntegerType())]
-    )
-    df = spark.read.schema(reader_schema).parquet(path)
-    if year is not None:
-        df = df.where(F.col("year") == year)
-    return df.select(*[f.name for f in schemas.SALES_ANALYSIS.fields])
+    """Read the published analysis table, or one year of it (only that partition is scanned)."""
+    df = sinks.read_partitioned(spark, path, schemas.SALES_ANALYSIS)
+    return df if year is None else df.where(F.col("year") == year)

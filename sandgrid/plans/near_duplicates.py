@@ -5,18 +5,19 @@ reordered or misspelt, the category text in another case, the rent changed by a
 Instead of comparing listings pairwise (which explodes on a district with many listings), each
 listing gets a canonical key and listings are grouped by it:
 
-* address: lower-cased, split into words, each word replaced by its Soundex code (numbers are
-  kept), duplicates removed and the words sorted, so order and most misspellings vanish;
+* address: lower-cased and split into words; a number belongs to the word before it (``tower 5``), a
+  word that holds a digit (``b101``) stays as it is, any other word becomes its Soundex code; the
+  words are then sorted without duplicates, so order and most misspellings vanish;
 * bedrooms, bathrooms and the cleaned type and district.
 
-Inside a key, the distinct advertisements are sorted by rent and chained: a rent within
-``tolerance`` of the previous one joins its cluster, a bigger gap starts a new one. Identical rows
-are counted before the chaining, so repeated deliveries cost nothing extra, and no listing is
-ever compared with another pairwise.
+Inside a key, rents that follow each other within ``tolerance`` form a chain, and a chain is cut
+from its lowest rent up into groups that each span no more than ``tolerance``. Chains are found on logarithmic rent bands, of which a key has a bounded number however many listings it has.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,59 +27,84 @@ from sandgrid.schemas import LISTING_COLUMNS
 RENT_TOLERANCE = 0.05
 
 
+def _word_code(word: Column) -> Column:
+    return F.when(word.rlike(r"\p{N}"), word).otherwise(F.soundex(word))
+
+
 def address_key(address: Column | str) -> Column:
-    """Order- and spelling-insensitive key of an address."""
+    """Order- and spelling-insensitive key of an address; null when it has no letter or digit."""
     text = F.lower(F.col(address) if isinstance(address, str) else address)
-    words = F.split(F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " ")), " ")
-    coded = F.transform(words, lambda w: F.when(w.rlike(r"^\p{N}+$"), w).otherwise(F.soundex(w)))
-    return F.array_join(F.array_sort(F.array_distinct(coded)), " ")
-
-
-def keyed_listings(listings: DataFrame) -> DataFrame:
-    """Listings' own columns (NaN read as null) with the near-duplicate key columns."""
-    return listings.select(
-        *LISTING_COLUMNS,
-        address_key("Address").alias("address_key"),
-        clean_text("Type").alias("type_key"),
-        clean_text("Location").alias("location_key"),
+    spaced = F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
+    bound = F.regexp_replace(spaced, r"([^ #]*\p{L}[^ #]*) (\p{N}+)(?= |$)", "$1#$2")
+    coded = F.transform(
+        F.split(bound, " "),
+        lambda w: F.when(
+            w.contains("#"), F.concat_ws("#", _word_code(F.substring_index(w, "#", 1)), F.substring_index(w, "#", -1))
+        ).otherwise(_word_code(w)),
     )
+    return F.nullif(F.array_join(F.array_sort(F.array_distinct(coded)), " "), F.lit(""))
 
 
 _KEY = ["address_key", "Beds", "Baths", "type_key", "location_key"]
 
 
+def _advertisements(listings: DataFrame) -> DataFrame:
+    """Distinct advertisements with their number of reposts and the key; those without an address are left out."""
+    distinct = listings.groupBy(*LISTING_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    keyed = distinct.withColumns(
+        {"address_key": address_key("Address"), "type_key": clean_text("Type"), "location_key": clean_text("Location")}
+    )
+    return keyed.where(F.col("address_key").isNotNull())
+
+
 def near_duplicate_groups(listings: DataFrame, tolerance: float = RENT_TOLERANCE) -> DataFrame:
-    """One row per group of two or more listings that describe the same property.
+    """One row per group of different advertisements that describe the same property.
 
     Columns: ``group_id``, the key, ``listings`` (rows), ``variants`` (distinct advertisements,
     comparing every listing column as delivered), ``addresses`` (distinct address texts),
-    ``min_rent``, ``max_rent`` and two sample addresses (smallest and largest text). Groups with
-    ``variants`` of 1 are plain reposts of one advertisement.
+    ``min_rent``, ``max_rent`` and two sample addresses (smallest and largest text). Plain reposts of
+    one advertisement are no group. Advertisements without a positive rent are grouped among
+    themselves by the key alone.
     """
-    keyed = keyed_listings(listings).where(F.col("Rent").isNotNull() & (F.col("Rent") > 0))
-    # One row per distinct advertisement (reposts collapse map-side), then rents are chained
-    # inside each key in ascending order; equal rents never start a new cluster.
-    triples = keyed.groupBy(*LISTING_COLUMNS, "address_key", "type_key", "location_key").agg(
-        F.count(F.lit(1)).alias("__n")
+    step = math.log1p(tolerance)
+    rent = F.when(F.col("Rent") > 0, F.col("Rent"))
+    ads = _advertisements(listings).withColumns(
+        {"__key": F.xxhash64(*_KEY), "__rent": rent, "__band": F.coalesce(F.floor(F.log(rent) / step), F.lit(-(1 << 40)))}
+    )
+    # One row per key and band: two rents of one band are always within the tolerance.
+    bands = ads.groupBy("__key", "__band").agg(
+        F.min("__rent").alias("__lo"), F.max("__rent").alias("__hi"), F.count(F.lit(1)).alias("__ads")
     )
-    w = Window.partitionBy(*_KEY).orderBy("Rent")
-    prev = F.lag("Rent").over(w)
-    starts = F.when(prev.isNull() | (F.col("Rent") > prev * (1 + tolerance)), 1).otherwise(0)
-    tagged = triples.withColumn("__start", starts).withColumn(
-        "__cluster", F.sum("__start").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    by_rent = Window.partitionBy("__key").orderBy("__band")
+    previous = F.lag("__hi").over(by_rent)
+    starts = F.when(previous.isNull() | (F.col("__lo") > previous * (1 + tolerance)), F.col("__band"))
+    chain = Window.partitionBy("__key", "__chain")
+    chains = (
+        bands.withColumn("__start", starts)
+        .withColumn("__chain", F.last("__start", ignorenulls=True).over(by_rent))
+        .withColumns({"__base": F.min("__lo").over(chain), "__total": F.sum("__ads").over(chain)})
+        .where(F.col("__total") > 1)
+        .select("__key", "__band", "__chain", "__base")
     )
-    groups = tagged.groupBy(*_KEY, "__cluster").agg(
-        F.sum("__n").alias("listings"),
-        F.count(F.lit(1)).alias("variants"),
-        F.count_distinct("Address").alias("addresses"),
-        F.min("Rent").alias("min_rent"),
-        F.max("Rent").alias("max_rent"),
-        F.min("Address").alias("first_address"),
-        F.max("Address").alias("last_address"),
+    # Group 0 holds rents from the base to the tolerance above it, group 1 the next such span, and so on.
+    steps_up = F.log(F.col("__rent") / F.col("__base")) / step
+    part = F.greatest(F.ceil(steps_up - 1e-9) - 1, F.lit(0))
+    groups = (
+        ads.join(chains, ["__key", "__band"])
+        .withColumn("__part", part)
+        .groupBy(*_KEY, "__chain", "__part")
+        .agg(
+            F.sum("copies").alias("listings"),
+            F.count(F.lit(1)).alias("variants"),
+            F.count_distinct("Address").alias("addresses"),
+            F.min("__rent").alias("min_rent"),
+            F.max("__rent").alias("max_rent"),
+            F.min("Address").alias("first_address"),
+            F.max("Address").alias("last_address"),
+        )
     )
-    group_id = F.xxhash64(*_KEY, "__cluster")
-    return groups.where(F.col("listings") > 1).select(
-        group_id.alias("group_id"),
+    return groups.where(F.col("variants") > 1).select(
+        F.xxhash64(*_KEY, "__chain", "__part").alias("group_id"),
         *_KEY,
         "listings",
         "variants",

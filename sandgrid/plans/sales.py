@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 
 from sandgrid.functions.dates import date_form, format_date, parse_date
 from sandgrid.functions.numeric import CLEANING_AED_PER_USD, convert_currency, safe_divide
-from sandgrid.functions.text import clean_text
-from sandgrid.operators.dictionary import translate_columns
+from sandgrid.functions.text import standardize_text
 from sandgrid.operators.filters import drop_null_rows, not_equal_keep_null
 from sandgrid.operators.numbering import rank_within_groups
 from sandgrid.schemas import CLEAN_SALES, SALES_ANALYSIS, VALUATIONS
@@ -73,17 +72,11 @@ def incomplete_sales(dated_scoped: DataFrame, statuses: Sequence[str] = INCOMPLE
     return out.select(*[f.name for f in VALUATIONS.fields])
 
 
-def finish_sales(
-    dated_scoped: DataFrame, rate: float = CLEANING_AED_PER_USD, values_from: DataFrame | None = None
-) -> DataFrame:
-    """Steps 4 to 6: convert worth, drop incomplete rows, standardise text, add worth per sq ft.
-
-    Text is standardised once per distinct spelling on large inputs; ``values_from`` is a cheaper
-    frame with the same spellings to collect them from.
-    """
+def finish_sales(dated_scoped: DataFrame, rate: float = CLEANING_AED_PER_USD) -> DataFrame:
+    """Steps 4 to 6: convert worth, drop incomplete rows, standardise text, add worth per sq ft."""
     converted = dated_scoped.withColumn("actual_worth", convert_currency("actual_worth", rate))
     complete = drop_null_rows(converted, REQUIRED_COLUMNS)
-    texted = translate_columns(complete, TEXT_COLUMNS, clean_text, null_as="nan", values_from=values_from)
+    texted = complete.withColumns({c: standardize_text(c) for c in TEXT_COLUMNS})
     return texted.withColumn("worth_per_sqft", safe_divide("actual_worth", "actual_area"))
 
 
@@ -95,7 +88,7 @@ def clean_sales_with_date(
 ) -> DataFrame:
     """Cleaned sales plus the hidden parsed-date column that :func:`prepare_sales` reuses."""
     scoped = scope_sales(valuations, sub_types=sub_types)
-    finished = finish_sales(with_parsed_dates(scoped, forms), rate, values_from=scoped.select(*TEXT_COLUMNS))
+    finished = finish_sales(with_parsed_dates(scoped, forms), rate)
     return finished.select(*[f.name for f in CLEAN_SALES.fields], _DATE)
 
 
@@ -201,16 +194,19 @@ def area_name_variants(valuations: DataFrame) -> DataFrame:
 def redelivered(valuations_raw: DataFrame, key: str = "procedure_id") -> DataFrame:
     """Keys delivered more than once, their number of copies and whether all copies are equal.
 
-    Equality compares whole rows with nulls equal and NaN equal to NaN: the smallest and the
-    largest row of the key are the same row exactly when all of its rows are.
+    Equality compares whole rows with nulls equal and NaN equal to NaN. Keys are counted first, which
+    reads and shuffles one column; only the rows of repeated keys are then compared, the smallest
+    with the largest: they are the same row exactly when all rows of the key are.
     """
+    copies = valuations_raw.groupBy(F.col(key).alias("__key")).agg(F.count(F.lit(1)).alias("copies"))
+    repeated = copies.where(F.col("copies") > 1)
     row = F.struct(*[F.col(c) for c in valuations_raw.columns])
-    agg = valuations_raw.groupBy(key).agg(
-        F.count(F.lit(1)).alias("copies"), F.min(row).alias("__lo"), F.max(row).alias("__hi")
-    )
-    return agg.where(F.col("copies") > 1).select(
-        key, "copies", F.col("__lo").eqNullSafe(F.col("__hi")).alias("identical")
+    compared = (
+        valuations_raw.join(repeated, F.col(key).eqNullSafe(F.col("__key")))
+        .groupBy(key, "copies")
+        .agg(F.min(row).alias("__lo"), F.max(row).alias("__hi"))
     )
+    return compared.select(key, "copies", F.col("__lo").eqNullSafe(F.col("__hi")).alias("identical"))
 
 
 def label_rows_before_null_removal(

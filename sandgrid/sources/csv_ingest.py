@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sandgrid.sources.sinks import CSV_OPTIONS
+from sandgrid.session import materialise
+from sandgrid.sources.sinks import CSV_OPTIONS, replace_table
+from sandgrid.sources.snapshots import latest_version, snapshot_path
 
 # Text that spreadsheet and dataframe exports write for a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "<NA>", "#N/A")
 
 _CORRUPT = "_corrupt_record"
+_REASON = "__reason"
 
 
 def _text_schema(schema: T.StructType) -> T.StructType:
@@ -27,18 +30,14 @@ def _text_schema(schema: T.StructType) -> T.StructType:
     )
 
 
-def read_typed_csv(
-    spark: SparkSession, path: str, schema: T.StructType, tokens: tuple[str, ...] = MISSING_TOKENS
-) -> tuple[DataFrame, DataFrame]:
-    """Read the CSV at ``path``: (rows typed as ``schema``, quarantined records).
-
-    The quarantine has one text column per field, ``raw_record`` for malformed lines and
-    ``reason`` (``malformed`` or ``bad_value:<column>``).
-    """
+def _checked_records(
+    spark: SparkSession, path: str, schema: T.StructType, tokens: tuple[str, ...], multi_line: bool
+) -> DataFrame:
+    """Every record as text, with the reason why it cannot be typed (null when it can)."""
     text = (
         spark.read.schema(_text_schema(schema))
         .options(**CSV_OPTIONS)
-        .option("multiLine", "true")
+        .option("multiLine", multi_line)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", _CORRUPT)
         .csv(path)
@@ -48,28 +47,69 @@ def read_typed_csv(
         *[F.when(~F.col(f.name).isin(token_list), F.col(f.name)).alias(f.name) for f in schema.fields],
         F.col(_CORRUPT),
     )
-    typed = {f.name: F.col(f.name).try_cast(f.dataType) for f in schema.fields}
     bad_field = None
     for f in schema.fields:
-        failed = F.col(f.name).isNotNull() & typed[f.name].isNull()
+        failed = F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull()
         bad_field = F.when(failed, F.lit(f"bad_value:{f.name}")) if bad_field is None else bad_field.when(
             failed, F.lit(f"bad_value:{f.name}")
         )
     reason = F.when(F.col(_CORRUPT).isNotNull(), F.lit("malformed")).otherwise(bad_field)
-    checked = nulled.withColumn("__reason", reason)
-    good = checked.where(F.col("__reason").isNull()).select(*[typed[f.name].alias(f.name) for f in schema.fields])
-    quarantine = checked.where(F.col("__reason").isNotNull()).select(
-        F.col("__reason").alias("reason"),
-        *[F.col(f.name) for f in schema.fields],
-        F.col(_CORRUPT).alias("raw_record"),
+    return nulled.withColumn(_REASON, reason)
+
+
+def _split(checked: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    good = checked.where(F.col(_REASON).isNull()).select(
+        *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields]
+    )
+    quarantine = checked.where(F.col(_REASON).isNotNull()).select(
+        F.col(_REASON).alias("reason"), *[F.col(f.name) for f in schema.fields], F.col(_CORRUPT).alias("raw_record")
     )
     return good, quarantine
 
 
+def read_typed_csv(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    tokens: tuple[str, ...] = MISSING_TOKENS,
+    multi_line: bool = True,
+) -> tuple[DataFrame, DataFrame]:
+    """Read the CSV at ``path``: (rows typed as ``schema``, quarantined records).
+
+    The quarantine has one text column per field, ``raw_record`` for malformed lines and
+    ``reason`` (``malformed`` or ``bad_value:<column>``). A file with line breaks inside fields is read
+    by one task; where no field has any, ``multi_line=False`` lets many tasks share a file.
+    """
+    return _split(_checked_records(spark, path, schema, tokens, multi_line), schema)
+
+
 def ingest_csv(
-    spark: SparkSession, path: str, schema: T.StructType, quarantine_path: str, tokens: tuple[str, ...] = MISSING_TOKENS
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    quarantine_path: str,
+    tokens: tuple[str, ...] = MISSING_TOKENS,
+    multi_line: bool = True,
 ) -> DataFrame:
-    """Read a CSV export, write its unparsable records to ``quarantine_path``, return the good rows."""
-    good, quarantine = read_typed_csv(spark, path, schema, tokens)
-    quarantine.write.mode("overwrite").parquet(quarantine_path)
+    """Read a CSV export, write its unparsable records as the table ``quarantine_path``, return the good rows.
+
+    The text is parsed once into a staged table, which both parts are read from.
+    """
+    staged = materialise(_checked_records(spark, path, schema, tokens, multi_line), "csv-records")
+    good, quarantine = _split(staged, schema)
+    replace_table(quarantine, quarantine_path)
     return good
+
+
+def landed_table(spark: SparkSession, path: str, schema: T.StructType, out_dir: str) -> str:
+    """Path of the Parquet table that holds the delivery at ``path``.
+
+    A Parquet delivery is that table already. A ``.csv`` export is ingested into ``<out_dir>/landed``,
+    its unparsable records into ``<out_dir>/quarantine``, both under the name of the export.
+    """
+    name, dot, _ = path.rstrip("/").rsplit("/", 1)[-1].partition(".csv")
+    if not dot:
+        return path
+    target = f"{out_dir}/landed/{name}"
+    replace_table(ingest_csv(spark, path, schema, f"{out_dir}/quarantine/{name}"), target)
+    return snapshot_path(target, latest_version(spark, target))

@@ -6,10 +6,12 @@ partial files in the output, and readers of a replaced table see either the old
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from sandgrid.sources.snapshots import latest_version, snapshot_path, write_next
+from sandgrid.sources.snapshots import latest_version, snapshot_path, subfolders, write_next
 
 # CSV options shared by writer and reader: RFC 4180 quoting (inner quotes doubled) and text kept
 # exactly, outer white space included.
@@ -22,6 +24,10 @@ CSV_OPTIONS = {
 }
 
 
+# Name of the partition column that tells the folders of single publishes apart.
+_PUBLISH = "publish"
+
+
 def replace_table(df: DataFrame, path: str) -> None:
     """Write ``df`` as the new version of the table at ``path``.
 
@@ -43,15 +49,38 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
 def publish_partitioned(df: DataFrame, path: str, column: str) -> None:
     """Write ``df`` partitioned by ``column``, replacing only the partitions present in ``df``.
 
-    Dynamic partition overwrite stages the new files and moves each partition into place at job
-    commit, so a reader never sees a half-written year.
+    Each publish writes its partitions to a folder of its own. A small manifest names the folder that
+    holds each partition; its next version makes all new partitions visible in one step, and a failed
+    publish leaves the table as it was. Rows of a partition are gathered before the write, so that it
+    gets few, well-filled files. Read the table with :func:`read_partitioned`.
     """
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
-        .parquet(path)
-    )
+    spark, run = df.sparkSession, f"{_PUBLISH}={uuid.uuid4().hex}"
+    df.hint("rebalance", column).write.partitionBy(column).parquet(f"{path}/data/{run}")
+    version = latest_version(spark, f"{path}/manifest")
+    folders = _published_folders(spark, path, version) | {
+        name: run for name in subfolders(spark, f"{path}/data/{run}") if name.startswith(f"{column}=")
+    }
+    manifest = spark.createDataFrame(sorted(folders.items()), "partition string, publish string")
+    write_next(manifest.coalesce(1), f"{path}/manifest", version)
+
+
+def _published_folders(spark: SparkSession, path: str, version: int | None) -> dict[str, str]:
+    """Partition folder name to publish folder name: one entry per partition value."""
+    if version is None:
+        return {}
+    return {r["partition"]: r["publish"] for r in spark.read.parquet(snapshot_path(f"{path}/manifest", version)).collect()}
+
+
+def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table last published at ``path``; filters on its partition column skip the other partitions."""
+    version = latest_version(spark, f"{path}/manifest")
+    if version is None:
+        raise FileNotFoundError(f"no published table at {path}")
+    folders = [f"{path}/data/{run}/{name}" for name, run in _published_folders(spark, path, version).items()]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    df = spark.read.schema(schema).option("basePath", f"{path}/data").parquet(*folders)
+    return df.select(*schema.fieldNames())
 
 
 def write_csv(df: DataFrame, path: str) -> None:

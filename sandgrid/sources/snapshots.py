@@ -22,6 +22,12 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path``."""
+    fs, hpath, _ = _fs(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+
+
 def latest_version(spark: SparkSession, root: str) -> int | None:
     """Highest complete snapshot version under ``root``, or None when there is none."""
     fs, hpath, jvm = _fs(spark, root)

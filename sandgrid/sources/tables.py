@@ -13,7 +13,6 @@ from pyspark.sql import types as T
 
 from sandgrid import schemas
 from sandgrid.functions.numeric import nan_to_null
-from sandgrid.session import table_path
 
 
 class MissingColumnsError(ValueError):
@@ -72,14 +71,3 @@ def read_fx_obs(spark: SparkSession, path: str) -> DataFrame:
 def read_rent_index_monthly(spark: SparkSession, path: str) -> DataFrame:
     """The monthly rent index of all segments."""
     return read_parquet(spark, path, schemas.RENT_INDEX_MONTHLY)
-
-
-def source_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """One of the landed tables of ``source_dir`` by name, NaN read as null."""
-    readers = {
-        "valuations": read_valuations,
-        "rent_listings": read_rent_listings,
-        "fx_obs": read_fx_obs,
-        "rent_index_monthly": read_rent_index_monthly,
-    }
-    return readers[name](spark, table_path(source_dir, name))

@@ -5,9 +5,14 @@ from __future__ import annotations
 import os
 import tempfile
 
+from sandgrid import schemas
+from sandgrid.jobs import rentals, sales
 from sandgrid.schemas import schema_of
 from sandgrid.sources.csv_ingest import read_typed_csv
-from sandgrid.sources.sinks import read_csv, write_labelled_csv
+from sandgrid.sources.sinks import read_csv, read_table, write_csv, write_labelled_csv
+from sandgrid.sources.tables import read_rent_listings, read_valuations
+
+from helpers import as_bag
 
 
 def test_tokens_become_null_and_other_text_stays_exact(spark):
@@ -37,3 +42,24 @@ def test_labelled_export_reads_back(spark):
     assert header.split(",")[0] in ("", '""') and header.strip().endswith("t,x")
     back = read_csv(spark, path, df.schema)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
+
+
+def test_cleaning_a_csv_export_gives_the_rows_of_the_parquet_table(spark, small_dir):
+    out = tempfile.mkdtemp()
+    write_csv(read_valuations(spark, f"{small_dir}/valuations.parquet"), f"{out}/valuations.csv")
+    # A made-up record that is not a valuation.
+    with open(f"{out}/valuations.csv/part-extra.csv", "w") as fh:
+        fh.write(",".join(schemas.VALUATIONS.fieldNames()) + "\nno number" + "," * (len(schemas.VALUATIONS.fields) - 1) + "\n")
+    got = sales.run_sales_pipeline(spark, f"{out}/valuations.csv", f"{out}/a")
+    want = sales.run_sales_pipeline(spark, f"{small_dir}/valuations.parquet", f"{out}/b")
+    for name in ("clean_sales", "sales_data", "avg_price_by_year_area"):
+        assert as_bag(read_table(spark, got[name]).collect()) == as_bag(read_table(spark, want[name]).collect())
+    assert [r.reason for r in read_table(spark, f"{out}/a/quarantine/valuations").collect()] == ["bad_value:procedure_id"]
+
+
+def test_staging_a_csv_export_of_listings(spark, small_dir):
+    out = tempfile.mkdtemp()
+    write_csv(read_rent_listings(spark, f"{small_dir}/rent_listings.parquet"), f"{out}/listings.csv")
+    got = read_table(spark, rentals.run_rental_staging(spark, f"{out}/listings.csv", f"{out}/a"))
+    want = read_table(spark, rentals.run_rental_staging(spark, f"{small_dir}/rent_listings.parquet", f"{out}/b"))
+    assert as_bag(got.collect()) == as_bag(want.collect())

@@ -45,6 +45,17 @@ def test_standardize_turns_null_into_nan_text_but_clean_keeps_null(spark):
     assert _one(spark, [None, " committed "], clean_text("s")) == [None, "Committed"]
 
 
+def test_dotted_capital_i_does_not_start_a_new_word(spark):
+    assert _one(spark, ["\u0130stanbul road", "al \u0130Z"], title_case("s")) == ["\u0130stanbul Road", "Al \u0130z"]
+
+
+def test_division_by_zero_gives_null_or_an_infinity(spark):
+    df = spark.createDataFrame([(1.0, 0.0), (-1.0, 0.0), (1.0, 2.0), (None, 0.0), (1.0, None)], "a double, b double")
+    assert [r[0] for r in df.select(safe_divide("a", "b")).collect()] == [None, None, 0.5, None, None]
+    inf = float("inf")
+    assert [r[0] for r in df.select(safe_divide("a", "b", on_zero="inf")).collect()] == [inf, -inf, 0.5, None, None]
+
+
 def test_text_holding_the_internal_marker_still_cleans(spark):
     assert _one(spark, ["ab￿ cd-ef"], title_case("s")) == ["Ab￿ Cd-Ef"]
 

@@ -51,9 +51,13 @@ def _listing(addr, rent, **kw):
     return tuple(row[f.name] for f in schemas.RENT_LISTINGS.fields)
 
 
+def _groups(spark, rows):
+    return near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, schemas.RENT_LISTINGS)).collect()
+
+
 def test_near_duplicates_group_reordered_misspelt_and_repriced_ads(spark):
     # Made-up advertisements for the test.
-    rows = [
+    g, = _groups(spark, [
         _listing("Unit 12, Marina Tower, Dubai", 100000.0),
         _listing("Marina Tower Unit 12 Dubai", 102000.0, Type=" APARTMENT"),   # reordered, other case, +2%
         _listing("Unit 12, Marena Tower, Dubai", 100000.0),                    # misspelt
@@ -61,9 +65,35 @@ def test_near_duplicates_group_reordered_misspelt_and_repriced_ads(spark):
         _listing("Unit 12, Marina Tower, Dubai", 150000.0),                    # rent far off: another group
         _listing("Unit 12, Marina Tower, Dubai", 100000.0, Beds=3),           # another property
         _listing("Unit 99, Marina Tower, Dubai", 100000.0),                    # another unit
-    ]
-    df = spark.createDataFrame(rows, schemas.RENT_LISTINGS)
-    groups = near_duplicates.near_duplicate_groups(df).collect()
-    assert len(groups) == 1
-    g = groups[0]
+    ])
     assert (g.listings, g.variants, g.addresses, g.min_rent, g.max_rent) == (4, 3, 3, 100000.0, 102000.0)
+
+
+def test_different_units_and_plain_reposts_are_no_near_duplicates(spark):
+    # Made-up advertisements for the test.
+    assert _groups(spark, [
+        _listing("Unit 5, Tower 12", 100000.0),
+        _listing("Unit 12, Tower 5", 100000.0),
+        _listing("B101 Marina", 100000.0),
+        _listing("B102 Marina", 100000.0),
+        _listing("Quay House", 100000.0),
+        _listing("Quay House", 100000.0, Posted_date="2024-03-05"),
+        _listing(None, 100000.0),
+        _listing("-", 101000.0),
+    ]) == []
+
+
+def test_a_long_chain_of_rents_is_cut_into_narrow_groups(spark):
+    # Made-up advertisements for the test.
+    rents = [100000.0 * 1.02**i for i in range(30)]
+    groups = _groups(spark, [_listing("Quay House", r) for r in rents])
+    assert sum(g.variants for g in groups) >= 28
+    assert all(g.max_rent <= g.min_rent * 1.05 * (1 + 1e-9) for g in groups)
+    edge, = _groups(spark, [_listing("Quay House", 100000.0), _listing("Quay House", 105000.0)])
+    assert edge.variants == 2
+
+
+def test_advertisements_without_a_rent_are_grouped_among_themselves(spark):
+    # Made-up advertisements for the test.
+    g, = _groups(spark, [_listing("Quay House", None), _listing("House, Quay", 0.0), _listing("Quay House", 90000.0)])
+    assert (g.variants, g.min_rent, g.max_rent) == (2, None, None)

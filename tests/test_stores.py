@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from sandgrid import schemas
@@ -69,13 +70,17 @@ def test_publishing_replaces_only_the_years_in_the_input(spark, small_dir):
     sales_jobs.publish_analysis(spark, os.path.join(small_dir, "valuations.parquet"), path)
     whole = sales_jobs.read_published(spark, path)
     years = sorted(r.year for r in whole.select("year").distinct().collect())
-    assert len(os.listdir(path)) >= len(years)
     one_year = whole.where(F.col("year") == years[0])
     sinks.publish_partitioned(one_year.limit(1), path, "year")
     again = sales_jobs.read_published(spark, path)
     assert again.where(F.col("year") == years[0]).count() == 1
     assert again.where(F.col("year") != years[0]).count() == whole.where(F.col("year") != years[0]).count()
-    assert "year=" + str(years[0]) in os.listdir(path)
+    with pytest.raises(Exception, match="broken"):
+        sinks.publish_partitioned(one_year.withColumn("area_id", F.raise_error(F.lit("broken")).cast("long")), path, "year")
+    assert _bag(sales_jobs.read_published(spark, path)) == _bag(again)
+    one = sales_jobs.read_published(spark, path, years[1])
+    assert {r.year for r in one.select("year").distinct().collect()} == {years[1]}
+    assert "PartitionFilters: [isnotnull(year" in one._jdf.queryExecution().executedPlan().toString()
 
 
 def test_a_half_written_snapshot_is_ignored(spark):
