@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from sandgrid.functions.dates import date_form, format_date, parse_date
 from sandgrid.functions.numeric import CLEANING_AED_PER_USD, convert_currency, safe_divide
-from sandgrid.functions.text import standardize_text
+from sandgrid.functions.text import clean_text, standardize_text
 from sandgrid.operators.filters import drop_null_rows, not_equal_keep_null
 from sandgrid.operators.numbering import rank_within_groups
 from sandgrid.schemas import CLEAN_SALES, SALES_ANALYSIS, VALUATIONS
