@@ -136,3 +136,13 @@ def test_rental_rejects_law(spark):
     rejects = rentals.rental_rejects(df).groupBy("reason").count().collect()
     assert dict(tuple(r) for r in rejects) == {"city": 1, "rent": 1, "duplicate": 2, "coordinates": 2}
     assert rentals.clean_rentals(rentals.stage_rentals(df)).count() == 1
+
+
+def test_redelivered_keys_are_counted_and_compared_as_whole_rows(spark):
+    nan = float("nan")
+    # Made-up deliveries for the test: key, district, worth.
+    rows = [(1, "A", 1.0), (2, "A", nan), (2, "A", nan), (3, "A", 1.0), (3, "B", 1.0), (3, "A", 1.0),
+            (None, None, None), (None, None, None), (4, None, 1.0), (4, "A", 1.0)]
+    df = spark.createDataFrame(rows, "procedure_id long, area_name_en string, actual_worth double")
+    got = {tuple(r) for r in sales.redelivered(df).collect()}
+    assert got == {(2, 2, True), (3, 3, False), (None, 2, True), (4, 2, False)}
