@@ -30,6 +30,11 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def _usable_rows(rows: DataFrame) -> DataFrame:
+    vector = F.col("embedding").cast("array<double>").alias("vector")
+    return rows.filter("vec_id is not null").select("vec_id", vector).filter(usable(F.col("vector")))
+
+
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     return column.flatten().to_numpy().reshape(len(column), -1)
@@ -86,12 +91,10 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = NEIG
 
     Both have ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and
     ``score``, the cosine; ties go to the smaller id. Vectors that are null, empty, zero or hold null
-    or non-finite components take no part.
+    or non-finite components take no part, nor do rows without an id.
     """
-    vector = F.col("embedding").cast("array<double>")
-    clean = lambda df: df.select("vec_id", vector.alias("vector")).filter(usable(F.col("vector")))
-    index = materialise(build_index(clean(vectors), count + 1), "vector-index")
-    asked = clean(queries).withColumn("dimensions", F.size("vector"))
+    index = materialise(build_index(_usable_rows(vectors), count + 1), "vector-index")
+    asked = _usable_rows(queries).withColumn("dimensions", F.size("vector"))
     blocks = -(-asked.count() // BLOCK_QUERIES) or 1
     block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block")
     asked = asked.groupBy("dimensions", block).agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries"))

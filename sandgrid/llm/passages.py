@@ -31,7 +31,7 @@ def remove_repeated_passages(documents: DataFrame, words: int = WINDOW_WORDS) ->
     Windows are found by levels: anchors of about half the length first, and only repeated ones are
     extended to the full length (:mod:`sandgrid.llm.repeats`). Returns ``doc_id``, ``n_words``,
     ``n_removed`` and ``kept_sha256``, the digest of the kept words joined by one space. Null and
-    empty texts have no words; shorter texts keep all of theirs.
+    empty texts have no words; shorter texts and those without a ``doc_id`` keep all of theirs.
     """
     search = RepeatSearch(word_hashes, words, max(1, words // 3), earlier_only=True)
     return cut_repeats(documents, search, _finish, ["n_words", "n_removed", "kept_sha256"], [pa.int64(), pa.int64(), pa.string()])

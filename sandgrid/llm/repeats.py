@@ -101,7 +101,7 @@ def _runs_of_batches(batches: Iterator[pa.RecordBatch], search: RepeatSearch) ->
 def _decide_runs(documents: DataFrame, search: RepeatSearch) -> DataFrame:
     """Per document the runs that repeat as a whole and those whose windows must be compared."""
     schema = "key long, whole long, doc_id long, place long, repeated boolean, done boolean"
-    runs = documents.select("doc_id", "text").mapInArrow(lambda batches: _runs_of_batches(batches, search), schema)
+    runs = documents.select("doc_id", "text").filter("doc_id is not null").mapInArrow(lambda batches: _runs_of_batches(batches, search), schema)
     same_anchor = Window.partitionBy("key")
     same_run = Window.partitionBy("key", "whole")
     several = F.min("whole").over(same_anchor) != F.max("whole").over(same_anchor)
@@ -150,7 +150,8 @@ def cut_repeats(
 ) -> DataFrame:
     """``doc_id`` and what ``finish`` makes of each text and its repeated ranges (starts, ends).
 
-    ``documents`` has ``doc_id``, which tells documents apart, and ``text``; null counts as empty.
+    ``documents`` has ``doc_id``, which tells texts apart, and ``text``; null counts as empty. Texts
+    without an id can't be told apart: they stay whole and make no other text repeat.
     """
     decided = materialise(_decide_runs(documents, search), "repeated-runs")
     fields = ", ".join(f"{name} {'string' if kind == pa.string() else 'long'}" for name, kind in zip(names, types, strict=True))

@@ -31,7 +31,8 @@ def remove_repeated_strings(documents: DataFrame, length: int = STRING_BYTES) ->
 
     Texts count as UTF-8; strings never cross documents, may overlap and may repeat within one
     document. Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs) and
-    ``kept_sha256`` of the remaining bytes. Null counts as empty; shorter texts stay whole.
+    ``kept_sha256`` of the remaining bytes. Null counts as empty; shorter texts and those
+    without a ``doc_id`` stay whole.
     """
     search = RepeatSearch(byte_values, length, max(1, length // 4), earlier_only=False, together=TOGETHER)
     names, long = ["n_bytes", "n_removed", "n_spans", "kept_sha256"], pa.int64()
