@@ -13,10 +13,10 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sandgrid.session import new_run_dir, table_path
+from sandgrid.session import materialise, new_run_dir, table_path
 
 #: Smaller payloads are stored again rather than referred to.
 MIN_SHARED_BYTES = 100
@@ -210,17 +210,34 @@ def read_payloads(records: DataFrame) -> DataFrame:
     return single.unionByName(segmented).mapInArrow(decode, "record_id string, record_type string, refers_to string, payload binary")
 
 
-def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write all ``pages`` to WARC archives, read them back and describe every page's payload."""
+def _page_of(record: str) -> Column:
+    """The page id inside a record id; null for a page without one."""
+    return F.split(record, ":")[2].try_cast("long")
+
+
+def archive_and_describe(pages: DataFrame) -> DataFrame:
+    """Write ``pages`` to WARC archives, read them back and describe every page's payload.
+
+    Returns ``page_id``, ``payload_bytes``, ``payload_digest`` (SHA-256), ``record_type`` and
+    ``refers_to``, the page that a revisit refers to. Null html is an empty payload, and a page
+    without an id is always a response. Rows equal in id and payload are one page.
+    """
+    spark = pages.sparkSession
     path = new_run_dir(spark, "warc")
-    write_archives(spark.read.parquet(table_path(source_dir, "pages")), path)
+    write_archives(pages, path)
     found = read_payloads(read_records(spark, path)).select(
         "record_id", "record_type", "refers_to", F.length("payload").cast("long").alias("payload_bytes"), F.sha2("payload", 256).alias("payload_digest")
     )
-    page_of = lambda column: F.split(column, ":")[2].cast("long")
+    # Only lengths and digests are kept, so the archives are read once for both kinds of record.
+    found = materialise(found.dropDuplicates(["record_id"]), "warc-payloads")
     responses = found.filter("record_type = 'response'")
     revisits = found.filter("record_type = 'revisit'").select("record_id", "record_type", "refers_to")
     origins = responses.select(F.col("record_id").alias("refers_to"), "payload_bytes", "payload_digest")
     return responses.unionByName(revisits.join(origins, "refers_to")).select(
-        page_of("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page_of("refers_to").alias("refers_to")
+        _page_of("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", _page_of("refers_to").alias("refers_to")
     )
+
+
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payloads of all ``pages`` after a round trip through WARC archives."""
+    return archive_and_describe(spark.read.parquet(table_path(source_dir, "pages")))
