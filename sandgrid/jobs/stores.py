@@ -1,32 +1,28 @@
 """Merge jobs: persistent stores that deliveries are merged into.
 
-Each job merges a delivery into a versioned store (see :mod:`sandgrid.sources.snapshots`) and
-returns the store's latest snapshot. The registered runs merge the landed table into a store made
-for the run; a team points ``store`` at its shared table instead.
+Each job appends a delivery to a store (see :mod:`sandgrid.sources.deliveries`) and returns the
+store as it then stands. The registered runs merge the landed table into a store made for the run;
+a team points ``store`` at its shared table instead, and compacts that now and then.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sandgrid import schemas
 from sandgrid.jobs.sqlparts import CLEAN_SALES_COLUMNS, SALES_WITH, STAGED_COLUMN_LIST
 from sandgrid.plans import merges, sales
 from sandgrid.session import new_run_dir, table_path
-from sandgrid.sources import snapshots
 from sandgrid.sources.tables import read_fx_obs, read_rent_listings_raw, read_valuations
 
 
 def merge_fx_delivery(spark: SparkSession, obs: DataFrame, store: str) -> int:
-    """Merge FX observations into the latest-vintage store at ``store``; returns the new version."""
-    base = snapshots.latest_version(spark, store)
-    current = None if base is None else spark.read.schema(merges.FX_STORE).parquet(snapshots.snapshot_path(store, base))
-    return snapshots.write_next(merges.merge_fx_vintages(current, obs), store, base)
+    """Merge FX observations into the latest-vintage store at ``store``; returns the delivery's number."""
+    return merges.FX_TABLE.append(merges.fx_batch(obs), store)
 
 
 def read_fx_store(spark: SparkSession, store: str) -> DataFrame:
-    """The FX store's latest snapshot as published."""
-    return merges.fx_store_view(snapshots.read_latest(spark, store, merges.FX_STORE))
+    """The FX store as published."""
+    return merges.fx_store_view(merges.FX_TABLE.read(spark, store))
 
 
 def fx_latest_vintage(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -43,18 +39,15 @@ FX_LATEST_VINTAGE_SQL = (
 
 
 def upsert_clean_sales(spark: SparkSession, valuations: DataFrame, store: str) -> int:
-    """Clean a delivery of valuations and upsert it by ``procedure_id``; returns the new version."""
-    base = snapshots.latest_version(spark, store)
-    current = None if base is None else spark.read.schema(schemas.CLEAN_SALES).parquet(snapshots.snapshot_path(store, base))
-    merged = merges.upsert_by_key(current, sales.clean_sales(valuations), ["procedure_id"])
-    return snapshots.write_next(merged, store, base)
+    """Clean a delivery of valuations and upsert it by ``procedure_id``; returns the delivery's number."""
+    return merges.SALES_TABLE.append(sales.clean_sales(valuations).dropDuplicates(["procedure_id"]), store)
 
 
 def upsert_sales_clean(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned sales with one row per procedure id, as kept by the merged sales store."""
     store = f"{new_run_dir(spark, 'upsert_sales_clean')}/sales_store"
     upsert_clean_sales(spark, read_valuations(spark, table_path(source_dir, "valuations")), store)
-    return snapshots.read_latest(spark, store, schemas.CLEAN_SALES)
+    return merges.SALES_TABLE.read(spark, store)
 
 
 UPSERT_SALES_CLEAN_SQL = (
@@ -63,19 +56,15 @@ UPSERT_SALES_CLEAN_SQL = (
 
 
 def merge_listing_delivery(spark: SparkSession, listings_raw: DataFrame, store: str) -> int:
-    """Merge a delivery of scraped rows into the listing-history store; returns the new version."""
-    base = snapshots.latest_version(spark, store)
-    current = (
-        None if base is None else spark.read.schema(merges.LISTING_HISTORY).parquet(snapshots.snapshot_path(store, base))
-    )
-    return snapshots.write_next(merges.merge_listing_history(current, listings_raw), store, base)
+    """Merge a delivery of scraped rows into the listing-history store; returns the delivery's number."""
+    return merges.LISTING_TABLE.append(merges.listing_batch(listings_raw), store)
 
 
 def merge_listing_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per advertisement with its sighting history, as kept by the merged listing store."""
     store = f"{new_run_dir(spark, 'merge_listing_snapshots')}/listing_store"
     merge_listing_delivery(spark, read_rent_listings_raw(spark, table_path(source_dir, "rent_listings")), store)
-    return snapshots.read_latest(spark, store, merges.LISTING_HISTORY)
+    return merges.LISTING_TABLE.read(spark, store)
 
 
 MERGE_LISTING_SNAPSHOTS_SQL = (

@@ -9,7 +9,8 @@ Every merge here is order-independent and idempotent where the data says it shou
 * listing history keyed by the advertisement's own columns: counts add up (a batch merged twice
   is a repeated delivery), first and last dates are minima and maxima.
 
-Each merge is one shuffle of the store plus the batch on the table's key.
+A delivery is reduced to one row per key and appended; rows of several deliveries are brought
+together when the table is read or compacted (:mod:`sandgrid.sources.deliveries`).
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sandgrid.schemas import LISTING_COLUMNS, schema_of
+from sandgrid.schemas import CLEAN_SALES, LISTING_COLUMNS, schema_of
+from sandgrid.sources.deliveries import DELIVERY, DeliveryTable
 
 FX_STORE = schema_of(
     "series_id STRING, obs_date DATE, value DOUBLE, vintage_date DATE, vintage_dates ARRAY<DATE>"
@@ -42,25 +44,16 @@ def fx_batch(obs: DataFrame) -> DataFrame:
     )
 
 
-def merge_fx_vintages(store: DataFrame | None, obs: DataFrame) -> DataFrame:
-    """Store after merging ``obs``: the newest vintage's value per (series, month)."""
-    batch = fx_batch(obs)
-    if store is None:
-        return batch
-    s, b = store.alias("s"), batch.alias("b")
-    joined = s.join(b, ["series_id", "obs_date"], "full_outer")
-    newer = F.col("b.vintage_date").isNotNull() & (
-        F.col("s.vintage_date").isNull() | (F.col("b.vintage_date") > F.col("s.vintage_date"))
-    )
-    empty = F.array().cast("array<date>")
-    return joined.select(
-        "series_id",
-        "obs_date",
-        F.when(newer, F.col("b.value")).otherwise(F.col("s.value")).alias("value"),
-        F.when(newer, F.col("b.vintage_date")).otherwise(F.col("s.vintage_date")).alias("vintage_date"),
-        F.array_sort(
-            F.array_union(F.coalesce(F.col("s.vintage_dates"), empty), F.coalesce(F.col("b.vintage_dates"), empty))
-        ).alias("vintage_dates"),
+def latest_vintages(rows: DataFrame) -> DataFrame:
+    """Rows of several deliveries in store form merged: the newest vintage's value per (series, month).
+
+    Of equal vintages the one delivered first stays.
+    """
+    order = F.when(F.col("vintage_date").isNotNull(), F.struct("vintage_date", -F.col(DELIVERY)))
+    return rows.groupBy("series_id", "obs_date").agg(
+        F.max_by("value", order).alias("value"),
+        F.max("vintage_date").alias("vintage_date"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("vintage_dates")))).alias("vintage_dates"),
     )
 
 
@@ -71,14 +64,11 @@ def fx_store_view(store: DataFrame) -> DataFrame:
     )
 
 
-def upsert_by_key(store: DataFrame | None, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Store after inserting new keys of ``batch`` and replacing matched ones (one row per key)."""
-    keys = list(key)
-    incoming = batch.dropDuplicates(keys)
-    if store is None:
-        return incoming
-    kept = store.join(incoming.select(*keys), keys, "left_anti")
-    return kept.unionByName(incoming)
+def latest_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per ``key`` the row that was delivered last."""
+    values = [c for c in rows.columns if c not in (*key, DELIVERY)]
+    last = rows.groupBy(*key).agg(F.max_by(F.struct(*values), DELIVERY).alias("last"))
+    return last.select(*key, "last.*")
 
 
 def listing_batch(listings_raw: DataFrame) -> DataFrame:
@@ -91,15 +81,16 @@ def listing_batch(listings_raw: DataFrame) -> DataFrame:
     )
 
 
-def merge_listing_history(store: DataFrame | None, listings_raw: DataFrame) -> DataFrame:
-    """History after merging a delivery: sightings add up, first/last dates widen."""
-    batch = listing_batch(listings_raw)
-    if store is None:
-        return batch
-    both = store.unionByName(batch)
-    return both.groupBy(*LISTING_COLUMNS).agg(
+def add_sightings(rows: DataFrame) -> DataFrame:
+    """History over several deliveries: sightings add up, first/last dates widen."""
+    return rows.groupBy(*LISTING_COLUMNS).agg(
         F.sum("times_seen").alias("times_seen"),
         F.min("first_posted").alias("first_posted"),
         F.max("last_posted").alias("last_posted"),
         F.max("last_scraped_at").alias("last_scraped_at"),
     )
+
+
+FX_TABLE = DeliveryTable(FX_STORE, latest_vintages)
+SALES_TABLE = DeliveryTable(CLEAN_SALES, lambda rows: latest_per_key(rows, ["procedure_id"]))
+LISTING_TABLE = DeliveryTable(LISTING_HISTORY, add_sightings)

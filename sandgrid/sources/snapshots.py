@@ -28,21 +28,18 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
 
 
-def latest_version(spark: SparkSession, root: str) -> int | None:
-    """Highest complete snapshot version under ``root``, or None when there is none."""
+def complete_versions(spark: SparkSession, root: str, prefix: str = _PREFIX) -> list[int]:
+    """Versions of all complete folders ``prefix`` + number under ``root``, in order."""
     fs, hpath, jvm = _fs(spark, root)
     if not fs.exists(hpath):
-        return None
-    best = None
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if not name.startswith(_PREFIX):
-            continue
-        marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        if fs.exists(marker):
-            version = int(name[len(_PREFIX):])
-            best = version if best is None or version > best else best
-    return best
+        return []
+    folders = [s.getPath() for s in fs.listStatus(hpath) if s.getPath().getName().startswith(prefix)]
+    return sorted(int(f.getName()[len(prefix):]) for f in folders if fs.exists(jvm.org.apache.hadoop.fs.Path(f, "_SUCCESS")))
+
+
+def latest_version(spark: SparkSession, root: str) -> int | None:
+    """Highest complete snapshot version under ``root``, or None when there is none."""
+    return max(complete_versions(spark, root), default=None)
 
 
 def snapshot_path(root: str, version: int) -> str:

@@ -9,11 +9,12 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from sandgrid import schemas
 from sandgrid.jobs import sales as sales_jobs
 from sandgrid.jobs import stores
 from sandgrid.plans import merges, sales
+from sandgrid.schemas import schema_of
 from sandgrid.sources import sinks, snapshots
+from sandgrid.sources.deliveries import DeliveryTable
 from sandgrid.sources.tables import read_fx_obs, read_rent_listings_raw, read_valuations
 
 from helpers import as_bag
@@ -29,18 +30,19 @@ def test_fx_vintages_merge_in_any_batching(spark, small_dir):
     stores.merge_fx_delivery(spark, obs, one)
     many = f"{tempfile.mkdtemp()}/fx"
     late, early = obs.where(F.col("vintage_date") >= dt.date(2019, 1, 1)), obs.where(F.col("vintage_date") < dt.date(2019, 1, 1))
-    for batch in (late, early, late):  # newer first, then older, then a rerun
-        stores.merge_fx_delivery(spark, batch, many)
+    # newer first, then older, then a rerun
+    assert [stores.merge_fx_delivery(spark, batch, many) for batch in (late, early, late)] == [1, 2, 3]
     assert _bag(stores.read_fx_store(spark, one)) == _bag(stores.read_fx_store(spark, many))
-    assert snapshots.latest_version(spark, many) == 3
 
 
 def test_an_older_vintage_never_replaces_a_newer_one(spark):
     new = spark.createDataFrame([("EXUSEU", dt.date(2020, 1, 1), 1.2, dt.date(2020, 3, 1))],
                                 "series_id string, obs_date date, value double, vintage_date date")
     old = spark.createDataFrame([("EXUSEU", dt.date(2020, 1, 1), 1.1, dt.date(2020, 2, 1))], new.schema)
-    store = merges.merge_fx_vintages(merges.merge_fx_vintages(None, new), old)
-    row = merges.fx_store_view(store).first()
+    store = f"{tempfile.mkdtemp()}/fx"
+    for obs in (new, old):
+        stores.merge_fx_delivery(spark, obs, store)
+    row = stores.read_fx_store(spark, store).first()
     assert (row.value, row.vintage_date, row.vintages) == (1.2, dt.date(2020, 3, 1), 2)
 
 
@@ -49,7 +51,7 @@ def test_sales_upsert_keeps_one_row_per_id_for_any_batching(spark, small_dir):
     store = f"{tempfile.mkdtemp()}/sales"
     for batch in (vals.where("procedure_id % 2 = 0"), vals, vals.where("procedure_id % 2 = 1")):
         stores.upsert_clean_sales(spark, batch, store)
-    got = snapshots.read_latest(spark, store, schemas.CLEAN_SALES)
+    got = merges.SALES_TABLE.read(spark, store)
     want = sales.clean_sales(vals).dropDuplicates(["procedure_id"])
     assert got.count() == got.select("procedure_id").distinct().count()
     assert _bag(got) == _bag(want)
@@ -60,7 +62,7 @@ def test_listing_history_counts_a_batch_merged_twice_twice(spark, small_dir):
     store = f"{tempfile.mkdtemp()}/hist"
     stores.merge_listing_delivery(spark, raw, store)
     stores.merge_listing_delivery(spark, raw, store)
-    got = snapshots.read_latest(spark, store, merges.LISTING_HISTORY)
+    got = merges.LISTING_TABLE.read(spark, store)
     assert got.agg(F.sum("times_seen")).first()[0] == 2 * raw.count()
     assert got.count() == merges.listing_batch(raw).count()
 
@@ -101,6 +103,19 @@ def test_listing_history_is_the_same_for_any_batching(spark, small_dir):
     late, early = raw.where("scraped_at >= '2024-07-01'"), raw.where("scraped_at < '2024-07-01'")
     for batch in (late, early):
         stores.merge_listing_delivery(spark, batch, split)
-    a = snapshots.read_latest(spark, whole, merges.LISTING_HISTORY)
-    b = snapshots.read_latest(spark, split, merges.LISTING_HISTORY)
-    assert _bag(a) == _bag(b)
+    assert _bag(merges.LISTING_TABLE.read(spark, whole)) == _bag(merges.LISTING_TABLE.read(spark, split))
+
+
+def test_a_compacted_store_reads_the_same_without_its_old_deliveries(spark):
+    table = DeliveryTable(schema_of("k BIGINT, v STRING"), lambda rows: merges.latest_per_key(rows, ["k"]))
+    root = f"{tempfile.mkdtemp()}/store"
+    assert table.read(spark, root).count() == 0 and table.compact(spark, root) is None
+    for rows in ([(1, "a"), (2, "b"), (None, "c")], [(2, None), (3, "d")]):
+        table.append(spark.createDataFrame(rows, table.schema), root)
+    want = as_bag([(1, "a"), (2, None), (None, "c"), (3, "d")])
+    assert as_bag(map(tuple, table.read(spark, root).collect())) == want
+    assert table.compact(spark, root) == 2
+    assert as_bag(map(tuple, table.read(spark, root).collect())) == want
+    assert all("/base/" in file for file in table.read(spark, root).inputFiles())
+    table.append(spark.createDataFrame([(1, "z")], table.schema), root)
+    assert {r.k: r.v for r in table.read(spark, root).collect()} == {1: "z", 2: None, None: "c", 3: "d"}
