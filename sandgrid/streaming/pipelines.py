@@ -11,7 +11,8 @@ and restart resumes where it left off. Sinks are exactly-once:
 * aggregations emit only the groups a micro-batch changed, with their running totals, into the
   folder of that batch id; a replayed batch overwrites its own folder. Each micro-batch writes
   rows in proportion to what it changed, never the whole result. Readers take, per key, the row
-  of the latest batch (:func:`read_result`).
+  of the latest batch (:func:`read_result`). Folding (:func:`fold_result`) writes that result down,
+  so that readers scan only the batches since.
 
 No watermark drops late rows: rows may arrive days after later-stamped rows, and files in any
 order, so the aggregation state keeps every group (days times cities, districts times months,
@@ -31,6 +32,7 @@ from sandgrid import schemas
 from sandgrid.functions.text import clean_text
 from sandgrid.plans import rentals, sales
 from sandgrid.schemas import LISTING_COLUMNS
+from sandgrid.sources.snapshots import complete_versions, latest_version, snapshot_path, write_next
 from sandgrid.sources.tables import nan_as_null
 
 
@@ -196,9 +198,16 @@ def read_result(spark: SparkSession, target: str, schema: T.StructType, keys: Se
     key is its current value. Keys compare with nulls equal. Empty when nothing was written yet.
     """
     with_batch = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-    if not _exists(spark, target):
+    folded = latest_version(spark, _folded(target)) or 0
+    since = [n for n in complete_versions(spark, target, "batch_id=") if n >= folded]
+    if not since and not folded:
         return spark.createDataFrame([], schema)
-    rows = spark.read.schema(with_batch).option("basePath", target).parquet(target)
+    rows = spark.createDataFrame([], with_batch)
+    if since:
+        rows = spark.read.schema(with_batch).option("basePath", target).parquet(*[f"{target}/batch_id={n}" for n in since])
+    if folded:
+        base = spark.read.schema(schema).parquet(snapshot_path(_folded(target), folded))
+        rows = rows.unionByName(base.withColumn("batch_id", F.lit(-1).cast("long")))
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("__v"))
     return latest.select(*[F.col(k) for k in keys], *[F.col(f"__v.{v}").alias(v) for v in values]).select(
@@ -206,10 +215,19 @@ def read_result(spark: SparkSession, target: str, schema: T.StructType, keys: Se
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+def _folded(target: str) -> str:
+    """Folder of folded results; version n covers the batches with ids below n."""
+    return f"{target.rstrip('/')}-folded"
+
+
+def fold_result(spark: SparkSession, target: str, schema: T.StructType, keys: Sequence[str]) -> None:
+    """Write the current result of an aggregation sink as one table that stands for its batches so far.
+
+    The stream may go on meanwhile. The batches' folders stay until someone removes them.
+    """
+    last = max(complete_versions(spark, target, "batch_id="), default=-1)
+    if last >= (latest_version(spark, _folded(target)) or 0):
+        write_next(read_result(spark, target, schema, keys), _folded(target), last)
 
 
 # Keys of each aggregation sink.

@@ -144,3 +144,25 @@ def test_sales_streams_match_the_batch_jobs_after_a_restart(spark):
 
 def _land_rows(folder, name, rows, schema):
     pq.write_table(pa.Table.from_pylist(rows, schema=schema), os.path.join(folder, name))
+
+
+def test_a_folded_result_reads_the_same_and_takes_later_batches(spark):
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    src, target, ckpt = (os.path.join(work, name) for name in ("landing", "counts", "ckpt"))
+    os.makedirs(src)
+
+    def counts():
+        return sorted(map(tuple, p.read_result(spark, target, p.DAY_COUNTS, p.DAY_COUNT_KEYS).collect()), key=repr)
+
+    assert counts() == []
+    p.fold_result(spark, target, p.DAY_COUNTS, p.DAY_COUNT_KEYS)
+    for name, rows in zip(("a.parquet", "b.parquet"), _batches(), strict=True):
+        _land(src, name, rows)
+        p.listing_counts_by_day_stream(p.read_stream(spark, src, schemas.RENT_LISTINGS), target, ckpt)
+        before = counts()
+        for _ in range(2):
+            p.fold_result(spark, target, p.DAY_COUNTS, p.DAY_COUNT_KEYS)
+            assert counts() == before
+        files = p.read_result(spark, target, p.DAY_COUNTS, p.DAY_COUNT_KEYS).inputFiles()
+        assert files and all("counts-folded" in file for file in files)
+    assert sum(row[-1] for row in counts()) == 7
