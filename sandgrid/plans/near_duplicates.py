@@ -11,7 +11,11 @@ listing gets a canonical key and listings are grouped by it:
 * bedrooms, bathrooms and the cleaned type and district.
 
 Inside a key, rents that follow each other within ``tolerance`` form a chain, and a chain is cut
-from its lowest rent up into groups that each span no more than ``tolerance``. Chains are found on logarithmic rent bands, of which a key has a bounded number however many listings it has.
+from its lowest rent up into groups that each span no more than ``tolerance``: a group starts at the
+first rent beyond the span of the one before. Only the highest advertisement of a chain can be left
+alone by that; it forms a group with those up to ``tolerance`` below it, which then stand in two
+groups. Chains are found on logarithmic rent bands, of which a key has a bounded number however many
+listings it has; only a chain wider than ``tolerance`` needs its distinct rents in one place.
 """
 
 from __future__ import annotations
@@ -45,6 +49,17 @@ def address_key(address: Column | str) -> Column:
     return F.nullif(F.array_join(F.array_sort(F.array_distinct(coded)), " "), F.lit(""))
 
 
+def _group_starts(rents: Column, widest: float) -> Column:
+    """Lowest rent of each group, for the ascending ``rents`` of a chain."""
+    return F.aggregate(
+        rents,
+        F.array().cast("array<double>"),
+        lambda starts, rent: F.when(
+            (F.size(starts) == 0) | (rent > F.element_at(starts, -1) * widest), F.concat(starts, F.array(rent))
+        ).otherwise(starts),
+    )
+
+
 _KEY = ["address_key", "Beds", "Baths", "type_key", "location_key"]
 
 
@@ -67,6 +82,7 @@ def near_duplicate_groups(listings: DataFrame, tolerance: float = RENT_TOLERANCE
     themselves by the key alone.
     """
     step = math.log1p(tolerance)
+    widest = (1 + tolerance) * (1 + 1e-9)  # rents exactly ``tolerance`` apart belong together
     rent = F.when(F.col("Rent") > 0, F.col("Rent"))
     ads = _advertisements(listings).withColumns(
         {"__key": F.xxhash64(*_KEY), "__rent": rent, "__band": F.coalesce(F.floor(F.log(rent) / step), F.lit(-(1 << 40)))}
@@ -77,21 +93,33 @@ def near_duplicate_groups(listings: DataFrame, tolerance: float = RENT_TOLERANCE
     )
     by_rent = Window.partitionBy("__key").orderBy("__band")
     previous = F.lag("__hi").over(by_rent)
-    starts = F.when(previous.isNull() | (F.col("__lo") > previous * (1 + tolerance)), F.col("__band"))
+    starts = F.when(previous.isNull() | (F.col("__lo") > previous * widest), F.col("__band"))
     chain = Window.partitionBy("__key", "__chain")
     chains = (
         bands.withColumn("__start", starts)
         .withColumn("__chain", F.last("__start", ignorenulls=True).over(by_rent))
-        .withColumns({"__base": F.min("__lo").over(chain), "__total": F.sum("__ads").over(chain)})
+        .withColumns({"__base": F.min("__lo").over(chain), "__top": F.max("__hi").over(chain), "__total": F.sum("__ads").over(chain)})
         .where(F.col("__total") > 1)
-        .select("__key", "__band", "__chain", "__base")
+        .select("__key", "__band", "__chain", "__base", "__top")
+    )
+    chained = ads.join(chains, ["__key", "__band"])
+    cuts = (
+        chained.where(F.col("__top") > F.col("__base") * widest)
+        .groupBy("__key", "__chain", "__top", "__rent")
+        .agg(F.count(F.lit(1)).alias("__ads"))
+        .groupBy("__key", "__chain")
+        .agg(
+            _group_starts(F.sort_array(F.collect_list("__rent")), widest).alias("__starts"),
+            F.max(F.when(F.col("__rent") == F.col("__top"), F.col("__ads"))).alias("__highest"),
+        )
     )
-    # Group 0 holds rents from the base to the tolerance above it, group 1 the next such span, and so on.
-    steps_up = F.log(F.col("__rent") / F.col("__base")) / step
-    part = F.greatest(F.ceil(steps_up - 1e-9) - 1, F.lit(0))
+    starts, rent, top = F.col("__starts"), F.col("__rent"), F.col("__top")
+    own = F.when(starts.isNull(), 0).otherwise(F.size(F.filter(starts, lambda start: start <= rent)) - 1)
+    alone = (F.element_at(starts, -1) == top) & (F.col("__highest") == 1)
+    joins_highest = F.when(alone & (rent < top) & (rent * widest >= top), F.size(starts) - 1)
     groups = (
-        ads.join(chains, ["__key", "__band"])
-        .withColumn("__part", part)
+        chained.join(cuts, ["__key", "__chain"], "left")
+        .withColumn("__part", F.explode(F.array_compact(F.array(own, joins_highest)).cast("array<long>")))
         .groupBy(*_KEY, "__chain", "__part")
         .agg(
             F.sum("copies").alias("listings"),

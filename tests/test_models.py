@@ -93,6 +93,15 @@ def test_a_long_chain_of_rents_is_cut_into_narrow_groups(spark):
     assert edge.variants == 2
 
 
+def test_no_advertisement_with_a_close_rent_is_lost_between_groups(spark):
+    # Made-up advertisements for the test.
+    def spans(*rents):
+        return sorted((g.min_rent, g.max_rent, g.variants) for g in _groups(spark, [_listing("Quay House", r) for r in rents]))
+
+    assert spans(100.0, 104.0, 108.5, 112.0) == [(100.0, 104.0, 2), (108.5, 112.0, 2)]
+    assert spans(100.0, 104.0, 108.0) == [(100.0, 104.0, 2), (104.0, 108.0, 2)]
+
+
 def test_advertisements_without_a_rent_are_grouped_among_themselves(spark):
     # Made-up advertisements for the test.
     g, = _groups(spark, [_listing("Quay House", None), _listing("House, Quay", 0.0), _listing("Quay House", 90000.0)])
