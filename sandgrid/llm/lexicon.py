@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-#: Shortest term that is also found with one letter missing, added or wrong.
-FUZZY_LETTERS = 5
+#: Shortest term that is also found with one letter missing, added or wrong, or two neighbours swapped.
+FUZZY_LETTERS = 4
 #: Words whose match is remembered, at most.
 KNOWN_WORDS = 300_000
 
@@ -11,21 +11,26 @@ KNOWN_WORDS = 300_000
 class Lexicon:
     """A trie of terms. A word matches a term that it starts with, or that it equals but for one edit.
 
-    The second kind is found by running the Levenshtein automaton of the word along the trie: its
+    An edit is a letter missing, added or wrong, or a swap of two neighbours. Swapped spellings of a
+    term are few and are looked up as they are. The others are found by running the Levenshtein automaton of the word along the trie: its
     state after a trie node is the row of edit distances between the node's prefix and every prefix
     of the word, and a branch ends when no distance in the row is within the limit.
     """
 
-    def __init__(self, terms: dict[str, float], exact: frozenset[str] = frozenset()):
-        """``terms`` with their weights; those in ``exact`` aren't matched with an edit."""
+    def __init__(self, terms: dict[str, float], exact: frozenset[str] = frozenset(), swapped: frozenset[str] = frozenset()):
+        """``terms`` with their weights; those in ``exact`` aren't matched with an edit, but for swaps if in ``swapped``."""
         self.terms = terms
         self.trie: dict = {}
         self.by_length: dict[int, set[str]] = {}
         # One edit leaves the first or the second half of a term whole.
         self.halves: dict[int, dict[str, set[int]]] = {}
         self.ends: dict[int, dict[str, set[int]]] = {}
+        self.swaps: dict[str, str] = {}
         for term in terms:
             self.by_length.setdefault(len(term), set()).add(term)
+            if len(term) >= FUZZY_LETTERS and (term not in exact or term in swapped):
+                for at in range(len(term) - 1):
+                    self.swaps.setdefault(term[:at] + term[at + 1] + term[at] + term[at + 2 :], term)
             if len(term) < FUZZY_LETTERS or term in exact:
                 continue
             node = self.trie
@@ -42,8 +47,8 @@ class Lexicon:
 
     def matches(self, words: set[str]) -> dict[str, tuple[str, int]]:
         """The words that stand for a term, each as :meth:`match` gives it."""
-        # Either the first or the last two letters of a match are those of its term.
-        near = [word for word in words if word[:2] in self.first or word[-2:] in self.last]
+        # Either the first or the last two letters of a match are those of its term, unless letters are swapped.
+        near = [word for word in words if word[:2] in self.first or word[-2:] in self.last or word in self.swaps]
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         for word in near:
@@ -52,10 +57,12 @@ class Lexicon:
         return {word: hit for word in near if (hit := self.known[word])}
 
     def match(self, word: str) -> tuple[str, int] | None:
-        """The term that ``word`` stands for and the number of edits between them."""
+        """The term that ``word`` stands for and 0 if it starts with it, 1 for a wrong letter, 2 for a swap."""
         for length, terms in self.by_length.items():
             if word[:length] in terms:
                 return word[:length], 0
+        if word in self.swaps:
+            return self.swaps[word], 2
         size = len(word)
         if any(size in parts.get(word[:n], ()) for n, parts in self.halves.items()) or any(
             size in parts.get(word[-n:], ()) for n, parts in self.ends.items()

@@ -38,12 +38,15 @@ QUOTE_MARKS = "\"“”„«»‘’"
 #: Words on either side of a term that are searched for signs of quotation.
 WINDOW = 6
 QUOTED_WEIGHT = 0.2
+#: A wrong letter may make another real word; swapped letters hardly ever do and count in full.
 EDITED_WEIGHT = 0.7
 #: Labelled documents that the model is fitted on, at most.
 TRAINING_ROWS = 20_000
 STEM_LETTERS = (4, 12)
 #: Share of clean documents among those with a stem, at most.
 MAX_CLEAN = 0.05
+#: Terms with fewer letters match with a wrong letter only if labelled clean documents show no such word.
+SURE_LETTERS = 5
 REJECT_SCORE = 0.7
 #: Bias and slopes for abuse and quotation where there are no labels to fit.
 DEFAULT_COEFFICIENTS = (-3.0, 6.0, -1.0)
@@ -55,8 +58,12 @@ _WORD = re.compile(r"\w+")
 class ToxicityModel:
     terms: dict[str, float]
     exact: frozenset[str]
+    swapped: frozenset[str]
     coefficients: tuple[float, float, float]
 
+    def lexicon(self) -> Lexicon:
+        return Lexicon(self.terms, self.exact, self.swapped)
+
     def score(self, features: np.ndarray) -> np.ndarray:
         bias, abuse, quoted = self.coefficients
         return 1 / (1 + np.exp(-np.clip(bias + abuse * features[:, 0] + quoted * features[:, 1], -30, 30)))
@@ -85,7 +92,7 @@ def term_amounts(text: str, lexicon: Lexicon) -> tuple[float, float]:
             before, after = lowered[near[0].start() : word.start()], lowered[word.end() : near[-1].end() + 1]
             marked = any(m in before for m in QUOTE_MARKS) and any(m in after for m in QUOTE_MARKS)
             quoted = marked or any(n[0] in REPORTING for n in near)
-            amounts[quoted] += lexicon.terms[hit[0]] * (EDITED_WEIGHT if hit[1] else 1.0)
+            amounts[quoted] += lexicon.terms[hit[0]] * (EDITED_WEIGHT if hit[1] == 1 else 1.0)
     return math.log1p(amounts[0] + QUOTED_WEIGHT * amounts[1]), math.log1p(amounts[1])
 
 
@@ -204,12 +211,17 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_R
     # Terms, and near misses of terms, that clean documents use are no sign of abuse here.
     misleading = {r.hit for r in uses if r.clean > MAX_CLEAN * r.n}
     terms = {term: weight for term, weight in terms.items() if f"0{term}" not in misleading}
-    model = ToxicityModel(terms, frozenset(term for term in terms if f"1{term}" in misleading), DEFAULT_COEFFICIENTS)
+    # Short terms have many real words one letter away, so a single clean use or a lack of labels rules that out.
+    used = {r.hit for r in uses if r.clean}
+    short = {term for term in terms if len(term) < SURE_LETTERS and (not clean or f"1{term}" in used)}
+    exact = frozenset(short | {term for term in terms if f"1{term}" in misleading or f"2{term}" in misleading})
+    swapped = frozenset(term for term in exact if f"2{term}" not in misleading)
+    model = ToxicityModel(terms, exact, swapped, DEFAULT_COEFFICIENTS)
     if not (toxic and clean):
         return model
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon = Lexicon(model.terms, model.exact)
+        lexicon = model.lexicon()
         for batch in batches:
             amounts = _amounts(batch.column(0), lexicon)
             yield pa.RecordBatch.from_arrays([batch.column(1), *map(pa.array, amounts.T)], ["toxic", "abuse", "quoted"])
@@ -222,7 +234,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1) for every row; null and empty texts score as texts without terms."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon = Lexicon(model.terms, model.exact)
+        lexicon = model.lexicon()
         for batch in batches:
             scores = model.score(_amounts(batch.column(1), lexicon))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], ["doc_id", "score"])
@@ -234,7 +246,7 @@ def reject_toxic(documents: DataFrame, model: ToxicityModel, limit: float = REJE
     """The rows of ``documents``, all columns, whose ``text`` scores below ``limit``."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon = Lexicon(model.terms, model.exact)
+        lexicon = model.lexicon()
         for batch in batches:
             scores = model.score(_amounts(batch.column(batch.schema.get_field_index("text")), lexicon))
             yield batch.filter(pa.array(scores < limit))
