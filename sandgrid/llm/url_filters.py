@@ -13,23 +13,29 @@ from pyspark.sql import functions as F
 
 _HOST = r"^(?i:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 _PATH = r"^(?i:[a-z][a-z0-9+.-]*:)?//[^/?#]*(/[^?#]*)"
-#: Labels of a host and parts of a path that patterns are looked up for, counted from the domain on.
-DEPTH = 8
 
 
-def url_patterns(url: Column) -> Column:
-    """Every pattern that matches ``url``: each parent domain, alone and with each leading path."""
+def url_patterns(url: Column, labels_listed: int, parts_listed: int) -> Column:
+    """Every pattern that matches ``url``: each parent domain, alone and with each leading path.
+
+    Patterns with more host labels or path parts than ``labels_listed`` and ``parts_listed`` are left out.
+    """
     labels = F.split(F.rtrim(F.lower(F.regexp_extract(url, _HOST, 1)), F.lit(".")), r"\.")
     parts = F.array_remove(F.split(F.regexp_extract(url, _PATH, 1), "/"), "")
     hosts = F.transform(
-        F.sequence(F.lit(1), F.least(F.size(labels), F.lit(DEPTH))), lambda n: F.array_join(F.slice(labels, -n, n), ".")
+        F.sequence(F.lit(1), F.least(F.size(labels), F.lit(labels_listed))), lambda n: F.array_join(F.slice(labels, -n, n), ".")
     )
     paths = F.transform(
-        F.sequence(F.lit(0), F.least(F.size(parts), F.lit(DEPTH))), lambda n: F.array_join(F.concat(F.array(F.lit("")), F.slice(parts, 1, n)), "/")
+        F.sequence(F.lit(0), F.least(F.size(parts), F.lit(parts_listed))), lambda n: F.array_join(F.concat(F.array(F.lit("")), F.slice(parts, 1, n)), "/")
     )
     return F.flatten(F.transform(hosts, lambda host: F.transform(paths, lambda path: F.concat(host, path))))
 
 
+def _pattern() -> Column:
+    """The column ``pattern`` of a list in the form in which URLs are looked up."""
+    return F.rtrim(F.lower(F.trim("pattern")), F.lit("/"))
+
+
 def validity_intervals(changes: DataFrame) -> DataFrame:
     """``list_name``, ``pattern`` and the array ``active`` of intervals (``since``, ``until``).
 
@@ -38,10 +44,9 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
     at one time a removal counts last. Rows with a null among these or another action are ignored.
     """
     changes = changes.filter("action in ('add', 'remove')").dropna(subset=["list_name", "pattern", "listed_at"])
-    pattern = F.rtrim(F.lower(F.trim("pattern")), F.lit("/"))
     in_time = Window.partitionBy("list_name", "pattern").orderBy("listed_at", "action")
     return (
-        changes.select("list_name", pattern.alias("pattern"), "action", "listed_at")
+        changes.select("list_name", _pattern().alias("pattern"), "action", "listed_at")
         .distinct()
         .withColumn("until", F.lead("listed_at").over(in_time))
         .filter("action = 'add' and (until is null or until > listed_at)")
@@ -50,6 +55,14 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
     )
 
 
+def _deepest(patterns: DataFrame) -> tuple[int, int]:
+    """The most host labels and the most path parts that a pattern has."""
+    parts = F.split("pattern", "/")
+    labels = F.size(F.split(parts[0], r"\."))
+    most = patterns.agg(F.max(labels).alias("labels"), F.max(F.size(parts) - 1).alias("parts")).first()
+    return most.labels or 1, most.parts or 0
+
+
 def filter_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     """``captures`` (``capture_id``, ``url``, ``fetched_at``) with ``blocked`` and ``blocked_by``.
 
@@ -58,11 +71,13 @@ def filter_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     of a list travel in one row, so a capture meets each pattern once however often it changed.
     """
     captures = captures.select("capture_id", "url", "fetched_at")
-    keys = captures.dropna().withColumn("pattern", F.explode(F.array_distinct(url_patterns(F.col("url")))))
+    intervals = validity_intervals(changes)
+    patterns = url_patterns(F.col("url"), *_deepest(changes.select(_pattern().alias("pattern"))))
+    keys = captures.dropna().withColumn("pattern", F.explode(F.array_distinct(patterns)))
     at = F.col("fetched_at")
     holds = F.exists("active", lambda i: (i["since"] <= at) & (i["until"].isNull() | (at < i["until"])))
     hits = (
-        keys.join(validity_intervals(changes), "pattern")
+        keys.join(intervals, "pattern")
         .filter(holds)
         .groupBy("capture_id", "url", "fetched_at")
         .agg(F.array_sort(F.collect_set("list_name")).alias("blocked_by"))
