@@ -87,16 +87,25 @@ def heavy_hitters(df: DataFrame, column: str, k: int, count_name: str, support:
     """The ``k`` most frequent values of ``column`` with their row counts.
 
     A frequent-items sketch finds every value in more than ``support`` of the rows, and those are
-    counted exactly. Where fewer than ``k`` values are so frequent, all values are counted.
+    counted exactly. The sketch returns rarer values too, which don't count as found. Where fewer than
+    ``k`` values are so frequent, all values are counted.
     """
     found = df.select(column).stat.freqItems([column], support).first()
     candidates = [value for value in found[0] or [] if value is not None]
     rows = df.filter(F.col(column).isNotNull())
+
+    def top(rows: DataFrame) -> DataFrame:
+        counted = rows.groupBy(column).agg(F.count(F.lit(1)).alias(count_name))
+        return counted.orderBy(F.col(count_name).desc(), F.col(column).asc()).limit(k)
+
     if len(candidates) >= k:
         chosen = df.sparkSession.createDataFrame([(value,) for value in candidates], df.select(column).schema)
-        rows = rows.join(broadcast_bounded(chosen, f"at most {int(1 / support)} sketch candidates"), column, "left_semi")
-    counted = rows.groupBy(column).agg(F.count(F.lit(1)).alias(count_name))
-    return counted.orderBy(F.col(count_name).desc(), F.col(column).asc()).limit(k)
+        highest = top(rows.join(broadcast_bounded(chosen, f"at most {int(1 / support)} sketch candidates"), column, "left_semi"))
+        least = support * df.count()
+        found = highest.collect()
+        if len(found) == k and found[-1][count_name] > least:
+            return df.sparkSession.createDataFrame(found, highest.schema)
+    return top(rows)
 
 
 def distinct_count_by_cleaned_key(

@@ -151,3 +151,9 @@ def test_exact_quantile_without_groups(spark):
     values = [v for _, v in rows if v is not None]
     assert len(got) == 1 and got[0].n == len(values)
     assert math.isclose(got[0].x, float(np.median(values)))
+
+
+def test_heavy_hitters_below_the_support_are_counted_among_all_values(spark):
+    values = ["a"] * 3 + ["b"] * 2 + [f"v{i:03}" for i in range(500)]
+    df = spark.createDataFrame([(v,) for v in values], "address string").coalesce(1)
+    assert [tuple(r) for r in heavy_hitters(df, "address", 2, "n", support=0.1).collect()] == [("a", 3), ("b", 2)]
