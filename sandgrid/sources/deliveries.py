@@ -38,8 +38,11 @@ class DeliveryTable:
 
     def read(self, spark: SparkSession, root: str) -> DataFrame:
         """The table as of its last delivery, one row per key; empty before the first one."""
+        return self._read_until(spark, root, latest_version(spark, f"{root}/deliveries"))
+
+    def _read_until(self, spark: SparkSession, root: str, last: int | None) -> DataFrame:
         base = latest_version(spark, f"{root}/base")
-        since = [v for v in complete_versions(spark, f"{root}/deliveries") if v > (base or 0)]
+        since = [v for v in complete_versions(spark, f"{root}/deliveries") if (base or 0) < v <= (last or 0)]
         parts = [self._scan(spark, f"{root}/{kind}", found) for kind, found in (("base", [base] if base else []), ("deliveries", since)) if found]
         if not parts:
             return spark.createDataFrame([], self.schema)
@@ -51,7 +54,7 @@ class DeliveryTable:
         """Write the current table as the new base; returns the last delivery in it, if there is one."""
         last = latest_version(spark, f"{root}/deliveries")
         if last is not None and last != latest_version(spark, f"{root}/base"):
-            write_next(self.read(spark, root), f"{root}/base", last - 1)
+            write_next(self._read_until(spark, root, last), f"{root}/base", last - 1, unless_newer=True)
         return last
 
     def _scan(self, spark: SparkSession, folder: str, versions: list[int]) -> DataFrame:

@@ -52,16 +52,18 @@ def publish_partitioned(df: DataFrame, path: str, column: str) -> None:
     Each publish writes its partitions to a folder of its own. A small manifest names the folder that
     holds each partition; its next version makes all new partitions visible in one step, and a failed
     publish leaves the table as it was. Rows of a partition are gathered before the write, so that it
-    gets few, well-filled files. Read the table with :func:`read_partitioned`.
+    gets few, well-filled files. Publishes may overlap: one that finds a newer manifest adds its folder
+    to that one. Read the table with :func:`read_partitioned`.
     """
     spark, run = df.sparkSession, f"{_PUBLISH}={uuid.uuid4().hex}"
     df.hint("rebalance", column).write.partitionBy(column).parquet(f"{path}/data/{run}")
-    version = latest_version(spark, f"{path}/manifest")
-    folders = _published_folders(spark, path, version) | {
-        name: run for name in subfolders(spark, f"{path}/data/{run}") if name.startswith(f"{column}=")
-    }
-    manifest = spark.createDataFrame(sorted(folders.items()), "partition string, publish string")
-    write_next(manifest.coalesce(1), f"{path}/manifest", version)
+    own = {name: run for name in subfolders(spark, f"{path}/data/{run}") if name.startswith(f"{column}=")}
+    written = None
+    while written is None:
+        version = latest_version(spark, f"{path}/manifest")
+        folders = _published_folders(spark, path, version) | own
+        manifest = spark.createDataFrame(sorted(folders.items()), "partition string, publish string")
+        written = write_next(manifest.coalesce(1), f"{path}/manifest", version, unless_newer=True)
 
 
 def _published_folders(spark: SparkSession, path: str, version: int | None) -> dict[str, str]:

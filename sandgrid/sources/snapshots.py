@@ -2,14 +2,18 @@
 
 A merge reads the current table and writes the merged result. Spark cannot overwrite a folder it
 is reading from, and an overwrite that dies half-way would lose the table, so every merge writes
-a new numbered folder ``snapshot=NNNNNNNN`` next to the old ones. A snapshot counts only once its
-``_SUCCESS`` marker exists, which Spark's commit protocol writes last; readers always take the
-highest complete snapshot. A merge that is retried rewrites the same version from the same
-predecessor, so the result is the same.
+a new folder, which becomes ``snapshot=NNNNNNNN`` next to the old ones when it is complete. A
+snapshot counts only with its ``_SUCCESS`` marker, which Spark's commit protocol writes last;
+readers always take the highest complete snapshot.
+
+Several writers may work at once. A folder gets its number by a rename that never replaces another
+folder, so writers that finish together get numbers of their own and none is lost.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -54,8 +58,28 @@ def read_latest(spark: SparkSession, root: str, schema: T.StructType) -> DataFra
     return spark.read.schema(schema).parquet(snapshot_path(root, version))
 
 
-def write_next(df: DataFrame, root: str, base_version: int | None) -> int:
-    """Write ``df`` as the snapshot after ``base_version``; returns the new version."""
+def write_next(df: DataFrame, root: str, base_version: int | None, unless_newer: bool = False) -> int | None:
+    """Write ``df`` as the first free snapshot after ``base_version``; returns its version.
+
+    With ``unless_newer`` nothing is added, and the result is None, when another writer has completed a
+    snapshot after ``base_version`` meanwhile: for tables whose next version depends on the last one.
+    """
+    spark, staged = df.sparkSession, f"{root.rstrip('/')}/_writing-{uuid.uuid4().hex}"
+    df.write.parquet(staged)
+    fs, source, jvm = _fs(spark, staged)
     version = (base_version or 0) + 1
-    df.write.mode("overwrite").parquet(snapshot_path(root, version))
-    return version
+    while True:
+        target = jvm.org.apache.hadoop.fs.Path(snapshot_path(root, version))
+        moved = fs.rename(source, target)
+        # A rename to a folder that exists moves the source into it, where readers don't see it.
+        inside = jvm.org.apache.hadoop.fs.Path(target, source.getName())
+        if fs.exists(inside):
+            source = inside
+        elif moved:
+            return version
+        elif not fs.exists(target):
+            raise OSError(f"cannot rename {source} to {target}")
+        if unless_newer and fs.exists(jvm.org.apache.hadoop.fs.Path(target, "_SUCCESS")):
+            fs.delete(source, True)
+            return None
+        version += 1

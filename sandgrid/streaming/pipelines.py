@@ -227,7 +227,7 @@ def fold_result(spark: SparkSession, target: str, schema: T.StructType, keys: Se
     """
     last = max(complete_versions(spark, target, "batch_id="), default=-1)
     if last >= (latest_version(spark, _folded(target)) or 0):
-        write_next(read_result(spark, target, schema, keys), _folded(target), last)
+        write_next(read_result(spark, target, schema, keys), _folded(target), last, unless_newer=True)
 
 
 # Keys of each aggregation sink.

@@ -13,7 +13,7 @@ from sandgrid.jobs import sales as sales_jobs
 from sandgrid.jobs import stores
 from sandgrid.plans import merges, sales
 from sandgrid.schemas import schema_of
-from sandgrid.sources import sinks, snapshots
+from sandgrid.sources import deliveries, sinks, snapshots
 from sandgrid.sources.deliveries import DeliveryTable
 from sandgrid.sources.tables import read_fx_obs, read_rent_listings_raw, read_valuations
 
@@ -119,3 +119,24 @@ def test_a_compacted_store_reads_the_same_without_its_old_deliveries(spark):
     assert all("/base/" in file for file in table.read(spark, root).inputFiles())
     table.append(spark.createDataFrame([(1, "z")], table.schema), root)
     assert {r.k: r.v for r in table.read(spark, root).collect()} == {1: "z", 2: None, None: "c", 3: "d"}
+
+
+def test_overlapping_deliveries_are_all_kept(spark, monkeypatch):
+    table = DeliveryTable(schema_of("k BIGINT, v STRING"), lambda rows: merges.latest_per_key(rows, ["k"]))
+    root = f"{tempfile.mkdtemp()}/store"
+    # Every writer looks for the last delivery before any other has finished.
+    monkeypatch.setattr(deliveries, "latest_version", lambda spark, folder: None)
+    numbers = [table.append(spark.createDataFrame([(k, "a")], table.schema), root) for k in range(3)]
+    monkeypatch.undo()
+    assert numbers == [1, 2, 3]
+    assert sorted(r.k for r in table.read(spark, root).collect()) == [0, 1, 2]
+
+
+def test_overlapping_publishes_are_all_kept(spark, monkeypatch):
+    path, schema = f"{tempfile.mkdtemp()}/published", schema_of("v STRING, year INT")
+    sinks.publish_partitioned(spark.createDataFrame([("a", 2020), ("b", 2021)], schema), path, "year")
+    # The second publish looks for the manifest before the first one has written it.
+    first_look = iter([None])
+    monkeypatch.setattr(sinks, "latest_version", lambda spark, folder: next(first_look, snapshots.latest_version(spark, folder)))
+    sinks.publish_partitioned(spark.createDataFrame([("c", 2021), ("d", 2022)], schema), path, "year")
+    assert as_bag(map(tuple, sinks.read_partitioned(spark, path, schema).collect())) == as_bag([("a", 2020), ("c", 2021), ("d", 2022)])
