@@ -23,14 +23,14 @@ from sandgrid.jobs.sqlparts import (
     SALES_WITH,
 )
 from sandgrid.operators.profile import null_counts
-from sandgrid.plans import audits
+from sandgrid.plans import audits, portal_ads
 from sandgrid.plans import rental_reports as reports
 from sandgrid.plans import rentals as plan
 from sandgrid.session import checkpointed, new_run_dir, table_path
 from sandgrid.sources import sinks
 from sandgrid.sources.catalog import replace_view, run_sql
 from sandgrid.sources.csv_ingest import landed_table
-from sandgrid.sources.tables import read_rent_listings, read_valuations
+from sandgrid.sources.tables import read_portal_ads, read_rent_listings, read_valuations
 
 STAGED_WITH = f"WITH {LISTINGS_CTE}, {STAGED_CTE}"
 CLEAN_RENTAL_COLUMNS = ", ".join(f.name for f in schemas.CLEAN_RENTALS.fields)
@@ -409,3 +409,35 @@ CLEANING_STAGE_COUNTS_SQL = (
     "UNION ALL SELECT 'rentals', 'distinct', (SELECT count(*) FROM dist) "
     "UNION ALL SELECT 'rentals', 'clean', (SELECT count(*) FROM dist WHERE Latitude IS NOT NULL AND Longitude IS NOT NULL)"
 )
+
+
+def match_portal_ads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each partner-portal advertisement with the scraped listings of the same home and the best of them."""
+    ads = read_portal_ads(spark, table_path(source_dir, "portal_ads"))
+    return portal_ads.match_portal_ads(ads, scraped_listings(spark, source_dir))
+
+
+def _home_sql(table: str) -> str:
+    def letters_and_digits(column: str) -> str:
+        return f"regexp_replace(lower({column}), '[^\\p{{L}}\\p{{Nd}}]', '', 'g')"
+
+    return (
+        f"SELECT *, {letters_and_digits('Location')} AS district, {letters_and_digits('Type')} AS kind, "
+        f"regexp_extract_all({letters_and_digits('Address')}, '\\p{{Nd}}+') AS numbers, "
+        f"regexp_replace({letters_and_digits('Address')}, '\\p{{Nd}}', '', 'g') AS letters FROM {table}"
+    )
+
+
+# Compares every advertisement with every listing of the same district, type, rooms and numbers.
+MATCH_PORTAL_ADS_SQL = (
+    f"WITH ads AS ({_home_sql('portal_ads')}), homes AS ({_home_sql('rent_listings')}), "
+    "pairs AS (SELECT ads.ad_id, levenshtein(ads.letters, homes.letters) AS edits, abs(ads.Rent - homes.Rent) AS difference, "
+    "homes.Address AS listing_address, homes.Rent AS listing_rent FROM ads JOIN homes ON ads.district = homes.district "
+    "AND ads.kind = homes.kind AND ads.numbers = homes.numbers AND ads.Beds IS NOT DISTINCT FROM homes.Beds "
+    "AND ads.Baths IS NOT DISTINCT FROM homes.Baths WHERE NOT isnan(ads.Rent) AND NOT isnan(homes.Rent) "
+    "AND 20 * abs(ads.Rent - homes.Rent) <= greatest(ads.Rent, homes.Rent)), "
+    "best AS (SELECT ad_id, count(*) AS listings, first({edits: edits, address: listing_address, rent: listing_rent} "
+    "ORDER BY edits, difference, listing_address COLLATE C, listing_rent) AS b FROM pairs WHERE edits <= 2 GROUP BY 1) "
+    "SELECT portal_ads.ad_id, portal, coalesce(listings, 0) AS listings, CAST(b.edits AS INTEGER) AS edits, "
+    "b.address AS listing_address, b.rent AS listing_rent FROM portal_ads LEFT JOIN best ON best.ad_id = portal_ads.ad_id"
+)

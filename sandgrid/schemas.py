@@ -49,6 +49,11 @@ RENT_LISTINGS = _schema(
     "Latitude DOUBLE, Longitude DOUBLE, scraped_at TIMESTAMP_NTZ"
 )
 
+PORTAL_ADS = _schema(
+    "ad_id BIGINT, portal STRING, Address STRING, Rent DOUBLE, Beds INT, Baths INT, Type STRING, "
+    "Area_in_sqft DOUBLE, Location STRING, City STRING"
+)
+
 FX_OBS = _schema("series_id STRING, obs_date DATE, value DOUBLE, vintage_date DATE")
 
 RENT_INDEX_MONTHLY = _schema(
@@ -81,6 +86,7 @@ CLEAN_RENTALS = T.StructType(
 TABLES = {
     "valuations": VALUATIONS,
     "rent_listings": RENT_LISTINGS,
+    "portal_ads": PORTAL_ADS,
     "fx_obs": FX_OBS,
     "rent_index_monthly": RENT_INDEX_MONTHLY,
 }

@@ -63,6 +63,11 @@ def read_rent_listings_raw(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet(spark, path, schemas.RENT_LISTINGS)
 
 
+def read_portal_ads(spark: SparkSession, path: str) -> DataFrame:
+    """Advertisements of the partner portals with NaN read as null."""
+    return nan_as_null(read_parquet(spark, path, schemas.PORTAL_ADS))
+
+
 def read_fx_obs(spark: SparkSession, path: str) -> DataFrame:
     """Downloaded exchange-rate observations (one row per series, month and vintage)."""
     return nan_as_null(read_parquet(spark, path, schemas.FX_OBS))

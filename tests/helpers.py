@@ -6,7 +6,7 @@ import math
 
 import duckdb
 
-TABLES = ("valuations", "rent_listings", "fx_obs", "rent_index_monthly")
+TABLES = ("valuations", "rent_listings", "portal_ads", "fx_obs", "rent_index_monthly")
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
