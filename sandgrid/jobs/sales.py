@@ -23,6 +23,7 @@ from sandgrid.jobs.sqlparts import (
 from sandgrid.functions.dates import date_form_sql, parse_date_sql
 from sandgrid.functions.text import clean_text_sql
 from sandgrid.operators.profile import null_counts
+from sandgrid.plans import price_checks
 from sandgrid.plans import sales as plan
 from sandgrid.plans import sales_reports as reports
 from sandgrid.session import new_run_dir, table_path
@@ -359,6 +360,43 @@ SALES_AREA_YEAR_ROLLUP_SQL = (
 )
 
 
+def mix_adjusted_price_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly sale price index that a changing mix of districts and sub-types doesn't move."""
+    return price_checks.mix_adjusted_price_index(_analysis(spark, source_dir))
+
+
+MIX_ADJUSTED_PRICE_INDEX_SQL = (
+    f"{SALES_WITH.replace('WITH ', 'WITH RECURSIVE ', 1)}, strata AS (SELECT year, area_name_en AS area, "
+    "property_sub_type_en AS kind, median(worth_per_sqft) AS price, count(*) AS n FROM analysis WHERE worth_per_sqft > 0 "
+    "GROUP BY 1, 2, 3), years AS (SELECT year, CAST(sum(n) AS BIGINT) AS sales, lag(year) OVER (ORDER BY year) AS earlier, "
+    "row_number() OVER (ORDER BY year) AS i FROM strata GROUP BY 1), "
+    "links AS (SELECT y.i, count(b.price) AS matched, "
+    "exp(sum((a.n + b.n) * ln(a.price / b.price)) / sum(a.n + b.n)) AS link FROM years y JOIN strata a ON a.year = y.year "
+    "LEFT JOIN strata b ON b.year = y.earlier AND b.area = a.area AND b.kind = a.kind GROUP BY 1), "
+    "chain AS (SELECT CAST(1 AS BIGINT) AS i, CAST(100 AS DOUBLE) AS price_index UNION ALL "
+    "SELECT links.i, coalesce(price_index * link, 100) FROM chain JOIN links ON links.i = chain.i + 1) "
+    "SELECT year, sales, CASE WHEN earlier IS NOT NULL THEN matched END AS matched_strata, price_index "
+    "FROM years JOIN links USING (i) JOIN chain USING (i)"
+)
+
+
+def sales_price_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned sales whose worth per square foot is far from that of their peers."""
+    return price_checks.sales_price_outliers(_analysis(spark, source_dir))
+
+
+SALES_PRICE_OUTLIERS_SQL = (
+    f"{SALES_WITH}, s AS (SELECT *, CASE WHEN actual_area <> 0 THEN actual_worth / actual_area WHEN actual_area = 0 "
+    "AND actual_worth > 0 THEN CAST('inf' AS DOUBLE) WHEN actual_area = 0 AND actual_worth < 0 THEN CAST('-inf' AS DOUBLE) END "
+    "AS psf FROM analysis), q AS (SELECT year, area_name_en, property_sub_type_en, quantile_cont(psf, 0.25) AS q1, "
+    "quantile_cont(psf, 0.75) AS q3 FROM s WHERE isfinite(psf) GROUP BY 1, 2, 3) "
+    "SELECT procedure_id, year, area_name_en, property_sub_type_en, actual_area, actual_worth, psf AS worth_per_sqft, "
+    "q1 - 3 * (q3 - q1) AS lower_limit, q3 + 3 * (q3 - q1) AS upper_limit FROM s LEFT JOIN q "
+    "USING (year, area_name_en, property_sub_type_en) WHERE isinf(psf) OR psf < q1 - 3 * (q3 - q1) - 1e-9 * abs(q1 - 3 * (q3 - q1)) "
+    "OR psf > q3 + 3 * (q3 - q1) + 1e-9 * abs(q3 + 3 * (q3 - q1))"
+)
+
+
 def approx_worth_quantiles_by_area(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of worth per square foot per district."""
     return reports.approx_worth_quantiles_by_area(_analysis(spark, source_dir))

@@ -10,7 +10,7 @@ in the partition. A hot group is spread over as many tasks as its size needs.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -98,13 +98,26 @@ def exact_quantile(
     count_name: str = "n",
     partitions: int | None = None,
 ) -> DataFrame:
-    """Exact ``q`` quantile of ``value`` per group, interpolating linearly between neighbours.
+    """Exact ``q`` quantile of ``value`` per group; see :func:`exact_quantiles`."""
+    return exact_quantiles(df, groups, value, {result: q}, count_name, partitions)
 
-    The median (``q = 0.5``) is the middle value, or the mean of the two middle values for an
+
+def exact_quantiles(
+    df: DataFrame,
+    groups: Sequence[str],
+    value: str,
+    quantiles: Mapping[str, float],
+    count_name: str = "n",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Exact quantiles of ``value`` per group, by result name, interpolating linearly between neighbours.
+
+    The median (``0.5``) is the middle value, or the mean of the two middle values for an
     even count. Null values are ignored. Equal (group, value) pairs are counted first (map-side),
     so a value repeated by a third of the rows is one row from then on; the distinct pairs are
     range-partitioned, and each pair learns the span of ranks it covers from per-partition
-    running totals. Only the pairs covering the one or two target ranks of a group are kept.
+    running totals. All quantiles share this one ranking; only the pairs covering their target
+    ranks, at most two for each, are kept.
     """
     checkpoint_root(df.sparkSession)
     pairs = (
@@ -131,22 +144,15 @@ def exact_quantile(
     ranked = spans.join(small, on=[F.col(k).eqNullSafe(F.col(v)) for k, v in renamed.items()], how="inner")
     last = F.col("__offset") + F.col("__end_in_part")
     first = last - F.col("__n") + 1
-    pos = F.lit(q) * (F.col(count_name) - 1) + 1
-    lo, hi = F.floor(pos), F.ceil(pos)
-    covering = ranked.select(
-        *groups,
-        count_name,
-        pos.alias("__pos_q"),
-        lo.alias("__lo"),
-        F.when((first <= lo) & (lo <= last), F.col(value)).alias("__v_lo"),
-        F.when((first <= hi) & (hi <= last), F.col(value)).alias("__v_hi"),
-    ).where(F.col("__v_lo").isNotNull() | F.col("__v_hi").isNotNull())
-    agg = covering.groupBy(*groups).agg(
-        F.first(count_name).alias(count_name),
-        F.first("__pos_q").alias("__pos_q"),
-        F.first("__lo").alias("__lo"),
-        F.max("__v_lo").alias("__v_lo"),
-        F.max("__v_hi").alias("__v_hi"),
-    )
-    interpolated = F.col("__v_lo") + (F.col("__pos_q") - F.col("__lo")) * (F.col("__v_hi") - F.col("__v_lo"))
-    return agg.select(*groups, count_name, interpolated.alias(result))
+    bounds, found, results = [], [], []
+    for i, (name, q) in enumerate(quantiles.items()):
+        pos = F.lit(float(q)) * (F.col(count_name) - 1) + 1
+        for side, rank in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
+            bounds.append(F.when((first <= rank) & (rank <= last), F.col(value)).alias(f"__{side}{i}"))
+            found.append(F.max(f"__{side}{i}").alias(f"__{side}{i}"))
+        low, high = F.col(f"__lo{i}"), F.col(f"__hi{i}")
+        results.append((low + (pos - F.floor(pos)) * (high - low)).alias(name))
+    held = [f"__{side}{i}" for i in range(len(quantiles)) for side in ("lo", "hi")]
+    covering = ranked.select(*groups, count_name, *bounds).where(F.coalesce(*held).isNotNull())
+    agg = covering.groupBy(*groups).agg(F.first(count_name).alias(count_name), *found)
+    return agg.select(*groups, count_name, *results)
