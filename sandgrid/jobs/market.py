@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sandgrid.jobs import fx as fx_jobs
 from sandgrid.jobs.fx import FX_WIDE_CTE, RENT_INDEX_CTE
+from sandgrid.jobs.rentals import cleaned_listings
 from sandgrid.jobs.sqlparts import (
     ANALYSIS_CTE,
     CLEAN_SALES_CTE,
@@ -18,7 +19,7 @@ from sandgrid.jobs.sqlparts import (
 )
 from sandgrid.plans import market as plan
 from sandgrid.plans import rentals, sales
-from sandgrid.session import table_path
+from sandgrid.session import checkpointed, table_path
 from sandgrid.sources.tables import read_rent_listings, read_valuations
 
 
@@ -78,3 +79,24 @@ GROSS_YIELD_BY_DISTRICT_SQL = (
     "SELECT district, listings, sales, rent_psf, worth_psf, 100.0 * rent_psf / NULLIF(worth_psf, 0) AS gross_yield_pct "
     "FROM r JOIN s USING (district)"
 )
+
+
+def listing_comparable_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each cleaned listing would sell for by comparable sales of 2024, and its gross rental yield."""
+    valuations = read_valuations(spark, table_path(source_dir, "valuations"))
+    analysis = sales.prepare_sales(sales.clean_sales_with_date(valuations))
+    # Read twice: for the distinct sizes and for the report's rows.
+    clean = cleaned_listings(spark, source_dir).transform(checkpointed)
+    return plan.listing_comparable_sales(clean, analysis)
+
+
+# Compares every listing with every sale of its district and kind.
+LISTING_COMPARABLE_SALES_SQL = (
+    f"WITH {VALUATIONS_CTE}, {SCOPED_CTE}, {CLEAN_SALES_CTE}, {ANALYSIS_CTE}, {LISTINGS_CTE}, {STAGED_CTE}, "
+    f"{DISTINCT_CTE}, {clean_rentals_cte('rclean')}, homes AS (SELECT *, row_number() OVER () AS i FROM rclean), "
+    "worths AS (SELECT i, count(*) AS comparables, median(actual_worth) AS worth FROM homes JOIN analysis ON year = 2024 "
+    "AND area_name_en = Location AND property_sub_type_en = CASE WHEN Type = 'Apartment' THEN 'Flat' ELSE Type END "
+    "AND abs(actual_area - Area_in_sqft) <= 100 GROUP BY i) "
+    "SELECT Address, Location, Type, Area_in_sqft, Rent, coalesce(comparables, 0) AS comparables, worth AS estimated_worth, "
+    "100.0 * Rent / NULLIF(worth, 0) AS gross_yield_pct FROM homes LEFT JOIN worths USING (i)"
+)

@@ -1,4 +1,4 @@
-"""Cross-dataset views: prices in other currencies and rental yields.
+"""Cross-dataset views: prices in other currencies, comparable sales and rental yields.
 
 The FX table has one row per month, so it is bounded by the calendar; sales are first reduced to
 one row per (year, month) before they meet it, so the join touches months, never sales.
@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 
 from sandgrid.functions.numeric import safe_divide
 from sandgrid.operators.joins import broadcast_bounded
+from sandgrid.operators.range_medians import medians_within
 from sandgrid.plans.fx import CURRENCIES
 
 # Currencies the rent index is stated in (USD first, then the table's others except AED).
 INDEX_CURRENCIES = ("USD",) + tuple(c for c in CURRENCIES if c != "AED")
 # Currencies sale prices are stated in.
 SALE_CURRENCIES = ("USD",) + CURRENCIES
+# Largest difference in floor area, in square feet, between a home and a comparable sale.
+COMPARABLE_MARGIN = 100.0
 
 
 def _rate(currency: str):
@@ -97,3 +100,33 @@ def gross_yield_by_district(clean_rentals: DataFrame, analysis: DataFrame, sale_
         "worth_psf",
         (F.lit(100.0) * safe_divide("rent_psf", "worth_psf")).alias("gross_yield_pct"),
     )
+
+
+def listing_comparable_sales(
+    clean_rentals: DataFrame, analysis: DataFrame, sale_year: int = 2024, margin: float = COMPARABLE_MARGIN
+) -> DataFrame:
+    """Each cleaned listing with the number and median worth of comparable sales and its gross yield.
+
+    Comparable are sales of ``sale_year`` in the same district, of the same kind and with a floor area at
+    most ``margin`` square feet off. Listings without comparables stay, with 0 and nulls.
+    """
+    kind = F.when(F.col("Type") == "Apartment", F.lit("Flat")).otherwise(F.col("Type"))
+    homes = clean_rentals.withColumn("__kind", kind)
+    sales = analysis.where(F.col("year") == sale_year).select(
+        F.col("area_name_en").alias("Location"),
+        F.col("property_sub_type_en").alias("__kind"),
+        F.col("actual_area").alias("Area_in_sqft"),
+        "actual_worth",
+    )
+    keys = ["Location", "__kind"]
+    worths = medians_within(homes, sales, keys, "Area_in_sqft", "actual_worth", margin, "comparables", "estimated_worth")
+    return homes.join(worths, [*keys, "Area_in_sqft"], "left").select(
+        "Address",
+        "Location",
+        "Type",
+        "Area_in_sqft",
+        "Rent",
+        F.coalesce("comparables", F.lit(0)).cast("long").alias("comparables"),
+        "estimated_worth",
+        (F.lit(100.0) * safe_divide("Rent", "estimated_worth")).alias("gross_yield_pct"),
+    )
