@@ -17,10 +17,11 @@ from sandgrid.jobs.sqlparts import (
     VALUATIONS_CTE,
     clean_rentals_cte,
 )
+from sandgrid.plans import fx as fx_plan
 from sandgrid.plans import market as plan
 from sandgrid.plans import rentals, sales
 from sandgrid.session import checkpointed, table_path
-from sandgrid.sources.tables import read_rent_listings, read_valuations
+from sandgrid.sources.tables import read_fx_obs, read_rent_listings, read_valuations
 
 
 def rent_index_in_currencies(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -100,3 +101,26 @@ LISTING_COMPARABLE_SALES_SQL = (
     "SELECT Address, Location, Type, Area_in_sqft, Rent, coalesce(comparables, 0) AS comparables, worth AS estimated_worth, "
     "100.0 * Rent / NULLIF(worth, 0) AS gross_yield_pct FROM homes LEFT JOIN worths USING (i)"
 )
+
+
+def sale_prices_at_known_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every cleaned sale in eight currencies, at the exchange rates already published on its date."""
+    valuations = read_valuations(spark, table_path(source_dir, "valuations"))
+    return plan.sale_prices_at_known_rate(sales.clean_sales_with_date(valuations), read_fx_obs(spark, table_path(source_dir, "fx_obs")))
+
+
+def _known_worth_sql(code: str, column: str) -> str:
+    value = (
+        f"(SELECT arg_max(value, {{o: obs_date, v: vintage_date}}) FROM fx_obs WHERE series_id = '{code}' "
+        "AND vintage_date <= days.d AND value <> 0 AND NOT isnan(value))"
+    )
+    return f"{f'1.0 / {value}' if column in fx_plan.INVERTED else value} AS {column}"
+
+
+SALE_PRICES_AT_KNOWN_RATE_SQL = (
+    f"WITH {VALUATIONS_CTE}, {SCOPED_CTE}, {CLEAN_SALES_CTE}, days AS (SELECT DISTINCT d FROM clean), rates AS (SELECT d, "
+    + ", ".join(_known_worth_sql(code, column) for code, column in fx_plan.SERIES)
+    + " FROM days) SELECT procedure_id, instance_date, actual_worth, "
+    + ", ".join(f"actual_worth * {column} AS worth_{column[-3:]}" for _, column in fx_plan.SERIES)
+    + " FROM clean JOIN rates USING (d)"
+)

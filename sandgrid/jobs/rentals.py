@@ -23,14 +23,14 @@ from sandgrid.jobs.sqlparts import (
     SALES_WITH,
 )
 from sandgrid.operators.profile import null_counts
-from sandgrid.plans import audits, portal_ads
+from sandgrid.plans import audits, listing_supply, portal_ads
 from sandgrid.plans import rental_reports as reports
 from sandgrid.plans import rentals as plan
 from sandgrid.session import checkpointed, new_run_dir, table_path
 from sandgrid.sources import sinks
 from sandgrid.sources.catalog import replace_view, run_sql
 from sandgrid.sources.csv_ingest import landed_table
-from sandgrid.sources.tables import read_portal_ads, read_rent_listings, read_valuations
+from sandgrid.sources.tables import read_portal_ads, read_rent_listings, read_rent_listings_raw, read_valuations
 
 STAGED_WITH = f"WITH {LISTINGS_CTE}, {STAGED_CTE}"
 CLEAN_RENTAL_COLUMNS = ", ".join(f.name for f in schemas.CLEAN_RENTALS.fields)
@@ -441,3 +441,39 @@ MATCH_PORTAL_ADS_SQL = (
     "SELECT portal_ads.ad_id, portal, coalesce(listings, 0) AS listings, CAST(b.edits AS INTEGER) AS edits, "
     "b.address AS listing_address, b.rent AS listing_rent FROM portal_ads LEFT JOIN best ON best.ad_id = portal_ads.ad_id"
 )
+
+
+def live_listings_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number of advertisements online on each day in each district."""
+    return listing_supply.live_listings_per_day(read_rent_listings_raw(spark, table_path(source_dir, "rent_listings")))
+
+
+ONLINE_CTE = (
+    f"seen AS (SELECT {clean_text_sql('Location')} AS Location, least(min(CASE WHEN regexp_full_match(Posted_date, "
+    "'\\d{4}-\\d{2}-\\d{2}') THEN CAST(try_strptime(Posted_date, '%Y-%m-%d') AS DATE) END), CAST(min(scraped_at) AS DATE)) "
+    "AS first_day, CAST(max(scraped_at) AS DATE) AS last_day, max(scraped_at) AS last_seen "
+    f"FROM rent_listings GROUP BY {STAGED_COLUMN_LIST})"
+)
+
+# Writes out every day of every advertisement.
+LIVE_LISTINGS_PER_DAY_SQL = (
+    f"WITH {ONLINE_CTE}, days AS (SELECT Location, CAST(unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS DATE) AS day "
+    "FROM seen) SELECT day, Location, count(*) AS live_listings FROM days GROUP BY 1, 2"
+)
+
+
+def days_on_market_by_district(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Median days until an advertisement disappears in each district, with those still online counted fairly."""
+    return listing_supply.days_on_market_by_district(read_rent_listings_raw(spark, table_path(source_dir, "rent_listings")))
+
+
+DAYS_ON_MARKET_BY_DISTRICT_SQL = (
+    f"WITH {ONLINE_CTE}, t AS (SELECT Location, last_day - first_day AS days, last_seen < (SELECT max(scraped_at) "
+    "FROM rent_listings) - INTERVAL 30 DAY AS ended FROM seen), e AS (SELECT DISTINCT Location, days FROM t WHERE ended), "
+    "f AS (SELECT e.Location, e.days, count(*) FILTER (WHERE ended AND t.days = e.days) / count(*) AS share FROM e JOIN t "
+    "ON t.Location = e.Location AND t.days >= e.days GROUP BY 1, 2), s AS (SELECT a.Location, a.days FROM f a JOIN f b "
+    "ON b.Location = a.Location AND b.days <= a.days GROUP BY 1, 2 HAVING product(1 - b.share) <= 0.5 + 1e-9), "
+    "m AS (SELECT Location, min(days) AS median_days FROM s GROUP BY 1) "
+    "SELECT Location, count(*) AS listings, count(*) FILTER (WHERE ended) AS ended, CAST(any_value(median_days) AS INTEGER) "
+    "AS median_days FROM t LEFT JOIN m USING (Location) GROUP BY 1"
+)

@@ -183,3 +183,24 @@ def yearly_average(long: DataFrame) -> DataFrame:
     return long.groupBy("currency", "Year").agg(
         F.avg("rate").alias("avg_rate"), F.count("rate").alias("months_with_rate")
     )
+
+
+def rates_known_on(days: DataFrame, obs: DataFrame, series: Sequence[tuple[str, str]] = SERIES) -> DataFrame:
+    """For each date of ``days`` (column ``day``) the rates that had been published by then, one column per currency.
+
+    Of the observations published on or before the day, the latest observed month counts, in its latest
+    version; missing and zero values don't count. Everything here has at most one row per calendar day
+    or published observation.
+    """
+    columns = dict(series)
+    published = obs.where(F.col("series_id").isin(list(columns)) & F.col("vintage_date").isNotNull() & (F.col("value") != 0))
+    known = F.struct("obs_date", "vintage_date", "value")
+    by_series = [F.max(F.when(F.col("series_id") == code, known)).alias(column) for code, column in series]
+    versions = published.groupBy(F.col("vintage_date").alias("day")).agg(*by_series, F.lit(False).alias("__asked"))
+    asked = days.select("day").where(F.col("day").isNotNull()).distinct().withColumn("__asked", F.lit(True))
+    until_then = Window.orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    best = versions.unionByName(asked, allowMissingColumns=True).select(
+        "day", "__asked", *[F.max(column).over(until_then)["value"].alias(column) for column in columns.values()]
+    )
+    rates = [(invert_rate(column) if column in INVERTED else F.col(column)).alias(column) for column in columns.values()]
+    return best.where("__asked").select("day", *rates)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from sandgrid.functions.numeric import safe_divide
 from sandgrid.operators.joins import broadcast_bounded
 from sandgrid.operators.range_medians import medians_within
-from sandgrid.plans.fx import CURRENCIES
+from sandgrid.plans.fx import CURRENCIES, SERIES, rates_known_on
+from sandgrid.plans.sales import SALE_DATE_COLUMN
 
 # Currencies the rent index is stated in (USD first, then the table's others except AED).
 INDEX_CURRENCIES = ("USD",) + tuple(c for c in CURRENCIES if c != "AED")
@@ -130,3 +131,16 @@ def listing_comparable_sales(
         "estimated_worth",
         (F.lit(100.0) * safe_divide("Rent", "estimated_worth")).alias("gross_yield_pct"),
     )
+
+
+def sale_prices_at_known_rate(clean_with_date: DataFrame, obs: DataFrame) -> DataFrame:
+    """Each cleaned sale's worth in eight currencies at the rates already published on its date.
+
+    A revision published later never changes the figures of an earlier sale. Without a published rate the
+    worth is null.
+    """
+    rates = rates_known_on(clean_with_date.select(F.col(SALE_DATE_COLUMN).alias("day")), obs)
+    rates = broadcast_bounded(rates, "one row per calendar day with sales")
+    worths = [(F.col("actual_worth") * F.col(column)).alias(f"worth_{column[-3:]}") for _, column in SERIES]
+    joined = clean_with_date.join(rates, clean_with_date[SALE_DATE_COLUMN] == rates["day"], "left")
+    return joined.select("procedure_id", "instance_date", "actual_worth", *worths)
