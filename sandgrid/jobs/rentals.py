@@ -477,3 +477,53 @@ DAYS_ON_MARKET_BY_DISTRICT_SQL = (
     "SELECT Location, count(*) AS listings, count(*) FILTER (WHERE ended) AS ended, CAST(any_value(median_days) AS INTEGER) "
     "AS median_days FROM t LEFT JOIN m USING (Location) GROUP BY 1"
 )
+
+
+def dense_listing_areas(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Connected parts of the map where cleaned listings are concentrated."""
+    return reports.dense_listing_areas(cleaned_listings(spark, source_dir))
+
+
+DENSE_LISTING_AREAS_SQL = (
+    f"{RENTALS_WITH.replace('WITH ', 'WITH RECURSIVE ', 1)}, cells AS (SELECT CAST(floor(Latitude * 100.0) AS INTEGER) AS a, "
+    "CAST(floor(Longitude * 100.0) AS INTEGER) AS o, count(*) AS n, sum(Rent) AS rent FROM clean GROUP BY 1, 2), "
+    "dense AS (SELECT * FROM cells WHERE n >= 2 * (SELECT avg(n) FROM cells)), "
+    "reach AS (SELECT a, o, a AS ra, o AS ro FROM dense UNION SELECT r.a, r.o, d.a, d.o FROM reach r JOIN dense d "
+    "ON abs(d.a - r.ra) + abs(d.o - r.ro) = 1), "
+    "first_cell AS (SELECT a, o, min({a: ra, o: ro}) AS f FROM reach GROUP BY 1, 2) "
+    "SELECT f.a AS lat_cell, f.o AS lon_cell, count(*) AS cells, CAST(sum(n) AS BIGINT) AS listings, sum(rent) / sum(n) AS avg_rent "
+    "FROM dense JOIN first_cell USING (a, o) GROUP BY f"
+)
+
+
+def district_rent_estimates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Usual rent of each kind of home per district, sensible also where listings are few."""
+    return reports.district_rent_estimates(cleaned_listings(spark, source_dir))
+
+
+DISTRICT_RENT_ESTIMATES_SQL = (
+    f"{RENTALS_WITH}, r AS (SELECT Type, Beds, Location, Rent, avg(Rent) OVER (PARTITION BY Type, Beds, Location) AS mi, "
+    "avg(Rent) OVER (PARTITION BY Type, Beds) AS m, count(*) OVER (PARTITION BY Type, Beds, Location) AS ni FROM clean "
+    "WHERE Beds IS NOT NULL), k AS (SELECT Type, Beds, count(*) AS n, sum(1.0 / ni) AS d, sum((Rent - mi) * (Rent - mi)) AS inner_sum, "
+    "sum((mi - m) * (mi - m)) AS outer_sum, sum(ni) AS squares FROM r GROUP BY 1, 2), "
+    "w AS (SELECT *, inner_sum / NULLIF(n - round(d), 0) AS inside FROM k), "
+    "b AS (SELECT *, CASE WHEN inside IS NOT NULL AND round(d) > 1 THEN greatest((outer_sum - (round(d) - 1) * inside) / (n - squares / n), 0) END AS between_ FROM w) "
+    "SELECT Type, Beds, Location, count(*) AS listings, any_value(mi) AS district_mean, any_value(m) AS city_mean, "
+    "coalesce(any_value(m + (mi - m) * ni * between_ / NULLIF(ni * between_ + inside, 0)), any_value(m)) AS estimated_rent "
+    "FROM r JOIN b USING (Type, Beds) GROUP BY 1, 2, 3"
+)
+
+
+def undominated_homes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned listings that no other one beats on rent, size and bedrooms together."""
+    # Read twice: to find the best combinations and to list their homes.
+    return reports.undominated_homes(cleaned_listings(spark, source_dir).transform(checkpointed))
+
+
+# Compares every home with every other one.
+UNDOMINATED_HOMES_SQL = (
+    f"{RENTALS_WITH}, homes AS (SELECT * FROM clean WHERE Beds IS NOT NULL AND Area_in_sqft IS NOT NULL) "
+    "SELECT Address, Location, Type, Beds, Area_in_sqft, Rent FROM homes h WHERE NOT EXISTS (SELECT 1 FROM homes o "
+    "WHERE o.Rent <= h.Rent AND o.Area_in_sqft >= h.Area_in_sqft AND o.Beds >= h.Beds "
+    "AND (o.Rent < h.Rent OR o.Area_in_sqft > h.Area_in_sqft OR o.Beds > h.Beds))"
+)

@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 
 from sandgrid.functions.text import clean_text
 from sandgrid.operators.approx import approx_quantiles, distinct_count_by_cleaned_key, heavy_hitters
+from sandgrid.operators.components import connected_components
+from sandgrid.operators.joins import broadcast_bounded, broadcast_if_small
+from sandgrid.operators.undominated import undominated
 from sandgrid.schemas import LISTING_COLUMNS
+from sandgrid.session import checkpointed
 
 # Listing columns whose spellings the text review covers.
 CATEGORY_COLUMNS = ("Type", "Furnishing", "Purpose", "Location", "City", "Frequency", "Rent_category")
@@ -167,3 +171,67 @@ def approx_top_addresses(listings: DataFrame, top: int = 20) -> DataFrame:
     best = heavy_hitters(listings.select("Address"), "Address", top, "estimated_rows")
     w = Window.orderBy(F.col("estimated_rows").desc(), F.col("Address").asc())
     return best.select(F.row_number().over(w).cast("int").alias("rank"), "Address", "estimated_rows")
+
+
+def dense_listing_areas(clean: DataFrame, density: float = 2.0) -> DataFrame:
+    """Connected areas of map grid cells that hold at least ``density`` times the average number of listings.
+
+    Cells are connected through shared sides. One row per area: its first cell by latitude, then longitude,
+    its number of cells and listings, and their mean rent. After the first grouping there is one row per
+    cell of the map.
+    """
+    cells = checkpointed(listings_per_grid_cell(clean).select("lat_cell", "lon_cell", "listings", "avg_rent"))
+    average = broadcast_bounded(cells.agg(F.avg("listings").alias("average")), "one row")
+    cell = F.struct("lat_cell", "lon_cell")
+    dense = cells.join(average).where(F.col("listings") >= density * F.col("average")).withColumn("node", cell)
+    steps = ((0, 1), (1, 0), (0, -1), (-1, 0))
+    beside = F.array(*[F.struct((F.col("lat_cell") + a).alias("lat_cell"), (F.col("lon_cell") + b).alias("lon_cell")) for a, b in steps])
+    edges = dense.select("node", F.explode(beside).alias("other"))
+    edges = edges.join(dense.select(F.col("node").alias("other")), "other")
+    areas = dense.join(connected_components(dense.select("node"), edges), "node").groupBy("component").agg(
+        F.count(F.lit(1)).alias("cells"),
+        F.sum("listings").alias("listings"),
+        (F.sum(F.col("avg_rent") * F.col("listings")) / F.sum("listings")).alias("avg_rent"),
+    )
+    return areas.select("component.*", "cells", "listings", "avg_rent")
+
+
+def district_rent_estimates(clean: DataFrame) -> DataFrame:
+    """Mean rent per type, bedrooms and district, drawn towards the mean of all districts where listings are few.
+
+    A district's own mean counts in proportion to ``n * between / (n * between + within)``: its number of
+    listings and the variances between and within districts, both estimated from the districts' counts,
+    means and variances.
+    """
+    districts = clean.where(F.col("Beds").isNotNull()).groupBy("Type", "Beds", "Location").agg(
+        F.count(F.lit(1)).alias("listings"), F.avg("Rent").alias("district_mean"), F.var_pop("Rent").alias("__variance")
+    )
+    # One row per district from here on.
+    kind = Window.partitionBy("Type", "Beds")
+    n, own, mean = F.col("listings"), F.col("district_mean"), F.col("city_mean")
+    total, size = F.col("__total"), F.col("__districts")
+    known = districts.withColumns({"__total": F.sum("listings").over(kind), "__districts": F.count(F.lit(1)).over(kind)})
+    known = known.withColumn("city_mean", F.sum(n * own).over(kind) / total)
+    known = known.withColumns(
+        {
+            "__within": F.try_divide(F.sum(n * F.col("__variance")).over(kind), total - size),
+            "__apart": F.sum(n * (own - mean) * (own - mean)).over(kind),
+            "__spread": total - F.sum(n * n).over(kind) / total,
+        }
+    )
+    within = F.col("__within")
+    between = F.greatest(F.try_divide(F.col("__apart") - (size - 1) * within, F.col("__spread")), F.lit(0.0))
+    between = F.when((within.isNotNull()) & (F.col("__spread") != 0), between)
+    share = F.try_divide(n * between, n * between + within)
+    return known.select(
+        "Type", "Beds", "Location", "listings", "district_mean", "city_mean",
+        F.coalesce(mean + (own - mean) * share, mean).alias("estimated_rent"),
+    )
+
+
+def undominated_homes(clean: DataFrame) -> DataFrame:
+    """Homes that no other one beats on rent, floor area and bedrooms together; equal homes all stay."""
+    best = undominated(clean, "Rent", "Area_in_sqft", "Beds")
+    return clean.join(broadcast_if_small(best), ["Rent", "Area_in_sqft", "Beds"], "left_semi").select(
+        "Address", "Location", "Type", "Beds", "Area_in_sqft", "Rent"
+    )
