@@ -94,3 +94,19 @@ def stream_sales_monthly_volume(spark: SparkSession, source_dir: str) -> DataFra
 
 
 STREAM_SALES_MONTHLY_VOLUME_SQL = AREA_MONTHLY_SALES_VOLUME_SQL
+
+
+def stream_ended_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Advertisements not seen for 30 days, kept by the streaming record of sightings."""
+    run = new_run_dir(spark, "stream_ended_listings")
+    p.listing_stretches_stream(listing_stream(spark, source_dir), f"{run}/stretches", f"{run}/checkpoint")
+    return p.read_ended_listings(spark, f"{run}/stretches")
+
+
+STREAM_ENDED_LISTINGS_SQL = (
+    f"WITH t AS (SELECT *, lag(scraped_at) OVER (PARTITION BY {STAGED_COLUMN_LIST} ORDER BY scraped_at) AS before FROM rent_listings), "
+    "s AS (SELECT *, count(*) FILTER (WHERE before IS NULL OR scraped_at > before + INTERVAL 720 HOUR) OVER "
+    f"(PARTITION BY {STAGED_COLUMN_LIST} ORDER BY scraped_at) AS stretch FROM t) "
+    f"SELECT {STAGED_COLUMN_LIST}, min(scraped_at) AS first_seen, max(scraped_at) AS last_seen, count(*) AS sightings FROM s "
+    f"GROUP BY {STAGED_COLUMN_LIST}, stretch HAVING max(scraped_at) < (SELECT max(scraped_at) FROM rent_listings) - INTERVAL 720 HOUR"
+)

@@ -83,3 +83,36 @@ def days_on_market_by_district(listings_raw: DataFrame, ended_after: int = ENDED
         F.sum("ended").alias("ended"),
         F.min(F.when(halved, F.col("days"))).alias("median_days"),
     )
+
+
+def join_stretches(stretches: DataFrame, ended_after: int = ENDED_AFTER_DAYS) -> DataFrame:
+    """Stretches of one advertisement joined wherever at most ``ended_after`` days lie between them.
+
+    Columns: the listing columns, ``first_seen``, ``last_seen`` and ``sightings``. Stretches may overlap and
+    come in any order; joining some first and the rest later gives the same result.
+    """
+    in_order = Window.partitionBy(*LISTING_COLUMNS).orderBy("first_seen", "last_seen")
+    reached = F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = reached.isNull() | (F.col("first_seen") > reached + F.expr(f"INTERVAL {int(ended_after)} DAYS"))
+    numbered = stretches.withColumn("__begins", begins.cast("int")).withColumn("__stretch", F.sum("__begins").over(in_order))
+    return numbered.groupBy(*LISTING_COLUMNS, "__stretch").agg(
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"), F.sum("sightings").alias("sightings")
+    ).drop("__stretch")
+
+
+def listing_stretches(listings_raw: DataFrame, ended_after: int = ENDED_AFTER_DAYS) -> DataFrame:
+    """For each advertisement the stretches of time in which it was seen without a longer break.
+
+    Sightings are first counted per day, so an advertisement brings at most one row per day to its window.
+    """
+    daily = listings_raw.groupBy(*LISTING_COLUMNS, F.to_date("scraped_at").alias("__day")).agg(
+        F.min("scraped_at").alias("first_seen"), F.max("scraped_at").alias("last_seen"), F.count(F.lit(1)).alias("sightings")
+    )
+    return join_stretches(daily.drop("__day"), ended_after)
+
+
+def ended_stretches(stretches: DataFrame, ended_after: int = ENDED_AFTER_DAYS) -> DataFrame:
+    """Joined ``stretches`` after which an advertisement was not seen for more than ``ended_after`` days."""
+    latest = F.broadcast(stretches.agg(F.max("last_seen").alias("__latest")))  # one row
+    ended = F.col("last_seen") < F.col("__latest") - F.expr(f"INTERVAL {int(ended_after)} DAYS")
+    return join_stretches(stretches, ended_after).join(latest).where(ended).drop("__latest")

@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sandgrid import schemas
 from sandgrid.functions.text import clean_text
-from sandgrid.plans import rentals, sales
+from sandgrid.plans import listing_supply, rentals, sales
 from sandgrid.schemas import LISTING_COLUMNS
 from sandgrid.sources.snapshots import complete_versions, latest_version, snapshot_path, write_next
 from sandgrid.sources.tables import nan_as_null
@@ -191,23 +191,21 @@ def sales_monthly_volume_stream(
     return _aggregate_into(grouped, target, checkpoint, MONTHLY_VOLUME, available_now)
 
 
-def read_result(spark: SparkSession, target: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
-    """The current result of an aggregation sink: per key, the row of the latest batch.
-
-    Update-mode batches carry running totals of the groups they changed, so the latest row of a
-    key is its current value. Keys compare with nulls equal. Empty when nothing was written yet.
-    """
+def _written_rows(spark: SparkSession, target: str, schema: T.StructType, last: int | None = None) -> DataFrame:
+    """Rows of the folded result and of the batches since, up to batch ``last``, with their ``batch_id`` (-1 if folded)."""
     with_batch = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
     folded = latest_version(spark, _folded(target)) or 0
-    since = [n for n in complete_versions(spark, target, "batch_id=") if n >= folded]
-    if not since and not folded:
-        return spark.createDataFrame([], schema)
+    since = [n for n in complete_versions(spark, target, "batch_id=") if n >= folded and (last is None or n <= last)]
     rows = spark.createDataFrame([], with_batch)
     if since:
         rows = spark.read.schema(with_batch).option("basePath", target).parquet(*[f"{target}/batch_id={n}" for n in since])
     if folded:
         base = spark.read.schema(schema).parquet(snapshot_path(_folded(target), folded))
         rows = rows.unionByName(base.withColumn("batch_id", F.lit(-1).cast("long")))
+    return rows
+
+
+def _latest_rows(rows: DataFrame, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("__v"))
     return latest.select(*[F.col(k) for k in keys], *[F.col(f"__v.{v}").alias(v) for v in values]).select(
@@ -215,19 +213,68 @@ def read_result(spark: SparkSession, target: str, schema: T.StructType, keys: Se
     )
 
 
+def read_result(spark: SparkSession, target: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
+    """The current result of an aggregation sink: per key, the row of the latest batch.
+
+    Update-mode batches carry running totals of the groups they changed, so the latest row of a
+    key is its current value. Keys compare with nulls equal. Empty when nothing was written yet.
+    """
+    return _latest_rows(_written_rows(spark, target, schema), schema, keys)
+
+
 def _folded(target: str) -> str:
     """Folder of folded results; version n covers the batches with ids below n."""
     return f"{target.rstrip('/')}-folded"
 
 
+def _fold(spark: SparkSession, target: str, schema: T.StructType, combine: Callable[[DataFrame], DataFrame]) -> None:
+    last = max(complete_versions(spark, target, "batch_id="), default=-1)
+    if last >= (latest_version(spark, _folded(target)) or 0):
+        write_next(combine(_written_rows(spark, target, schema, last)), _folded(target), last, unless_newer=True)
+
+
 def fold_result(spark: SparkSession, target: str, schema: T.StructType, keys: Sequence[str]) -> None:
-    """Write the current result of an aggregation sink as one table that stands for its batches so far.
+    """Write the current result of an aggregation sink down, so that readers skip the batches in it.
 
     The stream may go on meanwhile. The batches' folders stay until someone removes them.
     """
-    last = max(complete_versions(spark, target, "batch_id="), default=-1)
-    if last >= (latest_version(spark, _folded(target)) or 0):
-        write_next(read_result(spark, target, schema, keys), _folded(target), last, unless_newer=True)
+    _fold(spark, target, schema, lambda rows: _latest_rows(rows, schema, keys))
+
+
+LISTING_STRETCHES = T.StructType(
+    schemas.STAGED_RENTALS.fields
+    + [
+        T.StructField("first_seen", T.TimestampNTZType()),
+        T.StructField("last_seen", T.TimestampNTZType()),
+        T.StructField("sightings", T.LongType()),
+    ]
+)
+
+
+def listing_stretches_stream(
+    listings: DataFrame, target: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Record for how long each advertisement has been seen; read with :func:`read_ended_listings`.
+
+    A micro-batch writes the stretches of its own rows only, into its own folder. Stretches of different
+    batches are joined when read, so a row may be late by any time and no state is kept for past ones.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        _updates_sink(target, LISTING_STRETCHES)(listing_supply.listing_stretches(batch), batch_id)
+
+    return _run(listings.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint), available_now)
+
+
+def read_ended_listings(spark: SparkSession, target: str) -> DataFrame:
+    """Stretches after which an advertisement was not seen for 30 days, by all rows streamed so far."""
+    stretches = _written_rows(spark, target, LISTING_STRETCHES).drop("batch_id")
+    return listing_supply.ended_stretches(stretches).select(*LISTING_STRETCHES.fieldNames())
+
+
+def fold_listing_stretches(spark: SparkSession, target: str) -> None:
+    """Write the stretches of all batches down as joined ones, so that readers skip the batches in them."""
+    _fold(spark, target, LISTING_STRETCHES, lambda rows: listing_supply.join_stretches(rows.drop("batch_id")))
 
 
 # Keys of each aggregation sink.

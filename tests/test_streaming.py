@@ -166,3 +166,30 @@ def test_a_folded_result_reads_the_same_and_takes_later_batches(spark):
         files = p.read_result(spark, target, p.DAY_COUNTS, p.DAY_COUNT_KEYS).inputFiles()
         assert files and all("counts-folded" in file for file in files)
     assert sum(row[-1] for row in counts()) == 7
+
+
+def test_ended_listings_are_corrected_by_late_rows_and_survive_restarts(spark):
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    src, target, ckpt = (os.path.join(work, name) for name in ("landing", "stretches", "ckpt"))
+    os.makedirs(src)
+
+    def seen(i: int, *days: int) -> list[dict]:
+        return [_listing(i, Beds=None, scraped_at=dt.datetime(2024, 1, 1) + dt.timedelta(days=day)) for day in days]
+
+    def land_and_read(name: str, rows: list[dict]) -> set[tuple]:
+        _land(src, name, rows)
+        # Every run starts anew from the checkpoint.
+        p.listing_stretches_stream(p.read_stream(spark, src, schemas.RENT_LISTINGS), target, ckpt)
+        start = dt.datetime(2024, 1, 1)
+        found = p.read_ended_listings(spark, target).collect()
+        return {(int(r.Rent - 110100), (r.first_seen - start).days, (r.last_seen - start).days, r.sightings) for r in found}
+
+    assert land_and_read("a.parquet", seen(1, 0, 0, 30) + seen(2, 5, 36)) == {(2, 5, 5, 1)}
+    # Exactly 30 days without a sighting are no end yet.
+    assert land_and_read("b.parquet", seen(3, 60)) == {(2, 5, 5, 1)}
+    assert land_and_read("c.parquet", seen(3, 67)) == {(1, 0, 30, 3), (2, 5, 5, 1), (2, 36, 36, 1)}
+    p.fold_listing_stretches(spark, target)
+    # Late rows join the two stretches of one advertisement and withdraw the end of another.
+    assert land_and_read("d.parquet", seen(2, 20) + seen(1, 50)) == {(2, 5, 36, 3)}
+    p.fold_listing_stretches(spark, target)
+    assert land_and_read("e.parquet", seen(4, 200)) == {(1, 0, 50, 4), (2, 5, 36, 3), (3, 60, 67, 2)}
