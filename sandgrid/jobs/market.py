@@ -124,3 +124,19 @@ SALE_PRICES_AT_KNOWN_RATE_SQL = (
     + ", ".join(f"actual_worth * {column} AS worth_{column[-3:]}" for _, column in fx_plan.SERIES)
     + " FROM clean JOIN rates USING (d)"
 )
+
+
+def price_to_rent_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Price-to-rent ratio of apartments and villas in each month of the rent index."""
+    valuations = read_valuations(spark, table_path(source_dir, "valuations"))
+    analysis = sales.analysis_with_month(sales.clean_sales_with_date(valuations))
+    return plan.price_to_rent_by_month(analysis, fx_jobs.rent_index_load(spark, source_dir))
+
+
+PRICE_TO_RENT_BY_MONTH_SQL = (
+    f"WITH {VALUATIONS_CTE}, {SCOPED_CTE}, {CLEAN_SALES_CTE}, {ANALYSIS_CTE}, {RENT_INDEX_CTE}, "
+    "m AS (SELECT CASE property_sub_type_en WHEN 'Flat' THEN 'apartments' WHEN 'Villa' THEN 'villas' END AS segment, month, "
+    "count(*) AS sales, median(actual_worth) AS median_worth FROM analysis GROUP BY 1, 2) "
+    "SELECT segment, month, coalesce(sales, 0) AS sales, median_worth, Average_Annual_Rent_AED / 3.67 AS annual_rent, "
+    "median_worth / NULLIF(Average_Annual_Rent_AED / 3.67, 0) AS price_to_rent FROM ri LEFT JOIN m USING (segment, month)"
+)

@@ -26,7 +26,7 @@ from sandgrid.operators.profile import null_counts
 from sandgrid.plans import audits, listing_supply, portal_ads
 from sandgrid.plans import rental_reports as reports
 from sandgrid.plans import rentals as plan
-from sandgrid.session import checkpointed, new_run_dir, table_path
+from sandgrid.session import checkpointed, materialise, new_run_dir, table_path
 from sandgrid.sources import sinks
 from sandgrid.sources.catalog import replace_view, run_sql
 from sandgrid.sources.csv_ingest import landed_table
@@ -51,9 +51,12 @@ def cleaned_listings(spark: SparkSession, source_dir: str) -> DataFrame:
     return plan.clean_rentals(staged_listings(spark, source_dir))
 
 
-def run_rental_staging(spark: SparkSession, listings_path: str, out_dir: str) -> str:
-    """Stage the listings (Parquet or a headed ``.csv`` export) and replace ``out_dir/rental_data`` as a whole."""
-    listings_path = landed_table(spark, listings_path, schemas.RENT_LISTINGS, out_dir)
+def run_rental_staging(spark: SparkSession, listings_path: str, out_dir: str, multi_line: bool = True) -> str:
+    """Stage the listings (Parquet or a headed ``.csv`` export) and replace ``out_dir/rental_data`` as a whole.
+
+    An export without line breaks inside fields is read by many tasks with ``multi_line=False``.
+    """
+    listings_path = landed_table(spark, listings_path, schemas.RENT_LISTINGS, out_dir, multi_line)
     path = f"{out_dir}/rental_data"
     sinks.replace_table(plan.stage_rentals(read_rent_listings(spark, listings_path)), path)
     return path
@@ -74,13 +77,13 @@ def run_rental_reports(spark: SparkSession, staged_path: str, out_dir: str) -> d
     return paths
 
 
-def run_rental_cleaning(spark: SparkSession, listings_path: str, out_dir: str) -> dict[str, str]:
+def run_rental_cleaning(spark: SparkSession, listings_path: str, out_dir: str, multi_line: bool = True) -> dict[str, str]:
     """The rental-cleaning run: staged table, null profile, cleaned table.
 
     The de-duplicated rows are checkpointed once; the null profile and the cleaned table both
     read them, as the profile is taken between de-duplication and the coordinate check.
     """
-    staged_path = run_rental_staging(spark, listings_path, out_dir)
+    staged_path = run_rental_staging(spark, listings_path, out_dir, multi_line)
     staged = sinks.read_table(spark, staged_path, schemas.STAGED_RENTALS)
     distinct = plan.floor_and_dedupe(staged).transform(checkpointed)
     paths = {
@@ -93,9 +96,9 @@ def run_rental_cleaning(spark: SparkSession, listings_path: str, out_dir: str) -
     return paths
 
 
-def run_rental_pipeline(spark: SparkSession, listings_path: str, out_dir: str) -> dict[str, str]:
+def run_rental_pipeline(spark: SparkSession, listings_path: str, out_dir: str, multi_line: bool = True) -> dict[str, str]:
     """The whole rental flow: staging, the staged-table reports, cleaning and the quarantine."""
-    listings_path = landed_table(spark, listings_path, schemas.RENT_LISTINGS, out_dir)
+    listings_path = landed_table(spark, listings_path, schemas.RENT_LISTINGS, out_dir, multi_line)
     paths = run_rental_cleaning(spark, listings_path, out_dir)
     paths.update(run_rental_reports(spark, paths["rental_data"], out_dir))
     paths["rental_rejects"] = run_rental_quarantine(spark, listings_path, out_dir)
@@ -527,3 +530,28 @@ UNDOMINATED_HOMES_SQL = (
     "WHERE o.Rent <= h.Rent AND o.Area_in_sqft >= h.Area_in_sqft AND o.Beds >= h.Beds "
     "AND (o.Rent < h.Rent OR o.Area_in_sqft > h.Area_in_sqft OR o.Beds > h.Beds))"
 )
+
+
+BELOW_MARKET_TEXT = """
+SELECT Address, Location, Type, Beds, Rent, similar_homes, median_rent, discount_pct
+FROM (SELECT *, 100 * (1 - Rent / median_rent) AS discount_pct FROM {homes}) AS priced
+WHERE similar_homes >= {similar} AND round(discount_pct, 6) >= {discount}
+"""
+
+
+def below_market_listings(spark: SparkSession, source_dir: str, discount: float = 20.0, similar: int = 5) -> DataFrame:
+    """Cleaned listings at least ``discount`` percent below the median rent of ``similar`` or more homes like them.
+
+    The cleaned listings are saved with their peers' figures as a named table, which the search then queries.
+    """
+    priced = reports.with_similar_homes(cleaned_listings(spark, source_dir).transform(checkpointed))
+    replace_view(materialise(priced, "clean_rentals"), "clean_rentals")
+    text = BELOW_MARKET_TEXT.format(homes="clean_rentals", similar=":similar", discount=":discount")
+    return run_sql(spark, text, {"similar": similar, "discount": discount})
+
+
+BELOW_MARKET_LISTINGS_SQL = (
+    f"{RENTALS_WITH}, priced_homes AS (SELECT *, count(*) OVER (PARTITION BY Location, Type, Beds) AS similar_homes, "
+    "median(Rent) OVER (PARTITION BY Location, Type, Beds) AS median_rent FROM clean WHERE Beds IS NOT NULL) "
+    + BELOW_MARKET_TEXT.format(homes="priced_homes", similar=5, discount=20)
+)

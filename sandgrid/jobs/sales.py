@@ -28,7 +28,7 @@ from sandgrid.plans import sales as plan
 from sandgrid.plans import sales_reports as reports
 from sandgrid.session import new_run_dir, table_path
 from sandgrid.sources import sinks
-from sandgrid.sources.csv_ingest import landed_table
+from sandgrid.sources.csv_ingest import landed_table, read_typed_csv
 from sandgrid.sources.tables import read_valuations, read_valuations_raw
 
 
@@ -45,15 +45,16 @@ def _analysis_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_sales_cleaning(
-    spark: SparkSession, valuations_path: str, out_dir: str, quarantine: bool = False
+    spark: SparkSession, valuations_path: str, out_dir: str, quarantine: bool = False, multi_line: bool = True
 ) -> dict[str, str]:
     """The sales-cleaning run: cleaned sales and the incomplete-sales side report.
 
     Both are written under ``out_dir`` (``clean_sales``, ``incomplete_sales``), each replacing its
     earlier output; with ``quarantine`` the dropped rows go to ``sales_rejects`` beside them.
-    ``valuations_path`` is a Parquet table or a headed ``.csv`` export. Returns the paths written.
+    ``valuations_path`` is a Parquet table or a headed ``.csv`` export; one without line breaks inside
+    fields is read by many tasks with ``multi_line=False``. Returns the paths written.
     """
-    valuations_path = landed_table(spark, valuations_path, schemas.VALUATIONS, out_dir)
+    valuations_path = landed_table(spark, valuations_path, schemas.VALUATIONS, out_dir, multi_line)
     valuations = read_valuations(spark, valuations_path)
     dated = plan.with_parsed_dates(plan.scope_sales(valuations))
     paths = {"clean_sales": f"{out_dir}/clean_sales", "incomplete_sales": f"{out_dir}/incomplete_sales"}
@@ -65,9 +66,9 @@ def run_sales_cleaning(
     return paths
 
 
-def run_sales_pipeline(spark: SparkSession, valuations_path: str, out_dir: str) -> dict[str, str]:
+def run_sales_pipeline(spark: SparkSession, valuations_path: str, out_dir: str, multi_line: bool = True) -> dict[str, str]:
     """The whole sales flow: cleaning with side report and quarantine, then the price trends."""
-    paths = run_sales_cleaning(spark, valuations_path, out_dir, quarantine=True)
+    paths = run_sales_cleaning(spark, valuations_path, out_dir, quarantine=True, multi_line=multi_line)
     paths.update(run_price_trends(spark, paths["clean_sales"], out_dir))
     return paths
 
@@ -180,6 +181,19 @@ def export_sales_csv(spark: SparkSession, valuations_path: str, path: str) -> st
     return path
 
 
+def sales_trends_from_export(spark: SparkSession, export_path: str, out_dir: str, multi_line: bool = True) -> DataFrame:
+    """Yearly average prices per sub-type and per district, from a registry CSV export by way of the saved cleaned sales.
+
+    The export is ingested with its unparsable records in quarantine, the cleaned sales are saved as a
+    labelled CSV, and the report reads that file. Names that read as missing values form a group of their own.
+    """
+    landed = landed_table(spark, export_path, schemas.VALUATIONS, out_dir, multi_line)
+    saved = export_sales_csv(spark, landed, f"{out_dir}/clean_sales_export")
+    schema = T.StructType([T.StructField("row_label", T.LongType())] + schemas.CLEAN_SALES.fields)
+    clean, _ = read_typed_csv(spark, saved, schema, multi_line=multi_line)
+    return reports.yearly_prices_by_grouping(plan.prepare_sales(clean))
+
+
 SALES_CSV_EXPORT_SQL = (
     f"WITH {VALUATIONS_CTE}, {SCOPED_CTE}, labelled AS (SELECT *, row_number() OVER (ORDER BY procedure_id) "
     f"AS row_label FROM scoped), {clean_sales_cte('clean', 'labelled', 'row_label, ')} "

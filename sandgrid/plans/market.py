@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sandgrid.functions.numeric import safe_divide
+from sandgrid.functions.numeric import CLEANING_AED_PER_USD, convert_currency, safe_divide
 from sandgrid.operators.joins import broadcast_bounded
+from sandgrid.operators.numbering import exact_quantile
 from sandgrid.operators.range_medians import medians_within
 from sandgrid.plans.fx import CURRENCIES, SERIES, rates_known_on
 from sandgrid.plans.sales import SALE_DATE_COLUMN
@@ -144,3 +145,19 @@ def sale_prices_at_known_rate(clean_with_date: DataFrame, obs: DataFrame) -> Dat
     worths = [(F.col("actual_worth") * F.col(column)).alias(f"worth_{column[-3:]}") for _, column in SERIES]
     joined = clean_with_date.join(rates, clean_with_date[SALE_DATE_COLUMN] == rates["day"], "left")
     return joined.select("procedure_id", "instance_date", "actual_worth", *worths)
+
+
+def price_to_rent_by_month(analysis_month: DataFrame, loaded_index: DataFrame, rate: float = CLEANING_AED_PER_USD) -> DataFrame:
+    """Median sale worth over the yearly index rent, per segment and month of the rent index."""
+    segment = F.when(F.col("property_sub_type_en") == "Flat", "apartments").when(F.col("property_sub_type_en") == "Villa", "villas")
+    homes = analysis_month.withColumn("segment", segment).where(F.col("segment").isNotNull())
+    worths = exact_quantile(homes, ["segment", "month"], "actual_worth", 0.5, "median_worth", "sales")
+    annual = convert_currency("Average_Annual_Rent_AED", rate)
+    return loaded_index.join(broadcast_bounded(worths, "one row per segment and calendar month"), ["segment", "month"], "left").select(
+        "segment",
+        "month",
+        F.coalesce("sales", F.lit(0)).cast("long").alias("sales"),
+        "median_worth",
+        annual.alias("annual_rent"),
+        safe_divide("median_worth", annual).alias("price_to_rent"),
+    )

@@ -14,6 +14,7 @@ from sandgrid.functions.text import clean_text
 from sandgrid.operators.approx import approx_quantiles, distinct_count_by_cleaned_key, heavy_hitters
 from sandgrid.operators.components import connected_components
 from sandgrid.operators.joins import broadcast_bounded, broadcast_if_small
+from sandgrid.operators.numbering import exact_quantile
 from sandgrid.operators.undominated import undominated
 from sandgrid.schemas import LISTING_COLUMNS
 from sandgrid.session import checkpointed
@@ -235,3 +236,11 @@ def undominated_homes(clean: DataFrame) -> DataFrame:
     return clean.join(broadcast_if_small(best), ["Rent", "Area_in_sqft", "Beds"], "left_semi").select(
         "Address", "Location", "Type", "Beds", "Area_in_sqft", "Rent"
     )
+
+
+def with_similar_homes(clean: DataFrame) -> DataFrame:
+    """Listings with bedrooms, each with the number and median rent of those of its district, type and bedrooms."""
+    keys = ["Location", "Type", "Beds"]
+    peers = exact_quantile(clean.where(F.col("Beds").isNotNull()), keys, "Rent", 0.5, "median_rent", "similar_homes")
+    peers = broadcast_if_small(peers.select(*[F.col(k).alias(f"__{k}") for k in keys], "similar_homes", "median_rent"))
+    return clean.join(peers, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys]).drop(*[f"__{k}" for k in keys])

@@ -7,6 +7,8 @@ only, which number districts times years, never sales.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +39,15 @@ def avg_price_by_year_area(analysis: DataFrame) -> DataFrame:
     return avg_price_by(analysis, "year", "area_name_en")
 
 
+def yearly_prices_by_grouping(analysis: DataFrame, groupings: Sequence[str] = ("property_sub_type_en", "area_name_en")) -> DataFrame:
+    """Sales and mean USD worth per year and value of each grouping column, all groupings in one pass."""
+    names = F.explode(F.array(*[F.struct(F.lit(g).alias("grouping"), F.col(g).alias("name")) for g in groupings]))
+    named = analysis.select("year", "actual_worth", names.alias("g"))
+    return named.groupBy(F.col("g.grouping").alias("grouping"), "year", F.col("g.name").alias("name")).agg(
+        F.count(F.lit(1)).alias("sales"), F.avg("actual_worth").alias("average_sales_price")
+    )
+
+
 def avg_worth_per_sqft_by_area_year(analysis: DataFrame) -> DataFrame:
     """Mean worth per square foot per (year, district) over rows that have one."""
     return (

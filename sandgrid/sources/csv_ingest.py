@@ -101,15 +101,16 @@ def ingest_csv(
     return good
 
 
-def landed_table(spark: SparkSession, path: str, schema: T.StructType, out_dir: str) -> str:
+def landed_table(spark: SparkSession, path: str, schema: T.StructType, out_dir: str, multi_line: bool = True) -> str:
     """Path of the Parquet table that holds the delivery at ``path``.
 
     A Parquet delivery is that table already. A ``.csv`` export is ingested into ``<out_dir>/landed``,
-    its unparsable records into ``<out_dir>/quarantine``, both under the name of the export.
+    its unparsable records into ``<out_dir>/quarantine``, both under the name of the export. See
+    :func:`read_typed_csv` for ``multi_line``.
     """
     name, dot, _ = path.rstrip("/").rsplit("/", 1)[-1].partition(".csv")
     if not dot:
         return path
     target = f"{out_dir}/landed/{name}"
-    replace_table(ingest_csv(spark, path, schema, f"{out_dir}/quarantine/{name}"), target)
+    replace_table(ingest_csv(spark, path, schema, f"{out_dir}/quarantine/{name}", multi_line=multi_line), target)
     return snapshot_path(target, latest_version(spark, target))

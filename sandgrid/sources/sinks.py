@@ -7,6 +7,7 @@ partial files in the output, and readers of a replaced table see either the old
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -85,6 +86,28 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
     return df.select(*schema.fieldNames())
 
 
+def publish_together(tables: Mapping[str, DataFrame], path: str) -> None:
+    """Write ``tables`` by name and make all of them visible in one step, once the last is complete.
+
+    If any part fails, readers keep seeing the tables of the publish before. Read them with
+    :func:`read_together`.
+    """
+    spark, run = next(iter(tables.values())).sparkSession, f"{_PUBLISH}={uuid.uuid4().hex}"
+    for name, df in tables.items():
+        df.write.parquet(f"{path}/data/{run}/{name}")
+    manifest = spark.createDataFrame([(name, run) for name in tables], "table_name string, publish string")
+    write_next(manifest.coalesce(1), f"{path}/manifest", latest_version(spark, f"{path}/manifest"))
+
+
+def read_together(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+    """The tables last published together at ``path``, by name."""
+    version = latest_version(spark, f"{path}/manifest")
+    if version is None:
+        raise FileNotFoundError(f"no published tables at {path}")
+    found = spark.read.parquet(snapshot_path(f"{path}/manifest", version)).collect()
+    return {r["table_name"]: spark.read.parquet(f"{path}/data/{r['publish']}/{r['table_name']}") for r in found}
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Headed CSV folder without row labels; fields with commas, quotes or breaks are quoted."""
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)

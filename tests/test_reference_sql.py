@@ -7,11 +7,11 @@ import os
 
 import pytest
 
-from sandgrid.jobs import fx, market, rentals, sales, stores, streams
+from sandgrid.jobs import fx, market, refresh, rentals, sales, stores, streams
 
 from helpers import assert_same
 
-MODULES = (sales, rentals, fx, market, stores, streams)
+MODULES = (sales, rentals, fx, market, stores, streams, refresh)
 
 
 def _pairs():

@@ -140,3 +140,14 @@ def test_overlapping_publishes_are_all_kept(spark, monkeypatch):
     monkeypatch.setattr(sinks, "latest_version", lambda spark, folder: next(first_look, snapshots.latest_version(spark, folder)))
     sinks.publish_partitioned(spark.createDataFrame([("c", 2021), ("d", 2022)], schema), path, "year")
     assert as_bag(map(tuple, sinks.read_partitioned(spark, path, schema).collect())) == as_bag([("a", 2020), ("c", 2021), ("d", 2022)])
+
+
+def test_tables_published_together_change_together(spark):
+    path = f"{tempfile.mkdtemp()}/tables"
+    old, new = (spark.createDataFrame([(value,)], "v int") for value in (1, 2))
+    sinks.publish_together({"a": old, "b": old}, path)
+    with pytest.raises(Exception, match="broken"):
+        sinks.publish_together({"a": new, "b": new.select(F.raise_error(F.lit("broken")).cast("int").alias("v"))}, path)
+    assert [df.first().v for df in sinks.read_together(spark, path).values()] == [1, 1]
+    sinks.publish_together({"a": new, "b": new}, path)
+    assert {name: df.first().v for name, df in sinks.read_together(spark, path).items()} == {"a": 2, "b": 2}
