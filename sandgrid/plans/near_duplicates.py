@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from sandgrid.functions.text import clean_text
 from sandgrid.schemas import LISTING_COLUMNS
+from sandgrid.session import materialise
 
 RENT_TOLERANCE = 0.05
 
@@ -39,7 +40,7 @@ def address_key(address: Column | str) -> Column:
     """Order- and spelling-insensitive key of an address; null when it has no letter or digit."""
     text = F.lower(F.col(address) if isinstance(address, str) else address)
     spaced = F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
-    bound = F.regexp_replace(spaced, r"([^ #]*\p{L}[^ #]*) (\p{N}+)(?= |$)", "$1#$2")
+    bound = F.regexp_replace(spaced, r"(?<![^ ])([^ ]*\p{L}[^ ]*) (\p{N}+)(?![^ ])", "$1#$2")
     coded = F.transform(
         F.split(bound, " "),
         lambda w: F.when(
@@ -87,6 +88,9 @@ def near_duplicate_groups(listings: DataFrame, tolerance: float = RENT_TOLERANCE
     ads = _advertisements(listings).withColumns(
         {"__key": F.xxhash64(*_KEY), "__rent": rent, "__band": F.coalesce(F.floor(F.log(rent) / step), F.lit(-(1 << 40)))}
     )
+    # Written once: bands, chains and groups are all made from these rows.
+    used = ["Address", "copies", *_KEY, "__key", "__rent", "__band"]
+    ads = materialise(ads.select(*used), "distinct-advertisements")
     # One row per key and band: two rents of one band are always within the tolerance.
     bands = ads.groupBy("__key", "__band").agg(
         F.min("__rent").alias("__lo"), F.max("__rent").alias("__hi"), F.count(F.lit(1)).alias("__ads")

@@ -17,6 +17,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sandgrid.session import materialise
+
 MAX_EDITS = 2
 #: Rents match when ``RENT_PARTS`` times their difference is at most the higher one.
 RENT_PARTS = 20
@@ -84,13 +86,15 @@ def match_portal_ads(ads: DataFrame, listings: DataFrame, edits: int = MAX_EDITS
     The best match has the fewest edits, then the closest rent, then the smallest address, then the
     lowest rent. Rents that are missing or negative match nothing.
     """
-    ads = _spelled(ads)
+    # Written once each: spellings, rents and the result are read from them.
+    ads = materialise(_spelled(ads).select("ad_id", "portal", "Rent", "__home", "__letters"), "portal-ads")
     priced = ads.where(F.col("Rent") >= 0).select("__home", F.col("__letters").alias("__ad_letters"), F.col("Rent").alias("__ad_rent")).distinct()
     offers = (
         _spelled(listings.where(F.col("Rent") >= 0))
         .groupBy("__home", "__letters", "Rent")
         .agg(F.count(F.lit(1)).alias("__rows"), F.min("Address").alias("Address"))
     )
+    offers = materialise(offers.join(priced.select("__home").distinct(), "__home", "left_semi"), "portal-offers")
     similar = _similar_spellings(ads.where(F.col("Rent") >= 0), offers, edits)
     band = _rent_band(F.col("__ad_rent"))
     difference = F.abs(F.col("__ad_rent") - F.col("Rent"))
