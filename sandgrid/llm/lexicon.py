@@ -4,12 +4,16 @@ from __future__ import annotations
 
 #: Shortest term that is also found with one letter missing, added or wrong, or two neighbours swapped.
 FUZZY_LETTERS = 4
+#: What may follow a term that is matched as a whole word.
+ENDINGS = ("", "s", "es", "ed", "er", "ers", "ing", "ic", "ish")
 #: Words whose match is remembered, at most.
 KNOWN_WORDS = 300_000
 
 
 class Lexicon:
-    """A trie of terms. A word matches a term that it starts with, or that it equals but for one edit.
+    """A trie of terms. A word matches a term that it equals, with or without one of ``ENDINGS``, or but for one edit.
+
+    Terms given as stems also match every word that starts with them.
 
     An edit is a letter missing, added or wrong, or a swap of two neighbours. Swapped spellings of a
     term are few and are looked up as they are. The others are found by running the Levenshtein automaton of the word along the trie: its
@@ -17,9 +21,16 @@ class Lexicon:
     of the word, and a branch ends when no distance in the row is within the limit.
     """
 
-    def __init__(self, terms: dict[str, float], exact: frozenset[str] = frozenset(), swapped: frozenset[str] = frozenset()):
+    def __init__(
+        self,
+        terms: dict[str, float],
+        exact: frozenset[str] = frozenset(),
+        swapped: frozenset[str] = frozenset(),
+        stems: frozenset[str] = frozenset(),
+    ):
         """``terms`` with their weights; those in ``exact`` aren't matched with an edit, but for swaps if in ``swapped``."""
         self.terms = terms
+        self.forms = {term + ending: term for term in terms for ending in ENDINGS}
         self.trie: dict = {}
         self.by_length: dict[int, set[str]] = {}
         # One edit leaves the first or the second half of a term whole.
@@ -27,7 +38,8 @@ class Lexicon:
         self.ends: dict[int, dict[str, set[int]]] = {}
         self.swaps: dict[str, str] = {}
         for term in terms:
-            self.by_length.setdefault(len(term), set()).add(term)
+            if term in stems:
+                self.by_length.setdefault(len(term), set()).add(term)
             if len(term) >= FUZZY_LETTERS and (term not in exact or term in swapped):
                 for at in range(len(term) - 1):
                     self.swaps.setdefault(term[:at] + term[at + 1] + term[at] + term[at + 2 :], term)
@@ -57,10 +69,12 @@ class Lexicon:
         return {word: hit for word in near if (hit := self.known[word])}
 
     def match(self, word: str) -> tuple[str, int] | None:
-        """The term that ``word`` stands for and 0 if it starts with it, 1 for a wrong letter, 2 for a swap."""
+        """The term that ``word`` stands for and 0 if it is spelled right, 1 for a wrong letter, 2 for a swap."""
         for length, terms in self.by_length.items():
             if word[:length] in terms:
                 return word[:length], 0
+        if word in self.forms:
+            return self.forms[word], 0
         if word in self.swaps:
             return self.swaps[word], 2
         size = len(word)

@@ -25,7 +25,8 @@ from sandgrid.session import materialise, table_path
 KNOWN_TERMS = """
 asshole bastard bitch clown cretin disgusting dumbass fuck idiot imbecile loser moron pathetic retard scum shithead
 stupid trash vermin wanker whore worthless
-abschaum arschloch blödmann drecksau hurensohn idioten missgeburt schlampe trottel vollidiot wichser
+abschaum arschloch arschlöcher blödmann drecksau hurensohn hurensöhne idioten missgeburt schlampe schlampen trottel vollidiot vollidioten
+wichser
 abruti connard connasse crétin débile enculé ordure pourriture salaud salope
 basura cabrón escoria estúpido gilipollas idiota imbécil mierda pendejo puta
 """.split()
@@ -56,13 +57,16 @@ _WORD = re.compile(r"\w+")
 
 @dataclass(frozen=True)
 class ToxicityModel:
+    """Terms with their weights, those matched without a wrong letter, with swaps only, as stems, and the fitted weights."""
+
     terms: dict[str, float]
     exact: frozenset[str]
     swapped: frozenset[str]
+    stems: frozenset[str]
     coefficients: tuple[float, float, float]
 
     def lexicon(self) -> Lexicon:
-        return Lexicon(self.terms, self.exact, self.swapped)
+        return Lexicon(self.terms, self.exact, self.swapped, self.stems)
 
     def score(self, features: np.ndarray) -> np.ndarray:
         bias, abuse, quoted = self.coefficients
@@ -156,7 +160,8 @@ def _needed_stems(sample: DataFrame, candidates: dict[str, int]) -> list[str]:
     """
 
     def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon = Lexicon(dict.fromkeys(candidates, 1.0), frozenset(candidates))
+        stems = frozenset(candidates)
+        lexicon = Lexicon(dict.fromkeys(candidates, 1.0), exact=stems, stems=stems)
         for batch in batches:
             found = [sorted({hit[0] for hit in lexicon.matches(_words(text.as_py() or "")).values()}) for text in batch.column(0)]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.string()))], ["stems"])
@@ -198,9 +203,11 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_R
     toxic, clean = counts.get(1, 0), counts.get(0, 0)
     stems = _marking_stems(sample, toxic, clean) if toxic and clean else []
     terms = {term: 1.0 for term in [*KNOWN_TERMS, *stems]}
+    # A known term is a whole word; only what the labels teach is the beginning of one.
+    stems = [stem for stem in stems if stem not in KNOWN_TERMS]
 
     def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon = Lexicon(terms)
+        lexicon = Lexicon(terms, stems=frozenset(stems))
         for batch in batches:
             found = [sorted(set(lexicon.matches(_words(text.as_py() or "")).values())) for text in batch.column(0)]
             found = pa.array([[f"{edits}{term}" for term, edits in own] for own in found], pa.list_(pa.string()))
@@ -216,7 +223,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_R
     short = {term for term in terms if len(term) < SURE_LETTERS and (not clean or f"1{term}" in used)}
     exact = frozenset(short | {term for term in terms if f"1{term}" in misleading or f"2{term}" in misleading})
     swapped = frozenset(term for term in exact if f"2{term}" not in misleading)
-    model = ToxicityModel(terms, exact, swapped, DEFAULT_COEFFICIENTS)
+    model = ToxicityModel(terms, exact, swapped, frozenset(stems), DEFAULT_COEFFICIENTS)
     if not (toxic and clean):
         return model
 
