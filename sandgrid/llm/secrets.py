@@ -115,10 +115,14 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
     spans = [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= ASSIGNED]
     spans += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
     spans += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
-    known = list(spans)
+    # Candidates and known secrets are both walked once, in order.
+    ahead, near = sorted(spans, reverse=True), []
     for found in _CANDIDATE.finditer(text):
         at, end = found.span()
-        covered = [(a, b) for a, _, b in known if a < end and at < b] + [m.span() for m in ALLOWED.finditer(text, at, end)]
+        while ahead and ahead[-1][0] < end:
+            near.append(ahead.pop())
+        near = [span for span in near if span[2] > at]
+        covered = [(a, b) for a, _, b in near] + [m.span() for m in ALLOWED.finditer(text, at, end)]
         for a, b in [*sorted(covered), (end, end)]:
             if a - at >= WINDOW and (span := random_span(text[at:a])):
                 spans.append((at + span[0], 3, at + span[1]))
