@@ -1,10 +1,12 @@
 """Mix documents of many sources so that each source contributes its target number of words.
 
 A source whose target is ``m`` times its size gives every document ``floor(m)`` certain whole
-copies. The rest of the target is drawn without replacement by Pareto order sampling: a document
-with inclusion probability p and uniform random number U ranks by ``(U / (1 - U)) / (p / (1 - p))``
-and the lowest ranks are taken until the words are reached. Random numbers are a fixed function of
-the document id and the seed, so a rerun takes the same documents.
+copies. The rest of the target is drawn without replacement by Pareto order sampling, with chances in
+proportion to the documents' words, so that long documents, which hold more context, come first:
+a document with inclusion probability p and uniform random number U ranks by
+``(U / (1 - U)) / (p / (1 - p))`` and the lowest ranks are taken until the words are reached.
+Documents so long that their chance would pass 1 are certain. Random numbers are a fixed function
+of the document id and the seed, so a rerun takes the same documents.
 
 The cut in each source is found from sums per rank bucket, then exactly inside the one bucket that
 holds it, so no task sorts a whole source.
@@ -27,6 +29,8 @@ MIX_SHARE = 1.5
 MAX_COPIES = 2
 #: Rank buckets per source; only the bucket with the cut is sorted.
 RANK_BUCKETS = 4096
+#: Size classes per doubling, of which one document each may help to fill the words still missing.
+FILLING_CLASSES = 4
 
 
 def word_count(text: Column) -> Column:
@@ -73,15 +77,30 @@ def source_targets(
     return levels.select("source", "source_size", target.alias("target"))
 
 
+def _chance_per_word(open_rows: DataFrame) -> DataFrame:
+    """``key`` and ``per_word``: with chances of ``min(1, per_word * size)`` a source is expected to give its ``missing`` words.
+
+    Going down the sizes, those above are taken as certain, until the chances of the rest stay within 1.
+    There is one row per source and distinct size.
+    """
+    sizes = open_rows.groupBy("key", "size").agg(F.count("*").alias("n"), F.first("missing").alias("missing"))
+    down = Window.partitionBy("key").orderBy(F.col("size").desc())
+    up = Window.partitionBy("key").orderBy("size")
+    certain = F.coalesce(F.sum(F.col("n") * F.col("size")).over(down.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    squares = F.sum(F.col("n") * F.col("size").cast("double") * F.col("size")).over(up.rowsBetween(Window.unboundedPreceding, 0))
+    solved = sizes.withColumn("per_word", (F.col("missing") - certain) / squares)
+    return solved.filter("per_word * size <= 1").groupBy("key").agg(F.max_by("per_word", "size").alias("per_word"))
+
+
 def mix_sources(sized: DataFrame, targets: DataFrame, seed: int = 17) -> DataFrame:
     """How many copies of each document the mix takes.
 
     ``sized`` has ``doc_id``, ``source`` and ``size`` (words), ``targets`` has ``source``,
     ``source_size`` and ``target``. Returns ``doc_id``, ``source``, ``size``, ``source_size``,
-    ``target``, ``copies`` and ``taken`` (copies times size). Whole documents are taken; one last
-    document per source, the one whose size comes nearest to the words still missing, closes the
-    gap where that brings the total nearer. Documents without words are never copied; equal ids
-    share their random number. An empty input gives an empty result.
+    ``target``, ``copies`` and ``taken`` (copies times size). Whole documents are taken; the words still
+    missing after the last one that fits are filled with shorter ones, of decreasing size. Documents
+    without words are never copied; equal ids share their random number. An empty input gives an
+    empty result.
     """
     sized = sized.select("doc_id", "source", "size")
     keyed_targets = targets.select(_source_key(F.col("source")).alias("key"), "source_size", "target")
@@ -90,9 +109,10 @@ def mix_sources(sized: DataFrame, targets: DataFrame, seed: int = 17) -> DataFra
         sized.withColumn("key", _source_key(F.col("source")))
         .join(keyed_targets, "key")
         .withColumn("certain", F.when(F.col("source_size") > 0, F.floor(multiple)).otherwise(0).cast("long"))
-        .withColumn("chance", F.when(F.col("source_size") > 0, multiple - F.col("certain")).otherwise(0.0))
         .withColumn("missing", F.col("target") - F.col("certain") * F.col("source_size"))
     )
+    per_word = materialise(_chance_per_word(rows.filter("missing > 0 and size > 0")), "mix-chances")
+    rows = rows.join(per_word, "key", "left").withColumn("chance", F.least(F.col("per_word") * F.col("size"), F.lit(1.0)))
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + 0.5) / float(1 << 53)
     odds = (uniform / (1 - uniform)) * ((1 - F.col("chance")) / F.col("chance"))
     open_rows = (F.col("chance") > 0) & (F.col("size") > 0)
@@ -124,17 +144,28 @@ def mix_sources(sized: DataFrame, targets: DataFrame, seed: int = 17) -> DataFra
     drawn = F.col("rank").isNotNull() & (below_cut | F.coalesce(at_cut, F.lit(False)))
     marked = ranked.join(cuts, "key", "left").withColumn("drawn", drawn)
     gap = F.col("missing") - F.col("reached")
-    closing = materialise(
-        marked.filter("rank is not null and not drawn")
-        .filter(F.abs(F.col("size") - gap) < gap)
-        .groupBy("key")
-        .agg(F.min(F.struct(F.abs(F.col("size") - gap).alias("off"), "rank", "doc_id")).alias("closing")),
-        "mix-closing",
+    size_class = F.floor(F.log2("size") * FILLING_CLASSES)
+    fillers = (
+        marked.withColumn("gap", gap)
+        .filter("rank is not null and not drawn and size <= gap")
+        .groupBy("key", "gap", size_class.alias("class"))
+        .agg(F.min(F.struct("rank", "doc_id", "size")).alias("filler"))
+        .groupBy("key", "gap")
+        .agg(F.array_sort(F.collect_list(F.struct((-F.col("filler.size")).alias("order"), "filler"))).alias("fillers"))
     )
-    closes = F.coalesce(F.struct("rank", "doc_id") == F.struct("closing.rank", "closing.doc_id"), F.lit(False))
-    copies = F.col("certain") + (F.col("drawn") | closes).cast("long")
+    # From the longest down, each one that still fits.
+    start = F.struct(F.col("gap").alias("gap"), F.slice("fillers", 1, 0).alias("chosen"))
+
+    def fill(state: Column, next_one: Column) -> Column:
+        size = next_one["filler"]["size"]
+        more = F.struct((state["gap"] - size).alias("gap"), F.concat(state["chosen"], F.array(next_one)).alias("chosen"))
+        return F.when(size <= state["gap"], more).otherwise(state)
+
+    chosen = fillers.select("key", F.explode(F.aggregate("fillers", start, fill)["chosen"]).alias("c"))
+    closing = materialise(chosen.select("key", F.col("c.filler.rank").alias("rank"), F.lit(True).alias("fills")).distinct(), "mix-closing")
+    copies = F.col("certain") + (F.col("drawn") | (F.col("fills").isNotNull() & ~F.col("drawn"))).cast("long")
     return (
-        marked.join(closing, "key", "left")
+        marked.join(closing, ["key", "rank"], "left")
         .withColumn("copies", F.when(F.col("size") > 0, copies).otherwise(0).cast("long"))
         .select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
     )
