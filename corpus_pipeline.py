@@ -42,7 +42,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the mix takes, each with its number of ``copies``."""
     taken = mix_documents(docs).filter("copies > 0").select("doc_id", "copies")
-    return docs.join(taken, "doc_id").select(*docs.columns, "copies")
+    kept = [column for column in docs.columns if column.lower() != "copies"]
+    return docs.select(*kept).join(taken, "doc_id").select(*kept, "copies")
 
 
 STAGES = [
