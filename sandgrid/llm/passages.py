@@ -28,7 +28,7 @@ def _finish(text: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[int, int
 def remove_repeated_passages(documents: DataFrame, words: int = WINDOW_WORDS) -> DataFrame:
     """Remove every word under a window of ``words`` words that also starts in a smaller ``doc_id``.
 
-    Windows are found by levels: anchors of about half the length first, and only repeated ones are
+    Windows are found by levels: anchors of about a third of the length first, and only repeated ones are
     extended to the full length (:mod:`sandgrid.llm.repeats`). Returns ``doc_id``, ``n_words``,
     ``n_removed`` and ``kept_sha256``, the digest of the kept words joined by one space. Null and
     empty texts have no words; shorter texts and those without a ``doc_id`` keep all of theirs.

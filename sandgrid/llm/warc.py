@@ -124,32 +124,52 @@ def write_archives(pages: DataFrame, path: str, segment_bytes: int = SEGMENT_BYT
     records.write.option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
 
 
-def parse_records(content: bytes) -> Iterator[dict]:
-    """The records of one archive, gzipped as a whole or by record, or not at all."""
-    if content[:2] == b"\x1f\x8b":
-        parts = []
-        while content:
-            member = zlib.decompressobj(31)
+def _unzip(content: bytes) -> bytes:
+    """All that can be read of an archive gzipped as a whole or by record; broken members end where they break."""
+    parts = []
+    while content:
+        member = zlib.decompressobj(31)
+        try:
             parts += [member.decompress(content), member.flush()]
             content = member.unused_data
-        content = b"".join(parts)
+        except zlib.error:
+            following = content.find(b"\x1f\x8b\x08", 1)
+            content = content[following:] if following > 0 else b""
+    return b"".join(parts)
+
+
+def parse_records(content: bytes) -> Iterator[dict]:
+    """The records of one archive, gzipped as a whole or by record, or not at all.
+
+    A record that is cut short has no ``block``; one whose header can't be read is of type ``damaged``.
+    Reading goes on at the next record.
+    """
+    content = _unzip(content) if content[:2] == b"\x1f\x8b" else content
     at = content.find(b"WARC/")
     while at >= 0:
-        end = content.index(b"\r\n\r\n", at)
-        lines = content[at:end].decode("utf-8", "replace").split("\r\n")[1:]
+        end = content.find(b"\r\n\r\n", at)
+        start = end + 4 if end >= 0 else len(content)
+        lines = content[at:start].decode("utf-8", "replace").split("\r\n")[1:]
         fields = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
-        start = end + 4
-        stop = start + int(fields["content-length"])
-        number, total = fields.get("warc-segment-number"), fields.get("warc-segment-total-length")
+        numbers = [fields.get(name) for name in ("content-length", "warc-segment-number", "warc-segment-total-length")]
+        own_id = fields.get("warc-segment-origin-id") or fields.get("warc-record-id")
+        if end < 0 or not (numbers[0] and own_id and "warc-type" in fields) or not all(n is None or (n.isascii() and n.isdigit()) for n in numbers):
+            yield dict.fromkeys(("refers_to", "segment", "total_bytes", "block")) | {"record_type": "damaged", "record_id": own_id}
+            at = content.find(b"WARC/", at + 5)
+            continue
+        length, number, total = (n and int(n) for n in numbers)
+        stop = start + length
+        # Two line ends follow every block, unless the file ends there.
+        whole = stop == len(content) or content[stop : stop + 4] == b"\r\n\r\n"
         yield {
             "record_type": fields["warc-type"],
-            "record_id": fields.get("warc-segment-origin-id") or fields["warc-record-id"],
+            "record_id": own_id,
             "refers_to": fields.get("warc-refers-to"),
-            "segment": number and int(number),
-            "total_bytes": total and int(total),
-            "block": content[start:stop],
+            "segment": number,
+            "total_bytes": total,
+            "block": content[start:stop] if whole else None,
         }
-        at = content.find(b"WARC/", stop)
+        at = content.find(b"WARC/", stop if whole else start)
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -161,7 +181,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
                 rows, size = [], 0
                 for row in parse_records(content.as_py()):
                     rows.append(row)
-                    size += len(row["block"])
+                    size += len(row["block"] or b"")
                     if size > 4 << 20:
                         yield pa.RecordBatch.from_pylist(rows, _FIELDS)
                         rows, size = [], 0
@@ -171,8 +191,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def join_segments(numbers: list[int], blocks: list[bytes], total: int | None) -> bytes | None:
-    """The block that segments make up in order of number; None if one is missing or the length is wrong."""
-    by_number = dict(zip(numbers, blocks, strict=True))
+    """The block that segments make up in order of number; None if one is missing or cut short, or the length is wrong."""
+    by_number = {number: block for number, block in zip(numbers, blocks, strict=True) if block is not None}
     whole = b"".join(by_number[number] for number in sorted(by_number))
     complete = sorted(by_number) == list(range(1, len(by_number) + 1)) and len(whole) == total
     return whole if complete else None
@@ -181,7 +201,8 @@ def join_segments(numbers: list[int], blocks: list[bytes], total: int | None) ->
 def read_payloads(records: DataFrame) -> DataFrame:
     """``record_id``, ``record_type``, ``refers_to`` and ``payload`` of every response and revisit record.
 
-    The payload is null for revisits, and for responses that are incomplete or badly framed.
+    The payload is null for revisits, and for responses that are incomplete, cut short or badly framed;
+    records of type ``damaged`` could not be read at all.
     Repeated copies of a segment count once.
     """
     single = records.filter("segment is null").select(
