@@ -61,8 +61,8 @@ def build_index(vectors: DataFrame, members: int) -> DataFrame:
     """
     same = Window.partitionBy("vector").orderBy("vec_id")
     # Only the smallest ids of equal vectors can be among the nearest; the window drops others early.
-    smallest = vectors.withColumn("turn", F.row_number().over(same)).filter(F.col("turn") <= members)
-    nodes = materialise(smallest.groupBy("vector").agg(F.array_sort(F.collect_list("vec_id")).alias("members")), "vectors")
+    smallest = vectors.withColumn("turn", F.dense_rank().over(same)).filter(F.col("turn") <= members)
+    nodes = materialise(smallest.groupBy("vector").agg(F.array_sort(F.collect_set("vec_id")).alias("members")), "vectors")
     shards = -(-nodes.count() // SHARD_VECTORS) or 1
     shard = F.pmod(F.xxhash64("members"), F.lit(shards))
     schema = "dimensions int, shard long, vectors binary, edges binary, members array<array<long>>"
@@ -91,10 +91,10 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = NEIG
 
     Both have ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and
     ``score``, the cosine; ties go to the smaller id. Vectors that are null, empty, zero or hold null
-    or non-finite components take no part, nor do rows without an id.
+    or non-finite components take no part, nor do rows without an id. Rows equal in id and vector count once.
     """
     index = materialise(build_index(_usable_rows(vectors), count + 1), "vector-index")
-    asked = _usable_rows(queries).withColumn("dimensions", F.size("vector"))
+    asked = _usable_rows(queries).distinct().withColumn("dimensions", F.size("vector"))
     blocks = -(-asked.count() // BLOCK_QUERIES) or 1
     block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block")
     asked = asked.groupBy("dimensions", block).agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries"))

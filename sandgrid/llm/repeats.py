@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sandgrid.llm.hashing import RangeHashes, anchors, mix
+from sandgrid.operators.numbering import number_rows
 from sandgrid.session import materialise
 
 #: A run is written as start * RUN + number of windows.
@@ -145,14 +146,28 @@ def _repeated_windows(windows: DataFrame, search: RepeatSearch) -> DataFrame:
     return found.filter("doc_id > first_id") if search.earlier_only else found
 
 
+def _with_own_numbers(documents: DataFrame) -> DataFrame | None:
+    """``text``, ``shared_id`` and a number for each row in order of id and text, if any id stands on several rows."""
+    named = documents.select("doc_id", "text").filter("doc_id is not null")
+    if named.groupBy("doc_id").count().filter("count > 1").isEmpty():
+        return None
+    numbered = number_rows(named, [F.col("doc_id"), F.col("text")], "number")
+    return materialise(numbered.select(F.col("number").alias("doc_id"), "text", F.col("doc_id").alias("shared_id")), "numbered-texts")
+
+
 def cut_repeats(
     documents: DataFrame, search: RepeatSearch, finish: Callable[[bytes, np.ndarray, np.ndarray], tuple], names: list[str], types: list[pa.DataType]
 ) -> DataFrame:
     """``doc_id`` and what ``finish`` makes of each text and its repeated ranges (starts, ends).
 
-    ``documents`` has ``doc_id``, which tells texts apart, and ``text``; null counts as empty. Texts
-    without an id can't be told apart: they stay whole and make no other text repeat.
+    ``documents`` has ``doc_id``, which tells texts apart, and ``text``; null counts as empty. Rows that
+    share an id are documents of their own, in order of their texts. Texts without an id can't be told
+    apart: they stay whole and make no other text repeat.
     """
+    if numbered := _with_own_numbers(documents):
+        named = cut_repeats(numbered, search, finish, names, types).join(numbered.select("doc_id", "shared_id"), "doc_id")
+        unnamed = cut_repeats(documents.filter("doc_id is null"), search, finish, names, types)
+        return named.select(F.col("shared_id").alias("doc_id"), *names).union(unnamed)
     decided = materialise(_decide_runs(documents, search), "repeated-runs")
     fields = ", ".join(f"{name} {'string' if kind == pa.string() else 'long'}" for name, kind in zip(names, types, strict=True))
 
