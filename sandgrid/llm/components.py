@@ -7,10 +7,25 @@ from pyspark.sql import functions as F
 
 from sandgrid.session import materialise
 
+HUBS = 1000
+
 
 def _stars(edges: DataFrame, own: str, other: str) -> DataFrame:
-    """Each node of column ``own`` with the smallest of itself and its ``other`` nodes."""
-    return edges.groupBy(F.col(own).alias("node")).agg(F.least(F.first(own), F.min(other)).alias("least"))
+    """Each node of column ``own`` with the smallest of itself and its ``other`` nodes, and its number of links."""
+    return edges.groupBy(F.col(own).alias("node")).agg(F.least(F.first(own), F.min(other)).alias("least"), F.count("*").alias("links"))
+
+
+def _with_least(edges: DataFrame, stars: DataFrame, links: int) -> DataFrame:
+    """``edges`` with the ``least`` of node ``a``.
+
+    Nodes with more than a HUBS-th of all ``links`` are fewer than HUBS and go to every task, so that
+    their edges stay where they are.
+    """
+    hubs = F.broadcast(stars.filter(F.col("links") * HUBS > links))
+    others = edges.join(hubs, F.col("a") == F.col("node"), "left_anti")
+    return edges.join(hubs, F.col("a") == F.col("node")).union(
+        others.join(stars.filter(F.col("links") * HUBS <= links).hint("merge"), F.col("a") == F.col("node"))
+    )
 
 
 def _state(links: DataFrame) -> Row:
@@ -24,8 +39,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has the long columns ``a`` and ``b``; order, repeats and self-links don't matter. Rows
     with a null end are ignored. Every round links the larger neighbours of each node to its
     smallest neighbour and then the node itself to that one, until every component is a star, which
-    takes about as many rounds as the logarithm of the longest path. Joins and minima keep a node
-    with very many links spread over tasks.
+    takes about as many rounds as the logarithm of the longest path. The links of a node with very
+    many of them stay spread over tasks.
     """
     apart = F.col("a") != F.col("b")
     links = materialise(
@@ -35,15 +50,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = (
-            both.filter("b > a")
-            .join(_stars(both, "a", "b"), F.col("a") == F.col("node"))
+            _with_least(both.filter("b > a"), _stars(both, "a", "b"), 2 * seen[0])
             .select(F.col("b").alias("a"), F.col("least").alias("b"))
             .filter(apart)
         )
         large = materialise(large.distinct(), "components-large")
         least = _stars(large, "a", "b")
         small = (
-            large.join(least, F.col("a") == F.col("node"))
+            _with_least(large, least, large.count())
             .select(F.col("b").alias("a"), F.col("least").alias("b"))
             .union(least.select(F.col("node").alias("a"), F.col("least").alias("b")))
             .filter(apart)

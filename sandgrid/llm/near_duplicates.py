@@ -8,7 +8,9 @@ works in three steps, none of which looks at all pairs:
    groups; text that thousands of otherwise different documents have in common doesn't tie them.
 2. In each candidate group a signature tree (:mod:`sandgrid.llm.signature_tree`) finds the similar
    pairs and compares their exact sets. Large groups are cut into blocks. Blocks are joined first
-   with a few members that every block sees; only what is then still apart meets block by block.
+   with a few members that every block sees. What is then still apart meets block by block, either
+   in the whole group or only among the documents of each rare hash, whichever reads less text: many
+   documents that are chained by different passages meet only those with the same passage.
 3. The links make connected components.
 """
 
@@ -65,8 +67,8 @@ def _describe(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Reco
         )
 
 
-def _candidate_links(sets: DataFrame, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` between sets that share one of their rarest sketch hashes.
+def _rare_hashes(sets: DataFrame, percent: int) -> DataFrame:
+    """``doc_id`` and ``key``, the rarest sketch hashes of each set: a similar pair shares one of them.
 
     A pair shares at least ``need`` sketch hashes. So in any order of hashes, here from rare to
     frequent, it shares one among the first ``size - need + 1`` of either sketch.
@@ -83,7 +85,11 @@ def _candidate_links(sets: DataFrame, percent: int) -> DataFrame:
         .select("doc_id", F.explode(F.slice("shared", F.lit(1), F.col("count"))).alias("shared"))
         .select("doc_id", F.col("shared.key").alias("key"))
     )
-    rare = materialise(rare, "similar-rare")
+    return materialise(rare, "similar-rare")
+
+
+def _candidate_links(rare: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` that tie all sets with a common rare hash."""
     hubs = rare.groupBy("key").agg(F.min("doc_id").alias("hub"))
     return rare.join(hubs, "key").filter("doc_id != hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()
 
@@ -121,7 +127,7 @@ def _upto(count: str) -> Column:
     return F.sequence(F.lit(0).cast("long"), F.col(count).cast("long") - 1)
 
 
-def _link_groups(members: DataFrame, words: int, percent: int) -> DataFrame:
+def _link_groups(members: DataFrame, rare: DataFrame, words: int, percent: int) -> DataFrame:
     """Links within candidate groups; ``members`` has doc_id, n_shingles, group and text."""
     sizes = members.groupBy("group").agg(F.count("*").alias("documents"), F.sum("n_shingles").alias("shingles"))
     sizes = materialise(sizes.withColumn("blocks", _blocks("documents", "shingles")), "similar-groups")
@@ -143,34 +149,61 @@ def _link_groups(members: DataFrame, words: int, percent: int) -> DataFrame:
     task = F.struct("group", F.col("block").alias("i"), none.alias("j"))
     first = small.select("task", "doc_id", "text").unionByName(in_blocks.select(task.alias("task"), "doc_id", "text"))
     links = materialise(_link_blocks(first.withColumn("label", F.col("doc_id")), words, percent), "similar-links")
-    return links.unionByName(_link_apart(large, links, words, percent))
+    return links.unionByName(_link_apart(large, rare, links, words, percent))
 
 
-def _link_apart(large: DataFrame, links: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links between the parts into which the blocks' links leave large groups.
+def _meeting_places(labelled: DataFrame, rare: DataFrame) -> DataFrame:
+    """Where the parts of large groups meet: ``group``, ``by_hash``, ``place``, the members, and how they are cut.
 
-    The largest part of a group needs no comparison within itself. Every block of the others meets
-    every block of the whole group.
+    ``labelled`` has group, doc_id, n_shingles and label, the part that a document belongs to. Members
+    meet in the whole group or at each of their rare hashes; each group takes what reads less text.
+    Either way every similar pair meets. Places whose members are all of one part are left out.
     """
-    labels = connected_components(links)
-    labelled = large.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "group", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("label")
+    at_hashes = labelled.join(rare, "doc_id")
+    # Hashes of one passage have the same documents: one of them stands for all.
+    alike = at_hashes.groupBy("group", "key").agg(
+        F.count("*").alias("documents"), F.bit_xor(F.xxhash64("doc_id")).alias("x"), F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("y")
     )
-    parts = labelled.groupBy("group", "label").agg(F.count("*").alias("documents"), F.sum("n_shingles").alias("shingles"))
-    main = parts.groupBy("group").agg(
-        F.max_by("label", F.struct("documents", "label")).alias("main"),
+    kept = alike.groupBy("group", "documents", "x", "y").agg(F.min("key").alias("key")).select("group", "key")
+    columns = ["group", "by_hash", "place", "doc_id", "n_shingles", "label"]
+    whole = labelled.withColumns({"by_hash": F.lit(False), "place": F.col("group")}).select(columns)
+    hashes = at_hashes.join(kept, ["group", "key"]).withColumns({"by_hash": F.lit(True), "place": F.col("key")}).select(columns)
+    members = materialise(whole.unionByName(hashes), "similar-places")
+
+    place = ["group", "by_hash", "place"]
+    parts = members.groupBy(*place, "label").agg(F.count("*").alias("documents"), F.sum("n_shingles").alias("shingles"))
+    largest = F.struct("documents", "label")
+    cuts = parts.groupBy(place).agg(
+        F.max_by("label", largest).alias("main"),
         F.max("documents").alias("main_documents"),
-        F.max_by("shingles", F.struct("documents", "label")).alias("main_shingles"),
+        F.max_by("shingles", largest).alias("main_shingles"),
         (F.sum("documents") - F.max("documents")).alias("rest_documents"),
-        (F.sum("shingles") - F.max_by("shingles", F.struct("documents", "label"))).alias("rest_shingles"),
+        (F.sum("shingles") - F.max_by("shingles", largest)).alias("rest_shingles"),
+    )
+    cuts = cuts.filter("rest_documents > 0").withColumns(
+        {"main_blocks": _blocks("main_documents", "main_shingles"), "rest_blocks": _blocks("rest_documents", "rest_shingles")}
+    )
+    cuts = materialise(cuts, "similar-cuts")
+    read = F.expr("main_shingles * rest_blocks + rest_shingles * (main_blocks + rest_blocks - 1)").cast("double")
+    costs = cuts.groupBy("group").agg(
+        (F.sum(F.when(F.col("by_hash"), read).otherwise(0)) < F.sum(F.when(F.col("by_hash"), 0).otherwise(read))).alias("by_hash")
     )
-    main = main.filter("rest_documents > 0").select(
-        "group",
-        "main",
-        _blocks("main_documents", "main_shingles").alias("main_blocks"),
-        _blocks("rest_documents", "rest_shingles").alias("rest_blocks"),
+    chosen = cuts.join(costs, ["group", "by_hash"]).select(*place, "main", "main_blocks", "rest_blocks")
+    return members.join(chosen, place)
+
+
+def _link_apart(large: DataFrame, rare: DataFrame, links: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links between the parts into which the blocks' links leave large groups.
+
+    The largest part of a meeting place needs no comparison within itself. Every block of the others
+    meets every block of the whole place.
+    """
+    labels = connected_components(links)
+    labelled = large.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "group", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("label")
     )
-    rows = materialise(labelled.join(main, "group"), "similar-apart").join(large.select("doc_id", "text"), "doc_id")
+    places = materialise(_meeting_places(labelled, rare), "similar-apart")
+    rows = places.join(large.select("doc_id", "text"), "doc_id")
     own = F.pmod(F.xxhash64("doc_id", F.lit(2)), F.when(F.col("label") == F.col("main"), F.col("main_blocks")).otherwise(F.col("rest_blocks")))
     met = F.transform(_upto("rest_blocks"), lambda j: F.struct(F.col("own").alias("i"), j.alias("j")))
     meets = F.transform(_upto("main_blocks"), lambda i: F.struct(i.alias("i"), F.col("own").alias("j")))
@@ -181,7 +214,7 @@ def _link_apart(large: DataFrame, links: DataFrame, words: int, percent: int) ->
     )
     pairs = F.when(F.col("label") == F.col("main"), met).otherwise(F.concat(meets, others))
     spread = rows.withColumn("own", own).withColumn("pair", F.explode(pairs))
-    return _link_blocks(spread.withColumn("task", F.struct("group", "pair.i", "pair.j")), words, percent)
+    return _link_blocks(spread.withColumn("task", F.struct("group", "place", "pair.i", "pair.j")), words, percent)
 
 
 def similar_documents(documents: DataFrame, words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
@@ -201,7 +234,8 @@ def similar_documents(documents: DataFrame, words: int = SHINGLE_WORDS, percent:
     # Equal sets link with one another and with the same others: one of them stands for all.
     sets = described.filter("set_id is not null").groupBy("set_id")
     sets = sets.agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
-    groups = connected_components(_candidate_links(sets, percent))
+    rare = _rare_hashes(sets, percent)
+    groups = connected_components(_candidate_links(rare))
     # The members grow with the corpus: their join is planned alike at every size, without a broadcast.
     members = (
         documents.select("doc_id", "text")
@@ -209,7 +243,7 @@ def similar_documents(documents: DataFrame, words: int = SHINGLE_WORDS, percent:
         .join(described.select("doc_id", "n_shingles").distinct(), "doc_id")
         .filter("text is not null")
     )
-    links = _link_groups(materialise(members, "similar-members"), words, percent)
+    links = _link_groups(materialise(members, "similar-members"), rare, words, percent)
     joined = connected_components(links).select(F.col("node").alias("first_id"), "component")
     firsts = described.filter("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_id")).join(joined, "first_id", "left")
     return (
