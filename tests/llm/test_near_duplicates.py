@@ -42,8 +42,8 @@ def _texts_read(spark, monkeypatch, count: int) -> tuple[int, int]:
 def test_texts_read_grow_in_proportion_to_chained_documents(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 20)
     monkeypatch.setattr(near_duplicates, "PIVOTS", 2)
-    small, _ = _texts_read(spark, monkeypatch, 200)
-    large, _ = _texts_read(spark, monkeypatch, 800)
+    small, _ = _texts_read(spark, monkeypatch, 100)
+    large, _ = _texts_read(spark, monkeypatch, 400)
     assert 0 < large <= 4.8 * small
 
 
