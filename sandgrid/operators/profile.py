@@ -1,4 +1,4 @@
-"""Data-quality profiles: value frequencies, null counts and row counts.
+"""Data-quality profiles: value frequencies and null counts.
 
 Each profile is one aggregation with a partial (map-side) stage, so a skewed value costs one
 counter per task, not a shuffle of its rows.
@@ -36,8 +36,3 @@ def null_counts(df: DataFrame, columns: Iterable[str] | None = None) -> DataFram
 
     wide = df.agg(*[F.count_if(is_missing(n)).alias(n) for n in names])
     return wide.unpivot([], names, "column_name", "null_count")
-
-
-def row_count(df: DataFrame) -> int:
-    """Number of rows, computed on the cluster."""
-    return df.count()

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from sandgrid.functions.dates import format_short_date, month_name
 from sandgrid.functions.numeric import FX_TABLE_AED_PER_USD, invert_rate
 from sandgrid.operators.joins import broadcast_bounded
+from sandgrid.operators.projections import constant_column, rename_columns, select_columns, sort_by
 
 # Downloaded series and the FX table column each one fills, in table order.
 SERIES = (
@@ -121,25 +122,26 @@ def fx_monthly_wide(
         check_series_loaded(obs, start, end, series)
     ranged = observations_in_range(obs, start, end, series).withColumn("fx_month", F.trunc("obs_date", "month"))
     picks = []
-    for code, col in series:
+    for code, _ in series:
         mine = F.col("series_id") == code
         value = F.max_by(F.when(mine, F.col("value")), F.when(mine, F.col("vintage_date")))
-        picks.append(value.alias(col))
-    wide = ranged.groupBy("fx_month").agg(*picks)
+        picks.append(value.alias(code))
+    wide = rename_columns(ranged.groupBy("fx_month").agg(*picks), dict(series))
+    wide = constant_column(wide, "USD_AED", float(peg))
     rates = {col: (invert_rate(col) if col in INVERTED else F.col(col)) for _, col in series}
     return wide.select(
         "fx_month",
         format_short_date("fx_month").alias("Date"),
         F.year("fx_month").cast("int").alias("Year"),
         month_name("fx_month").alias("Month"),
-        F.lit(float(peg)).alias("USD_AED"),
+        "USD_AED",
         *[rates[c].alias(c) for c in RATE_COLUMNS[1:]],
     )
 
 
 def fx_monthly(obs: DataFrame, **kwargs) -> DataFrame:
     """The monthly FX table, months ascending."""
-    return fx_monthly_wide(obs, **kwargs).orderBy("fx_month").select(*FX_COLUMNS)
+    return select_columns(sort_by(fx_monthly_wide(obs, **kwargs), "fx_month"), FX_COLUMNS)
 
 
 def rates_long(wide: DataFrame, currencies: Sequence[str] = CURRENCIES) -> DataFrame:

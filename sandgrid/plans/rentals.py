@@ -19,6 +19,7 @@ from sandgrid.operators.filters import at_least, delete_not_in, drop_columns, dr
 from sandgrid.operators.joins import broadcast_bounded
 from sandgrid.operators.numbering import number_rows
 from sandgrid.operators.profile import null_counts
+from sandgrid.operators.projections import sort_by
 from sandgrid.operators.replicate import replicate_rows
 from sandgrid.schemas import CLEAN_RENTALS, LISTING_COLUMNS, POSTING_COLUMNS, STAGED_RENTALS
 
@@ -99,9 +100,7 @@ def lowest_rents(staged: DataFrame, limit: int = LOWEST_RENTS) -> DataFrame:
     rows = staged.join(lowest_b, on=staged["Rent"].eqNullSafe(lowest_b["Rent"]), how="left_semi")
     row = F.struct(*[F.col(c) for c in STAGED_COLUMNS])
     grouped = rows.groupBy("Rent").agg(F.min(row).alias("__sample"), F.count(F.lit(1)).alias("Count"))
-    return grouped.select(*[F.col("__sample")[c].alias(c) for c in STAGED_COLUMNS], "Count").orderBy(
-        F.col("Rent").asc_nulls_first()
-    )
+    return sort_by(grouped.select(*[F.col("__sample")[c].alias(c) for c in STAGED_COLUMNS], "Count"), "Rent")
 
 
 def rents_from_floor(staged: DataFrame, min_rent: float = RENT_FLOOR, partitions: int | None = None) -> DataFrame:

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from sandgrid.functions.dates import date_form, format_date, parse_date
 from sandgrid.functions.numeric import CLEANING_AED_PER_USD, convert_currency, safe_divide
 from sandgrid.functions.text import clean_text, standardize_text
-from sandgrid.operators.filters import drop_null_rows, not_equal_keep_null
+from sandgrid.operators.filters import drop_null_rows, exclude_value, keep_values, not_equal_keep_null
 from sandgrid.operators.numbering import rank_within_groups
+from sandgrid.operators.projections import drop_index_column, move_column, select_columns
 from sandgrid.schemas import CLEAN_SALES, SALES_ANALYSIS, VALUATIONS
 
 # Property type left out of the analysis (bare land).
@@ -51,7 +52,7 @@ def scope_sales(
     df: DataFrame, excluded_type: str = EXCLUDED_TYPE, sub_types: Sequence[str] = SUB_TYPES
 ) -> DataFrame:
     """Steps 1 and 2: drop the excluded type, keep the listed sub-types (exact raw text)."""
-    return df.where(in_scope(excluded_type, sub_types))
+    return keep_values(exclude_value(df, "property_type_en", excluded_type), "property_sub_type_en", sub_types)
 
 
 def with_parsed_dates(df: DataFrame, forms: tuple[str, ...] | None = None) -> DataFrame:
@@ -68,8 +69,7 @@ def incomplete_sales(dated_scoped: DataFrame, statuses: Sequence[str] = INCOMPLE
 
     Worth stays in AED, nulls stay and the text is not cleaned.
     """
-    out = dated_scoped.where(F.col("row_status_code").isin(list(statuses)))
-    return out.select(*[f.name for f in VALUATIONS.fields])
+    return select_columns(keep_values(dated_scoped, "row_status_code", statuses), VALUATIONS.names)
 
 
 def finish_sales(dated_scoped: DataFrame, rate: float = CLEANING_AED_PER_USD) -> DataFrame:
@@ -108,8 +108,8 @@ def prepare_sales(clean: DataFrame) -> DataFrame:
     Reads the hidden parsed date when the input carries it, else parses the ``MM/dd/yyyy`` text.
     A saved row label from an export is dropped.
     """
-    out = clean.withColumn("year", F.year(_sale_date(clean)).cast("int"))
-    return out.select(*[f.name for f in SALES_ANALYSIS.fields])
+    dated = clean.withColumn("year", F.year(_sale_date(clean)).cast("int")).drop(_DATE)
+    return move_column(drop_index_column(dated), "year", 1)
 
 
 def _sale_date(clean: DataFrame) -> Column:
