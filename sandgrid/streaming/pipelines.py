@@ -43,13 +43,15 @@ def read_stream(
     pattern: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A stream of the Parquet files landing in ``folder`` (optionally those matching ``pattern``)."""
+    """A stream of the Parquet files landing in ``folder``.
+
+    With ``pattern`` only the tables whose name matches it are read, each a single file or a folder of files.
+    """
     reader = spark.readStream.schema(schema)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # Braces make a plain name a glob too: as a plain path, a stream takes folders only.
+    return reader.parquet(f"{folder.rstrip('/')}/{{{pattern}}}" if pattern else folder)
 
 
 def _run(writer, available_now: bool) -> StreamingQuery:
@@ -100,7 +102,9 @@ def clean_sales_stream(
 
 
 def read_batches(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
-    """All rows written by a batch-foldered stream sink."""
+    """All rows written by a batch-foldered stream sink; empty when nothing was written yet."""
+    if not complete_versions(spark, target, "batch_id="):
+        return spark.createDataFrame([], schema)
     with_batch = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
     return spark.read.schema(with_batch).parquet(target).drop("batch_id")
 

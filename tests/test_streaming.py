@@ -9,7 +9,12 @@ import tempfile
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+import pytest
+
+from helpers import as_bag
 from sandgrid import schemas
+from sandgrid.jobs import rentals as rental_jobs
+from sandgrid.jobs import sales, streams
 from sandgrid.plans import rentals
 from sandgrid.sources.tables import nan_as_null
 from sandgrid.streaming import pipelines as p
@@ -193,3 +198,29 @@ def test_ended_listings_are_corrected_by_late_rows_and_survive_restarts(spark):
     assert land_and_read("d.parquet", seen(2, 20) + seen(1, 50)) == {(2, 5, 36, 3)}
     p.fold_listing_stretches(spark, target)
     assert land_and_read("e.parquet", seen(4, 200)) == {(1, 0, 50, 4), (2, 5, 36, 3), (3, 60, 67, 2)}
+
+
+@pytest.mark.parametrize("as_folder", [False, True])
+def test_streams_read_landed_tables_that_are_files_or_folders(spark, as_folder):
+    landed = tempfile.mkdtemp(prefix="stream-test-")
+    # Made-up valuation for the test.
+    sale = dict(procedure_id=1, instance_date="2021-03-05", area_id=7, area_name_en="Al Barsha", property_type_en="Unit",
+                property_sub_type_en="Flat", row_status_code="COMMITTED", procedure_area=90.0, actual_area=90.0,
+                actual_worth=367000.0, project_name_en="Tower 1")
+    sales_rows = [{f.name: sale.get(f.name) for f in schemas.VALUATIONS.fields} | {"procedure_id": i} for i in range(4)]
+    tables = {
+        "valuations": spark.createDataFrame(sales_rows, schemas.VALUATIONS).toArrow(),
+        "rent_listings": pa.Table.from_pylist(_batches()[0], schema=LISTING_ARROW),
+    }
+    for name, table in tables.items():
+        path = os.path.join(landed, f"{name}.parquet")
+        if as_folder:
+            os.makedirs(path)
+            pq.write_table(table.slice(0, 2), os.path.join(path, "part-0.parquet"))
+            pq.write_table(table.slice(2), os.path.join(path, "part-1.parquet"))
+        else:
+            pq.write_table(table, path)
+    cleaned = streams.stream_clean_sales(spark, landed).collect()
+    assert len(cleaned) == 4 and as_bag(cleaned) == as_bag(sales.clean_sales(spark, landed).collect())
+    staged = streams.stream_stage_rentals(spark, landed).collect()
+    assert len(staged) == 4 and as_bag(staged) == as_bag(rental_jobs.stage_rentals(spark, landed).collect())
