@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sandgrid.session import materialise
+from sandgrid.sources.csv_records import read_csv_records
 from sandgrid.sources.sinks import CSV_OPTIONS, replace_table
 from sandgrid.sources.snapshots import latest_version, snapshot_path
 
@@ -30,18 +31,24 @@ def _text_schema(schema: T.StructType) -> T.StructType:
     )
 
 
+def _text_records(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool) -> DataFrame:
+    """Every record with its fields as text, and the whole of it if it is malformed."""
+    options = CSV_OPTIONS | {"multiLine": str(multi_line).lower(), "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+    text = _text_schema(schema)
+    if not multi_line:
+        return spark.read.schema(text).options(**options).csv(path)
+    columns = ", ".join(f"`{name.replace('`', '``')}` STRING" for name in text.fieldNames())
+    return read_csv_records(spark, path).select(F.from_csv("value", columns, options).alias("record")).select("record.*")
+
+
 def _checked_records(
     spark: SparkSession, path: str, schema: T.StructType, tokens: tuple[str, ...], multi_line: bool
 ) -> DataFrame:
-    """Every record as text, with the reason why it cannot be typed (null when it can)."""
-    text = (
-        spark.read.schema(_text_schema(schema))
-        .options(**CSV_OPTIONS)
-        .option("multiLine", multi_line)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", _CORRUPT)
-        .csv(path)
-    )
+    """Every record as text, with the reason why it cannot be typed (null when it can).
+
+    The text is parsed once into a staged table.
+    """
+    text = _text_records(spark, path, schema, multi_line)
     token_list = list(tokens)
     nulled = text.select(
         *[F.when(~F.col(f.name).isin(token_list), F.col(f.name)).alias(f.name) for f in schema.fields],
@@ -54,7 +61,7 @@ def _checked_records(
             failed, F.lit(f"bad_value:{f.name}")
         )
     reason = F.when(F.col(_CORRUPT).isNotNull(), F.lit("malformed")).otherwise(bad_field)
-    return nulled.withColumn(_REASON, reason)
+    return materialise(nulled.withColumn(_REASON, reason), "csv-records")
 
 
 def _split(checked: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
@@ -77,8 +84,8 @@ def read_typed_csv(
     """Read the CSV at ``path``: (rows typed as ``schema``, quarantined records).
 
     The quarantine has one text column per field, ``raw_record`` for malformed lines and
-    ``reason`` (``malformed`` or ``bad_value:<column>``). A file with line breaks inside fields is read
-    by one task; where no field has any, ``multi_line=False`` lets many tasks share a file.
+    ``reason`` (``malformed`` or ``bad_value:<column>``). Many tasks share a large file. Where no field has
+    line breaks, ``multi_line=False`` saves the pass that finds out which of them end a record.
     """
     return _split(_checked_records(spark, path, schema, tokens, multi_line), schema)
 
@@ -91,12 +98,8 @@ def ingest_csv(
     tokens: tuple[str, ...] = MISSING_TOKENS,
     multi_line: bool = True,
 ) -> DataFrame:
-    """Read a CSV export, write its unparsable records as the table ``quarantine_path``, return the good rows.
-
-    The text is parsed once into a staged table, which both parts are read from.
-    """
-    staged = materialise(_checked_records(spark, path, schema, tokens, multi_line), "csv-records")
-    good, quarantine = _split(staged, schema)
+    """Read a CSV export, write its unparsable records as the table ``quarantine_path``, return the good rows."""
+    good, quarantine = read_typed_csv(spark, path, schema, tokens, multi_line)
     replace_table(quarantine, quarantine_path)
     return good
 

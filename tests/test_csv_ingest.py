@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
 from sandgrid import schemas
 from sandgrid.jobs import rentals, sales
 from sandgrid.schemas import schema_of
 from sandgrid.sources.csv_ingest import read_typed_csv
-from sandgrid.sources.sinks import read_csv, read_table, write_csv, write_labelled_csv
+from sandgrid.sources.csv_records import read_csv_records
+from sandgrid.sources.sinks import CSV_OPTIONS, read_csv, read_table, write_csv, write_labelled_csv
 from sandgrid.sources.tables import read_rent_listings, read_valuations
 
 from helpers import as_bag
@@ -63,3 +68,40 @@ def test_staging_a_csv_export_of_listings(spark, small_dir):
     got = read_table(spark, rentals.run_rental_staging(spark, f"{out}/listings.csv", f"{out}/a"))
     want = read_table(spark, rentals.run_rental_staging(spark, f"{small_dir}/rent_listings.parquet", f"{out}/b"))
     assert as_bag(got.collect()) == as_bag(want.collect())
+
+
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0",
+                 "spark.sql.execution.arrow.maxRecordsPerBatch": "4"}
+
+
+@pytest.fixture
+def small_splits(spark):
+    """Files are dealt to tasks in pieces of 700 bytes, and to Python in batches of 4 lines."""
+    before = {name: spark.conf.get(name) for name in _SMALL_SPLITS}
+    for name, value in _SMALL_SPLITS.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_many_tasks_read_one_export_with_line_breaks_in_fields(spark, small_splits, end):
+    # Made-up fields for the test, some of them badly quoted on purpose.
+    fields = ['plain', '', '"quoted, with comma"', '"two\nlines"', '"""\n"""', '5" pipe', '"a"b', ' "x" ', '"' + "long\n" * 40 + '"',
+              '"' + ",\n" * 30 + '"', '"\n"', '""', 'é', '"end" ', '"a" "b']
+    pick = random.Random(5)
+    records = [",".join([str(i), *pick.choices(fields, k=pick.choice([2, 2, 2, 2, 1, 3]))]) for i in range(150)]
+    folder, plain = tempfile.mkdtemp(), tempfile.mkdtemp()
+    for name, part in (("a.csv", records[:130]), ("b.csv", records[130:])):
+        for target, line_end in ((folder, end), (plain, "\n")):
+            with open(os.path.join(target, name), "w", newline="") as fh:
+                fh.write(line_end.join(['id,"first\nfield",second', *part, ""]))
+    columns = "id STRING, first STRING, second STRING, _bad STRING"
+    options = CSV_OPTIONS | {"multiLine": "true", "columnNameOfCorruptRecord": "_bad"}
+    want = spark.read.schema(columns).options(**options).csv(plain).collect()
+    got = read_csv_records(spark, folder)
+    rows = got.select(F.from_csv("value", columns, options).alias("r")).select("r.*").collect()
+    assert len(rows) == 150 and as_bag(rows) == as_bag(want)
+    good, _ = read_typed_csv(spark, os.path.join(folder, "a.csv"), schema_of("id INT, first STRING, second STRING"))
+    assert good.select(F.spark_partition_id()).distinct().count() > 1
