@@ -54,7 +54,7 @@ def cleaned_listings(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_rental_staging(spark: SparkSession, listings_path: str, out_dir: str, multi_line: bool = True) -> str:
     """Stage the listings (Parquet or a headed ``.csv`` export) and replace ``out_dir/rental_data`` as a whole.
 
-    An export without line breaks inside fields is read by many tasks with ``multi_line=False``.
+    Many tasks read the export; one without line breaks inside fields is read faster with ``multi_line=False``.
     """
     listings_path = landed_table(spark, listings_path, schemas.RENT_LISTINGS, out_dir, multi_line)
     path = f"{out_dir}/rental_data"
