@@ -52,7 +52,7 @@ def run_sales_cleaning(
     Both are written under ``out_dir`` (``clean_sales``, ``incomplete_sales``), each replacing its
     earlier output; with ``quarantine`` the dropped rows go to ``sales_rejects`` beside them.
     ``valuations_path`` is a Parquet table or a headed ``.csv`` export; one without line breaks inside
-    fields is read by many tasks with ``multi_line=False``. Returns the paths written.
+    fields is read faster with ``multi_line=False``. Returns the paths written.
     """
     valuations_path = landed_table(spark, valuations_path, schemas.VALUATIONS, out_dir, multi_line)
     valuations = read_valuations(spark, valuations_path)
