@@ -159,7 +159,8 @@ def _meeting_places(labelled: DataFrame, rare: DataFrame) -> DataFrame:
     meet in the whole group or at each of their rare hashes; each group takes what reads less text.
     Either way every similar pair meets. Places whose members are all of one part are left out.
     """
-    at_hashes = labelled.join(rare, "doc_id")
+    # Read twice below: once to see which hashes differ, once for their members.
+    at_hashes = materialise(labelled.join(rare, "doc_id"), "similar-at-hashes")
     # Hashes of one passage have the same documents: one of them stands for all.
     alike = at_hashes.groupBy("group", "key").agg(
         F.count("*").alias("documents"), F.bit_xor(F.xxhash64("doc_id")).alias("x"), F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("y")

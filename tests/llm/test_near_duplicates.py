@@ -55,3 +55,18 @@ def test_components_of_stars_and_chains(spark, monkeypatch, hubs):
     odd = spark.createDataFrame([(5, 5), (None, 7), (2000, 2001), (2001, 2000)], "a long, b long")
     got = {r.node: r.component for r in connected_components(star.union(chain).union(odd)).collect()}
     assert got == {i: 0 for i in range(300)} | {i: 1000 for i in range(1000, 1061)} | {2000: 2000, 2001: 2000}
+
+
+def test_members_of_large_groups_meet_their_rare_hashes_in_one_join(spark, monkeypatch):
+    plans, write = [], near_duplicates.materialise
+
+    def recorded(df, job):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return write(df, job)
+
+    monkeypatch.setattr(near_duplicates, "materialise", recorded)
+    labelled = spark.createDataFrame([(0, i, 10, i // 2) for i in range(8)], "group long, doc_id long, n_shingles long, label long")
+    rare = spark.createDataFrame([(i, key) for i in range(8) for key in (i // 4, 9)], "doc_id long, key long")
+    met = near_duplicates._meeting_places(labelled, rare)
+    assert {r.doc_id for r in met.collect()} == set(range(8))
+    assert sum(plan.count("Join Inner, (doc_id#") for plan in plans) == 1
